@@ -49,32 +49,48 @@ def _whole() -> Window:
     return Window.partitionBy()
 
 
-def hist1d(df: DataFrame, x: str | Column, axis: Axis) -> DataFrame:
-    """Dense histogram: one row per bin 0..n-1 with lo, hi, count,
-    n_total = rows with finite x (in range or not) and n_in_range = sum of counts."""
-    spark = df.sparkSession
+def bin_codes(df: DataFrame, x: str | Column, axis: Axis) -> DataFrame:
+    """One column `bin` per row: its bin, -1 when finite but out of range, null
+    when not finite."""
     xv = _c(x)
     b = axis.index(xv)
-    code = F.when(b.isNotNull(), b).when(is_finite(xv), F.lit(-1))
-    rows = df.select(code.alias("bin"), F.lit(1).cast("long").alias("w"))
-    grid = spark.range(-1, axis.n).select(F.col("id").cast("int").alias("bin"), F.lit(0).cast("long").alias("w"))
-    counts = rows.unionByName(grid).groupBy("bin").agg(F.sum("w").alias("count"))
+    return df.select(F.when(b.isNotNull(), b).when(is_finite(xv), F.lit(-1)).alias("bin"))
+
+
+def dense1d_from_counts(counts: DataFrame, axis: Axis) -> DataFrame:
+    """Dense histogram from aggregated codes (bin, count): one row per bin
+    0..n-1 with edges, count (0 when absent), n_total (all finite rows) and
+    n_in_range (sum of counts)."""
+    spark = counts.sparkSession
+    grid = spark.range(-1, axis.n).select(F.col("id").cast("int").alias("bin"), F.lit(0).cast("long").alias("count"))
+    full = counts.select("bin", F.col("count").cast("long").alias("count")).unionByName(grid)
+    full = full.groupBy("bin").agg(F.sum("count").alias("count"))
     lo, hi = axis.edges(F.col("bin"))
     return (
-        counts.withColumn("n_total", F.sum(F.when(F.col("bin").isNotNull(), F.col("count"))).over(_whole()))
+        full.withColumn("n_total", F.sum(F.when(F.col("bin").isNotNull(), F.col("count"))).over(_whole()))
         .withColumn("n_in_range", F.sum(F.when(F.col("bin") >= 0, F.col("count"))).over(_whole()))
         .where(F.col("bin") >= 0)
         .select(
             "bin",
             lo.alias("lo"),
             hi.alias("hi"),
-            "count",
+            F.col("count").cast("long").alias("count"),
             F.coalesce("n_total", F.lit(0)).cast("long").alias("n_total"),
             F.coalesce("n_in_range", F.lit(0)).cast("long").alias("n_in_range"),
         )
     )
 
 
+def hist1d(df: DataFrame, x: str | Column, axis: Axis) -> DataFrame:
+    """Dense histogram: one row per bin 0..n-1 with lo, hi, count,
+    n_total = rows with finite x (in range or not) and n_in_range = sum of counts."""
+    spark = df.sparkSession
+    rows = bin_codes(df, x, axis).withColumn("w", F.lit(1).cast("long"))
+    grid = spark.range(-1, axis.n).select(F.col("id").cast("int").alias("bin"), F.lit(0).cast("long").alias("w"))
+    counts = rows.unionByName(grid).groupBy("bin").agg(F.sum("w").alias("count"))
+    return dense1d_from_counts(counts, axis)
+
+
 def hist1d_grouped(df: DataFrame, group: str | Column, groups: Sequence[str], x: str | Column, axis: Axis) -> DataFrame:
     """Dense 1-D histograms of x, one per value of `group` in `groups`:
     (group, bin, lo, hi, count). Rows whose group is not listed are ignored."""
