@@ -1,7 +1,8 @@
 """Bin indices on fixed edges, as Column expressions.
 
-Equal bins on [lo, hi] use the edges e_i = lo + i*step (step = (hi - lo)/n)
-for i < n and e_n = hi, the way numpy.linspace builds them. A value x lies in
+Equal bins on [lo, hi] use the edges e_i = lo + i*(hi - lo)/n, evaluated
+left to right as lo + (i*(hi - lo))/n, for i < n, and e_n = hi; with lo = 0
+and hi = 1 these are exactly i/n. A value x lies in
 bin i when e_i <= x < e_{i+1}; with `closed_last` the last bin also holds
 x = hi (the numpy.histogram rule), without it every bin is half-open.
 
@@ -28,16 +29,15 @@ def bin_edges(lo: float, hi: float, n: int) -> list[float]:
         raise ValueError("need at least one bin")
     if not hi > lo:
         raise ValueError(f"empty range [{lo}, {hi}]")
-    step = (hi - lo) / n
-    return [lo + i * step for i in range(n)] + [float(hi)]
+    return [lo + i * (hi - lo) / n for i in range(n)] + [float(hi)]
 
 
 def edge_value(index: str | Column, lo: float, hi: float, n: int) -> Column:
     """Column with edge e_index of n equal bins on [lo, hi] (index 0..n)."""
     i = _c(index)
-    step = (float(hi) - float(lo)) / n
+    width = float(hi) - float(lo)
     return F.when(i == F.lit(n), F.lit(float(hi))).otherwise(
-        F.lit(float(lo)) + i.cast("double") * F.lit(step)
+        F.lit(float(lo)) + (i.cast("double") * F.lit(width)) / F.lit(float(n))
     )
 
 
@@ -66,13 +66,13 @@ def bin_index(x: str | Column, lo: float, hi: float, n: int, closed_last: bool =
     """0-based bin of x on n equal bins of [lo, hi]; null outside, and for null/NaN/inf."""
     bin_edges(lo, hi, n)  # validates the arguments
     lo, hi = float(lo), float(hi)
-    step = (hi - lo) / n
+    scale = n / (hi - lo)
     return _bin_on_edges(
         _c(x),
         n,
         lo,
         hi,
-        estimate=lambda v: F.floor((v - F.lit(lo)) / F.lit(step)),
+        estimate=lambda v: F.floor((v - F.lit(lo)) * F.lit(scale)),
         edge=lambda i: edge_value(i, lo, hi, n),
         closed_last=closed_last,
     )

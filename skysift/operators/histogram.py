@@ -246,20 +246,18 @@ def hist2d_sweep(
         cfg_rows, "config_id int, p int, x0 double, x1 double, nx int, y0 double, y1 double, ny int"
     )
     j = counts.join(F.broadcast(cfg), "p")
-    x_step = (F.col("x1") - F.col("x0")) / F.col("nx").cast("double")
-    y_step = (F.col("y1") - F.col("y0")) / F.col("ny").cast("double")
-
-    def edge(i, n, lo, hi, step):
-        return F.when(i == n, hi).otherwise(lo + i.cast("double") * step)
+    def edge(i, n, lo, hi):
+        # e_i = lo + (i * (hi - lo)) / n, the last edge exactly hi (as bin_index).
+        return F.when(i == n, hi).otherwise(lo + (i.cast("double") * (hi - lo)) / n.cast("double"))
 
     return j.select(
         F.col("config_id").cast("int").alias("config_id"),
         "bx",
         "by",
-        edge(F.col("bx"), F.col("nx"), F.col("x0"), F.col("x1"), x_step).alias("x_lo"),
-        edge(F.col("bx") + 1, F.col("nx"), F.col("x0"), F.col("x1"), x_step).alias("x_hi"),
-        edge(F.col("by"), F.col("ny"), F.col("y0"), F.col("y1"), y_step).alias("y_lo"),
-        edge(F.col("by") + 1, F.col("ny"), F.col("y0"), F.col("y1"), y_step).alias("y_hi"),
+        edge(F.col("bx"), F.col("nx"), F.col("x0"), F.col("x1")).alias("x_lo"),
+        edge(F.col("bx") + 1, F.col("nx"), F.col("x0"), F.col("x1")).alias("x_hi"),
+        edge(F.col("by"), F.col("ny"), F.col("y0"), F.col("y1")).alias("y_lo"),
+        edge(F.col("by") + 1, F.col("ny"), F.col("y0"), F.col("y1")).alias("y_hi"),
         F.col("count").cast("long").alias("count"),
     )
 

@@ -22,8 +22,14 @@ BASE_Z_MAX = 3.0
 # has multiplied).
 SAMPLE_ORDER = ("random_index", "galaxy_id", "halo_id", "wise_w1", "wise_w2")
 
-Z = F.col("true_redshift_gal")
-W1 = F.col("wise_w1_mag")
+def Z() -> Column:
+    """The redshift column."""
+    return F.col("true_redshift_gal")
+
+
+def W1() -> Column:
+    """The W1 magnitude column."""
+    return F.col("wise_w1_mag")
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +47,4 @@ def lrg() -> Column:
 
 def lrg_report_rows(spark: SparkSession, data_dir: str, z_max: float = REPORT_Z_MAX) -> DataFrame:
     """LRGs with redshift below `z_max` (the report's selection S)."""
-    return merged(spark, data_dir).where(Z < F.lit(z_max)).where(lrg())
+    return merged(spark, data_dir).where(Z() < F.lit(z_max)).where(lrg())

@@ -50,7 +50,7 @@ N_CLASSES = 12
 def hist1d_redshift(spark: SparkSession, data_dir: str, closed_last: bool = True) -> DataFrame:
     """Dense 200-bin redshift histogram on [0, 1.3] of LRGs with z < 1.3."""
     rows = lrg_report_rows(spark, data_dir)
-    return hist1d(rows, Z, Axis(0.0, REPORT_Z_MAX, Z_BINS, closed_last))
+    return hist1d(rows, Z(), Axis(0.0, REPORT_Z_MAX, Z_BINS, closed_last))
 
 
 def hist1d_open(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +66,13 @@ def _report_axes(closed_last: bool = True) -> tuple[Axis, Axis]:
 def hist2d_mag_z(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 200 x 200 histogram of W1 magnitude against redshift for LRGs with z < 1.3."""
     xa, ya = _report_axes()
-    return hist2d(lrg_report_rows(spark, data_dir), Z, W1, xa, ya)
+    return hist2d(lrg_report_rows(spark, data_dir), Z(), W1(), xa, ya)
 
 
 def hist2d_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """As hist2d_mag_z with half-open bins on both axes; n_total = sum of counts."""
     xa, ya = _report_axes(closed_last=False)
-    h = hist2d(lrg_report_rows(spark, data_dir), Z, W1, xa, ya, totals=("n_in_range",))
+    h = hist2d(lrg_report_rows(spark, data_dir), Z(), W1(), xa, ya, totals=("n_in_range",))
     return h.withColumnRenamed("n_in_range", "n_total")
 
 
@@ -85,21 +85,21 @@ def prefix_hist2d(
 ) -> DataFrame:
     """Uncut W1-redshift histogram over the `n_rows` rows of smallest random key."""
     xa, ya = Axis(0.0, z_max, Z_BINS), Axis(MAG_LO, mag_max, MAG_BINS)
-    return hist2d(_prefix_rows(spark, data_dir, n_rows), Z, W1, xa, ya, totals=()).select(
+    return hist2d(_prefix_rows(spark, data_dir, n_rows), Z(), W1(), xa, ya, totals=()).select(
         "bx", "by", "x_lo", "x_hi", "y_lo", "y_hi", "count"
     )
 
 
 def redshift_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per redshift class (12 equal bins on [0, 1.3])."""
-    h = hist1d(catalog(spark, data_dir), Z, Axis(0.0, REPORT_Z_MAX, N_CLASSES))
+    h = hist1d(catalog(spark, data_dir), Z(), Axis(0.0, REPORT_Z_MAX, N_CLASSES))
     return h.select(F.col("bin").alias("class"), "lo", "hi", "count")
 
 
 def lrg_redshift_by_region(spark: SparkSession, data_dir: str, z_max: float = 3.0) -> DataFrame:
     """Dense redshift histograms (200 bins on [0, 3]) of LRGs, north and south."""
     rows = merged(spark, data_dir).where(lrg_mask())
-    h = hist1d_grouped(rows, region("dec_gal"), ["north", "south"], Z, Axis(0.0, z_max, Z_BINS))
+    h = hist1d_grouped(rows, region("dec_gal"), ["north", "south"], Z(), Axis(0.0, z_max, Z_BINS))
     return h.select(F.col("group").alias("region"), "bin", "lo", "hi", "count")
 
 
@@ -126,7 +126,7 @@ def lrg_mag_redshift(
     """Dense LRG histogram of `mag_col` against redshift, with n_total."""
     rows = merged(spark, data_dir).where(lrg_mask())
     xa, ya = Axis(0.0, z_max, Z_BINS), Axis(MAG_LO, mag_max, MAG_BINS)
-    return hist2d(rows, Z, F.col(mag_col), xa, ya)
+    return hist2d(rows, Z(), F.col(mag_col), xa, ya)
 
 
 def lrg_mag_redshift_run(
@@ -147,7 +147,7 @@ def lrg_mag_redshift_run(
     h = lrg_mag_redshift(spark, data_dir, z_max, mag_max, mag_col)
     save_histogram(h, store, run_id, f"h2d_lrg_{tag}", x_label="redshift", y_label=mag_col)
     xa, ya = Axis(0.0, z_max, Z_BINS), Axis(MAG_LO, mag_max, MAG_BINS)
-    prefix = hist2d(_prefix_rows(spark, data_dir, prefix_rows), Z, F.col(mag_col), xa, ya)
+    prefix = hist2d(_prefix_rows(spark, data_dir, prefix_rows), Z(), F.col(mag_col), xa, ya)
     save_histogram(prefix, store, run_id, f"h2d_prefix_{tag}", x_label="redshift", y_label=mag_col)
     saved = load_saved(spark, store, run_id, f"h2d_lrg_{tag}")
     return saved.select("bx", "by", "x_lo", "x_hi", "y_lo", "y_hi", "count")
@@ -182,4 +182,4 @@ def hist_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redshift_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redshift bin (200 on [0, 1.3]) of every catalogue row."""
-    return catalog(spark, data_dir).select("galaxy_id", bin_index(Z, 0.0, REPORT_Z_MAX, Z_BINS).alias("bin"))
+    return catalog(spark, data_dir).select("galaxy_id", bin_index(Z(), 0.0, REPORT_Z_MAX, Z_BINS).alias("bin"))

@@ -58,7 +58,7 @@ def load_query(
     """Composed load over the merged catalogue: filters (on every column), then
     the selected columns, then `prepare` (which sees only those), then the n
     rows of smallest random key (null keys last), returned in that order."""
-    filters = list(filters) if filters is not None else [Z < F.lit(REPORT_Z_MAX)]
+    filters = list(filters) if filters is not None else [Z() < F.lit(REPORT_Z_MAX)]
     m = merged(spark, data_dir)
     for f in filters:
         m = m.where(f)
@@ -81,7 +81,7 @@ def load_query(
 
 def head_ordered(spark: SparkSession, data_dir: str, n: int = 1_000_000, z_max: float = BASE_Z_MAX) -> DataFrame:
     """The first n rows with z < z_max in random-key order, survival columns only."""
-    m = merged(spark, data_dir).where(Z < F.lit(z_max))
+    m = merged(spark, data_dir).where(Z() < F.lit(z_max))
     top = first_rows(m, n)
     return top.orderBy(*[F.col(k).asc_nulls_last() for k in SAMPLE_ORDER]).select(*SURVIVAL_COLUMNS)
 
@@ -123,6 +123,6 @@ def survival_base(spark: SparkSession, data_dir: str, n_rows: int = 1_000_000, z
     """The survival study's base: the n_rows rows with z < z_max and a random
     key in [0, 1] of smallest key, with an `lrg` flag."""
     m = merged(spark, data_dir).where(
-        (Z < F.lit(z_max)) & (F.col("random_index") >= F.lit(0.0)) & (F.col("random_index") <= F.lit(1.0))
+        (Z() < F.lit(z_max)) & (F.col("random_index") >= F.lit(0.0)) & (F.col("random_index") <= F.lit(1.0))
     )
     return first_rows(m, n_rows).withColumn("lrg", lrg_mask())

@@ -69,7 +69,7 @@ def redshift_mag_filter(
     m = F.col(mag_col)
     return (
         merged(spark, data_dir)
-        .where((Z < F.lit(float(z_max))) & (m < F.lit(float(mag_max))))
+        .where((Z() < F.lit(float(z_max))) & (m < F.lit(float(mag_max))))
         .select(*IDS, "true_redshift_gal", m.alias("mag"))
     )
 
@@ -110,7 +110,7 @@ def bin_index(
 ) -> DataFrame:
     """Redshift bin of every catalogue row (last bin closed)."""
     return catalog(spark, data_dir).select(
-        *IDS, Z.alias("x"), bin_index_col(Z, lo, hi, n, closed_last).alias("bin")
+        *IDS, Z().alias("x"), bin_index_col(Z(), lo, hi, n, closed_last).alias("bin")
     )
 
 

@@ -29,14 +29,24 @@ COLOURS = {
     "r-z": ("sdss_r_mag", "sdss_z_mag"),
     "z-W1": ("sdss_z_mag", "wise_w1_mag"),
 }
-# The three colour-colour panels: name -> (x, y) built from r, g, z and W1.
-PANELS = {
-    "colour_panel_rw1_w1": (F.col("wise_w1_mag"), colour("sdss_r_mag", "wise_w1_mag")),
-    "colour_panel_gr_rw1": (colour("sdss_r_mag", "wise_w1_mag"), colour("sdss_g_mag", "sdss_r_mag")),
-    "colour_panel_zw1_rz": (colour("sdss_r_mag", "sdss_z_mag"), colour("sdss_z_mag", "wise_w1_mag")),
+# The three colour-colour panels: name -> (x, y), each axis a magnitude or a
+# colour (a, b) = a - b, built from r, g, z and W1.
+PANEL_AXES = {
+    "colour_panel_rw1_w1": (("wise_w1_mag",), ("sdss_r_mag", "wise_w1_mag")),
+    "colour_panel_gr_rw1": (("sdss_r_mag", "wise_w1_mag"), ("sdss_g_mag", "sdss_r_mag")),
+    "colour_panel_zw1_rz": (("sdss_r_mag", "sdss_z_mag"), ("sdss_z_mag", "wise_w1_mag")),
 }
 
 
+def _axis(spec: tuple[str, ...]):
+    return F.col(spec[0]) if len(spec) == 1 else colour(*spec)
+
+
+def panels() -> dict:
+    """Panel name -> (x Column, y Column)."""
+    return {name: (_axis(x), _axis(y)) for name, (x, y) in PANEL_AXES.items()}
+
+
 def _fraction(n: str, d: str):
     return F.try_divide(F.col(n).cast("double"), F.nullif(F.col(d), F.lit(0)).cast("double"))
 
@@ -120,7 +130,7 @@ def merge_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lrg_fraction(spark: SparkSession, data_dir: str, z_max: float = BASE_Z_MAX) -> DataFrame:
     """Base rows (z < z_max), LRGs among them and their fraction."""
-    base = merged(spark, data_dir).where(Z < F.lit(z_max))
+    base = merged(spark, data_dir).where(Z() < F.lit(z_max))
     return base.agg(
         F.count(F.lit(1)).alias("n_base"), F.count_if(lrg_mask()).alias("n_lrg")
     ).select("n_base", "n_lrg", _fraction("n_lrg", "n_base").alias("fraction"))
@@ -139,7 +149,7 @@ def lrg_fraction_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 def lrg_fraction_by_redshift_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, LRGs and LRG fraction in each of 12 redshift classes on [0, 1.3]."""
     rows = merged(spark, data_dir).select(
-        bin_index(Z, 0.0, REPORT_Z_MAX, N_CLASSES).alias("class"),
+        bin_index(Z(), 0.0, REPORT_Z_MAX, N_CLASSES).alias("class"),
         F.lit(1).cast("long").alias("n"),
         F.when(lrg_mask(), 1).otherwise(0).cast("long").alias("l"),
     ).where(F.col("class").isNotNull())
@@ -180,34 +190,34 @@ def lrg_cut_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _survival_all_lrg(base: DataFrame, lrg_flag, modes):
     samples = {"all": (F.lit(True), F.lit(True)), "lrg": (lrg_flag, F.lit(True))}
-    return survival(base, Z, W1, samples, Z_LIMITS, MAG_LIMITS, modes)
+    return survival(base, Z(), W1(), samples, Z_LIMITS, MAG_LIMITS, modes)
 
 
 def survival_z(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraction of the base (z < 3) below each redshift limit, all and LRG."""
-    base = merged(spark, data_dir).where(Z < F.lit(BASE_Z_MAX))
+    base = merged(spark, data_dir).where(Z() < F.lit(BASE_Z_MAX))
     return _survival_all_lrg(base, lrg_mask(), ("z",)).drop("mag_max")
 
 
 def survival_mag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraction of the base (z < 3) below each W1 limit 14..30, all and LRG."""
-    base = merged(spark, data_dir).where(Z < F.lit(BASE_Z_MAX))
+    base = merged(spark, data_dir).where(Z() < F.lit(BASE_Z_MAX))
     return _survival_all_lrg(base, lrg_mask(), ("mag",)).drop("z_max")
 
 
 def survival_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraction of the base below both a redshift and a W1 limit (6 x 17), all and LRG."""
-    base = merged(spark, data_dir).where(Z < F.lit(BASE_Z_MAX))
+    base = merged(spark, data_dir).where(Z() < F.lit(BASE_Z_MAX))
     return _survival_all_lrg(base, lrg_mask(), ("grid",))
 
 
 def survival_grid_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival grid of LRGs per region; the base is the region's rows with z < 3."""
-    base = merged(spark, data_dir).where((Z < F.lit(BASE_Z_MAX)) & F.col("dec_gal").isNotNull())
+    base = merged(spark, data_dir).where((Z() < F.lit(BASE_Z_MAX)) & F.col("dec_gal").isNotNull())
     reg = region("dec_gal")
     lrg = lrg_mask()
     samples = {r: (lrg & (reg == r), reg == r) for r in ("north", "south")}
-    return survival(base, Z, W1, samples, Z_LIMITS, MAG_LIMITS, ("grid",)).withColumnRenamed("sample", "region")
+    return survival(base, Z(), W1(), samples, Z_LIMITS, MAG_LIMITS, ("grid",)).withColumnRenamed("sample", "region")
 
 
 def survival_report(
@@ -240,9 +250,9 @@ def colour_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _panel(spark: SparkSession, data_dir: str, name: str, ordered: bool = True) -> DataFrame:
-    x, y = PANELS[name]
+    x, y = panels()[name]
     build = panel if ordered else panel_points
-    return build(panel_sample(spark, data_dir), x, y, Z)
+    return build(panel_sample(spark, data_dir), x, y, Z())
 
 
 def colour_panel_rw1_w1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,10 +274,10 @@ def panel_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plottable points per panel and the sample size, from one pass over the sample."""
     sample = panel_sample(spark, data_dir)
     aggs = [F.count(F.lit(1)).alias("n_sample")]
-    names = list(PANELS)
+    names = list(PANEL_AXES)
     for j, name in enumerate(names):
-        x, y = PANELS[name]
-        aggs.append(F.count_if(is_finite(x, y, Z)).alias(f"v{j}"))
+        x, y = panels()[name]
+        aggs.append(F.count_if(is_finite(x, y, Z())).alias(f"v{j}"))
     return sample.agg(*aggs).select(
         F.inline(
             F.array(
@@ -283,10 +293,10 @@ def panel_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 def percentile_range(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
     """1st and 99th percentile of each panel axis (exact, linear interpolation)."""
     sample = panel_sample(spark, data_dir)
-    panels = {}
-    for name, (x, y) in PANELS.items():
-        panels[name] = panel_points(sample, x, y, Z)
-    return percentile_ranges(panels, approx=approx)
+    points = {}
+    for name, (x, y) in panels().items():
+        points[name] = panel_points(sample, x, y, Z())
+    return percentile_ranges(points, approx=approx)
 
 
 def approx_percentile_range(spark: SparkSession, data_dir: str) -> DataFrame:
