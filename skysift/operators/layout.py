@@ -35,7 +35,10 @@ def laid_out(df: DataFrame, n_parts: int, n_tasks: int | None = None) -> DataFra
         ranged = parted.repartitionByRange(n_tasks, *order)
     else:
         ranged = parted.repartitionByRange(*order)
-    return ranged.sortWithinPartitions(*order)
+    # The partitioned writer needs rows ordered by `part` first; leading with
+    # it (part is monotone in the key) keeps Spark from re-sorting on part
+    # alone, which would lose the key order inside files.
+    return ranged.sortWithinPartitions("part", *order)
 
 
 def part_counts(df: DataFrame, n_parts: int, key: str = KEY) -> DataFrame:

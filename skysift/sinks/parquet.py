@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,14 +45,16 @@ def write_parquet(
     w.parquet(path)
 
 
-def input_roots(df: DataFrame) -> list[str]:
-    return list(df.inputFiles())
+def _location(uri: str) -> tuple[str, str]:
+    u = urlparse(uri)
+    return (u.netloc, u.path.rstrip("/") + "/")
 
 
 def _check_not_reading(spark: SparkSession, df: DataFrame, path: str) -> None:
-    target = storage.qualified(spark, path).rstrip("/") + "/"
+    host, target = _location(storage.qualified(spark, path))
     for f in df.inputFiles():
-        if f.startswith(target):
+        fh, fp = _location(f)
+        if fh == host and fp.startswith(target):
             raise ValueError(f"refusing to write {path}: the frame reads from it ({f})")
 
 
