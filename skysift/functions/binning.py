@@ -51,15 +51,17 @@ def _bin_on_edges(
     closed_last: bool,
 ) -> Column:
     xd = x.cast("double")
-    in_range = (xd >= F.lit(float(lo))) & (
-        (xd <= F.lit(float(hi))) if closed_last else (xd < F.lit(float(hi)))
-    )
-    in_range = in_range & (xd < F.lit(float("inf"))) & (xd > F.lit(float("-inf")))
-    safe = F.when(in_range, xd).otherwise(F.lit(float(lo)))
-    g = F.least(F.greatest(estimate(safe), F.lit(0)), F.lit(n - 1)).cast("int")
-    down = F.when(safe < edge(g), F.lit(1)).otherwise(F.lit(0))
-    up = F.when((g < F.lit(n - 1)) & (safe >= edge(g + F.lit(1))), F.lit(1)).otherwise(F.lit(0))
-    return F.when(F.coalesce(in_range, F.lit(False)), (g - down + up).cast("int"))
+    top = (xd <= F.lit(float(hi))) if closed_last else (xd < F.lit(float(hi)))
+    # NaN sorts above every number and fails the upper bound, -inf fails the
+    # lower one and +inf the upper one; null stays null. So this is the whole
+    # range test, and the index below is only evaluated for rows that pass it.
+    in_range = (xd >= F.lit(float(lo))) & top
+    g = F.least(F.greatest(estimate(xd), F.lit(0)), F.lit(n - 1)).cast("int")
+    # g is an estimate within one bin: step down if x lies below its lower
+    # edge, up if it reaches the next edge (never past the last bin).
+    down = F.when(xd < edge(g), F.lit(1)).otherwise(F.lit(0))
+    up = F.when((g < F.lit(n - 1)) & (xd >= edge(g + F.lit(1))), F.lit(1)).otherwise(F.lit(0))
+    return F.when(in_range, (g - down + up).cast("int"))
 
 
 def bin_index(x: str | Column, lo: float, hi: float, n: int, closed_last: bool = True) -> Column:
@@ -73,7 +75,7 @@ def bin_index(x: str | Column, lo: float, hi: float, n: int, closed_last: bool =
         lo,
         hi,
         estimate=lambda v: F.floor((v - F.lit(lo)) * F.lit(scale)),
-        edge=lambda i: edge_value(i, lo, hi, n),
+        edge=lambda i: F.lit(lo) + (i.cast("double") * F.lit(hi - lo)) / F.lit(float(n)),
         closed_last=closed_last,
     )
 

@@ -198,45 +198,61 @@ def hist2d_sweep(
 ) -> DataFrame:
     """Dense magnitude-redshift histograms for many configurations in one scan.
 
-    Each row yields one (param set, bx, by) entry per distinct parameter set
-    it falls into (an array that is exploded before the partial aggregation),
-    so the catalogue is read once for the whole sweep. Configurations with
-    equal parameters share one histogram. Output: (config_id, bx, by, x_lo,
-    x_hi, y_lo, y_hi, count), zero-filled."""
+    Bin indices are computed once per distinct axis (configurations share
+    redshift ranges and magnitude columns), then each row yields one
+    (parameter set, bx, by) entry per distinct parameter set it falls into; the
+    entries are exploded and counted with partial aggregation, so the
+    catalogue is read once for the whole sweep. Configurations with equal
+    parameters share one histogram. Output: (config_id, bx, by, x_lo, x_hi,
+    y_lo, y_hi, count), zero-filled."""
     spark = df.sparkSession
     if not configs:
         raise ValueError("the sweep has no configuration")
     params = sorted({c.params() for c in configs}, key=repr)
     pid = {p: i for i, p in enumerate(params)}
+    x_axes = sorted({(p[0], p[4]) for p in params})
+    y_axes = sorted({(p[3], p[1], p[2], p[5]) for p in params})
+    for mag_col, *_ in y_axes:
+        if mag_col not in df.columns:
+            raise ValueError(f"sweep magnitude column {mag_col!r} is not in the catalogue")
+    if lrg is None and any(p[6] for p in params):
+        raise ValueError("a configuration asks for the LRG cut but no LRG flag was given")
     zc = _c(z)
+    binned = df.select(
+        *[Axis(0.0, z_max, nx).index(zc).alias(f"x{i}") for i, (z_max, nx) in enumerate(x_axes)],
+        *[Axis(lo, hi, ny).index(F.col(col)).alias(f"y{i}") for i, (col, lo, hi, ny) in enumerate(y_axes)],
+        (lrg if lrg is not None else F.lit(False)).alias("lrg"),
+    )
     entries = []
     for i, p in enumerate(params):
         z_max, mag_min, mag_max, mag_col, nx, ny, cut = p
-        if mag_col not in df.columns:
-            raise ValueError(f"sweep magnitude column {mag_col!r} is not in the catalogue")
-        xa, ya = Axis(0.0, z_max, nx), Axis(mag_min, mag_max, ny)
-        m = F.col(mag_col)
-        bx, by = xa.index(zc), ya.index(m)
+        bx = F.col(f"x{x_axes.index((z_max, nx))}")
+        by = F.col(f"y{y_axes.index((mag_col, mag_min, mag_max, ny))}")
         ok = bx.isNotNull() & by.isNotNull()
         if cut:
-            if lrg is None:
-                raise ValueError("a configuration asks for the LRG cut but no LRG flag was given")
-            ok = ok & lrg
+            ok = ok & F.col("lrg")
         entries.append(F.when(ok, F.struct(F.lit(i).alias("p"), bx.alias("bx"), by.alias("by"))))
-    hits = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).select(
+    hits = binned.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).select(
         F.col("e.p").alias("p"), F.col("e.bx").alias("bx"), F.col("e.by").alias("by"), F.lit(1).cast("long").alias("w")
     )
-    grids = None
-    for i, p in enumerate(params):
-        nx, ny = p[4], p[5]
-        g = spark.range(nx * ny).select(
-            F.lit(i).alias("p"),
-            (F.col("id") / F.lit(ny)).cast("int").alias("bx"),
-            (F.col("id") % F.lit(ny)).cast("int").alias("by"),
+    # One generated grid for all parameter sets: ids [start_i, start_i + nx*ny) belong to set i.
+    starts, total = [], 0
+    for p in params:
+        starts.append(total)
+        total += p[4] * p[5]
+    ny_of = F.element_at(F.array(*[F.lit(p[5]) for p in params]), F.col("p") + 1)
+    start_of = F.element_at(F.array(*[F.lit(st) for st in starts]), F.col("p") + 1)
+    grid = (
+        spark.range(total)
+        .withColumn("p", _case_desc(starts))
+        .select(
+            "p",
+            ((F.col("id") - start_of) / ny_of).cast("int").alias("bx"),
+            ((F.col("id") - start_of) % ny_of).cast("int").alias("by"),
             F.lit(0).cast("long").alias("w"),
         )
-        grids = g if grids is None else grids.unionByName(g)
-    counts = hits.unionByName(grids).groupBy("p", "bx", "by").agg(F.sum("w").alias("count"))
+    )
+    counts = hits.unionByName(grid).groupBy("p", "bx", "by").agg(F.sum("w").alias("count"))
     # Parameter set -> configurations and edges, as a small literal table.
     cfg_rows = [
         (c.config_id, pid[c.params()], 0.0, float(c.z_max), c.x_bins, float(c.mag_min), float(c.mag_max), c.y_bins)
@@ -246,6 +262,7 @@ def hist2d_sweep(
         cfg_rows, "config_id int, p int, x0 double, x1 double, nx int, y0 double, y1 double, ny int"
     )
     j = counts.join(F.broadcast(cfg), "p")
+
     def edge(i, n, lo, hi):
         # e_i = lo + (i * (hi - lo)) / n, the last edge exactly hi (as bin_index).
         return F.when(i == n, hi).otherwise(lo + (i.cast("double") * (hi - lo)) / n.cast("double"))
@@ -262,6 +279,15 @@ def hist2d_sweep(
     )
 
 
+def _case_desc(starts: Sequence[int]) -> Column:
+    """Index of the last start <= id, for increasing starts."""
+    expr = None
+    for i in reversed(range(len(starts))):
+        cond = F.col("id") >= F.lit(starts[i])
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return expr
+
+
 KNOWN_KINDS: tuple[str, ...] = ("hist1d", "hist2d")
 
 
@@ -308,3 +334,36 @@ def merge_histograms(archive: DataFrame, index: DataFrame) -> DataFrame:
         F.sum("count").cast("long").alias("count"),
         F.count_distinct("run_id").alias("n_runs"),
     )
+
+
+def hist1d_and_2d(df: DataFrame, x: str | Column, y: str | Column, xa: Axis, ya: Axis) -> tuple[DataFrame, DataFrame]:
+    """The 1-D histogram of x and the 2-D histogram of (x, y) from a single
+    aggregation over `df`.
+
+    Rows are grouped by (x code, y code), each code being the bin, -1 for a
+    finite value out of range, or null for a value that is not finite; the
+    result has at most (n_x + 2) x (n_y + 2) rows, is kept in the checkpoint
+    folder, and both dense histograms are derived from it."""
+    from skysift.sinks.storage import materialize
+
+    spark = df.sparkSession
+    xv, yv = _c(x), _c(y)
+
+    def code(v: Column, axis: Axis) -> Column:
+        b = axis.index(v)
+        return F.when(b.isNotNull(), b).when(is_finite(v), F.lit(-1))
+
+    cells = materialize(
+        df.groupBy(code(xv, xa).alias("cx"), code(yv, ya).alias("cy")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    one = cells.where(F.col("cx").isNotNull()).groupBy(F.col("cx").alias("bin")).agg(F.sum("n").alias("count"))
+    h1 = dense1d_from_counts(one, xa)
+    both = cells.where(F.col("cx").isNotNull() & F.col("cy").isNotNull())
+    inside = (F.col("cx") >= 0) & (F.col("cy") >= 0)
+    two = both.select(
+        F.when(inside, F.col("cx")).otherwise(F.lit(-1)).alias("bx"),
+        F.when(inside, F.col("cy")).otherwise(F.lit(-1)).alias("by"),
+        F.col("n").alias("w"),
+    )
+    counts = two.unionByName(_grid2d(spark, xa, ya)).groupBy("bx", "by").agg(F.sum("w").alias("count"))
+    return h1, dense2d_from_counts(counts, xa, ya, ("n_total",))

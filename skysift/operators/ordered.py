@@ -190,19 +190,41 @@ def _lerp(lo: float, hi: float, t: float) -> float:
     return lo + (hi - lo) * t
 
 
+def value_stats(columns: Sequence[str]) -> list[Column]:
+    """Aggregates `exact_quantiles` needs per column (j = position in `columns`):
+    count of values, of -inf and of +inf, and the finite min and max. Put them
+    into an aggregation the caller runs anyway and pass the row as `stats`."""
+    inf = float("inf")
+    out = []
+    for j, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        ok = v.isNotNull() & ~F.isnan(v)
+        fin = ok & (v > F.lit(-inf)) & (v < F.lit(inf))
+        out += [
+            F.count_if(ok).alias(f"_qn{j}"),
+            F.count_if(v == F.lit(-inf)).alias(f"_qninf{j}"),
+            F.count_if(v == F.lit(inf)).alias(f"_qpinf{j}"),
+            F.min(F.when(fin, v)).alias(f"_qlo{j}"),
+            F.max(F.when(fin, v)).alias(f"_qhi{j}"),
+        ]
+    return out
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     qs: Sequence[float],
     fetch_limit: int = FETCH_LIMIT,
     buckets: int = BUCKETS,
+    stats=None,
 ) -> dict[str, dict[float, float | None]]:
     """Exact quantiles of each column with linear interpolation between order
     statistics (position q*(n-1)); null and NaN values are ignored. A column
     without values gives None.
 
     All columns and quantiles are refined together, so the passes do not
-    multiply with the number of statistics."""
+    multiply with the number of statistics. `stats` is a row holding the
+    `value_stats` aggregates, when the caller has computed them already."""
     names = list(columns)
     long = df.select(
         F.explode(
@@ -210,18 +232,18 @@ def exact_quantiles(
         ).alias("e")
     ).select("e.g", "e.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
     inf = float("inf")
-    fin = (F.col("v") > F.lit(-inf)) & (F.col("v") < F.lit(inf))
+    if stats is None:
+        stats = df.agg(*value_stats(names)).first()
     stats = {
-        r["g"]: r
-        for r in long.groupBy("g")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("v") == F.lit(-inf)).alias("n_ninf"),
-            F.count_if(F.col("v") == F.lit(inf)).alias("n_pinf"),
-            F.min(F.when(fin, F.col("v"))).alias("lo"),
-            F.max(F.when(fin, F.col("v"))).alias("hi"),
-        )
-        .collect()
+        j: {
+            "n": stats[f"_qn{j}"],
+            "n_ninf": stats[f"_qninf{j}"],
+            "n_pinf": stats[f"_qpinf{j}"],
+            "lo": stats[f"_qlo{j}"],
+            "hi": stats[f"_qhi{j}"],
+        }
+        for j in range(len(names))
+        if stats[f"_qn{j}"]
     }
     # Order statistics needed: (group, rank) -> value.
     values: dict[tuple[int, int], float] = {}

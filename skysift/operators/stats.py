@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysift.functions.selection import is_finite
-from skysift.operators.ordered import exact_quantiles
+from skysift.operators.ordered import exact_quantiles, value_stats
 
 SUMMARY_SCHEMA = (
     "column string, count bigint, null_count bigint, mean double, std double, min double, "
@@ -32,9 +32,10 @@ def summary(df: DataFrame, columns: Sequence[str], approx: bool = False, accurac
     """One row per column: count (non-missing), null_count (null or NaN), mean,
     std (n - 1, null below two values), min, p25, p50, p75, max.
 
-    Exact quartiles interpolate linearly between order statistics. With
-    `approx` they come from `percentile_approx` with the given accuracy (rank
-    error about 1/accuracy of the count)."""
+    Exact quartiles interpolate linearly between order statistics; the
+    moments and the statistics the quartile search starts from come from one
+    aggregation. With `approx` the quartiles come from `percentile_approx`
+    (rank error about 1/accuracy of the count) in that same single pass."""
     cols = list(columns)
     vals = df.select(*[_missing_as_null(c).alias(f"c{j}") for j, c in enumerate(cols)])
     aggs = []
@@ -50,32 +51,41 @@ def summary(df: DataFrame, columns: Sequence[str], approx: bool = False, accurac
         ]
         if approx:
             aggs.append(F.percentile_approx(v, list(QUARTILES), accuracy).alias(f"q{j}"))
-    moments = vals.agg(*aggs)
     if approx:
+        moments = vals.agg(*aggs)
         quart = {j: [F.col(f"q{j}")[i] for i in range(3)] for j in range(len(cols))}
-    else:
-        qs = exact_quantiles(vals, [f"c{j}" for j in range(len(cols))], QUARTILES)
-        quart = {j: [F.lit(qs[f"c{j}"][q]).cast("double") for q in QUARTILES] for j in range(len(cols))}
-    rows = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column"),
-                    F.col(f"count{j}").cast("long").alias("count"),
-                    F.col(f"nulls{j}").cast("long").alias("null_count"),
-                    F.col(f"mean{j}").alias("mean"),
-                    F.when(F.col(f"count{j}") >= 2, F.col(f"std{j}")).alias("std"),
-                    F.col(f"min{j}").alias("min"),
-                    quart[j][0].alias("p25"),
-                    quart[j][1].alias("p50"),
-                    quart[j][2].alias("p75"),
-                    F.col(f"max{j}").alias("max"),
+        return moments.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(c).alias("column"),
+                            F.col(f"count{j}").cast("long").alias("count"),
+                            F.col(f"nulls{j}").cast("long").alias("null_count"),
+                            F.col(f"mean{j}").alias("mean"),
+                            F.when(F.col(f"count{j}") >= 2, F.col(f"std{j}")).alias("std"),
+                            F.col(f"min{j}").alias("min"),
+                            quart[j][0].alias("p25"),
+                            quart[j][1].alias("p50"),
+                            quart[j][2].alias("p75"),
+                            F.col(f"max{j}").alias("max"),
+                        )
+                        for j, c in enumerate(cols)
+                    ]
                 )
-                for j, c in enumerate(cols)
-            ]
+            )
         )
-    )
-    return moments.select(rows)
+    names = [f"c{j}" for j in range(len(cols))]
+    row = vals.agg(*aggs, *value_stats(names)).first()
+    qs = exact_quantiles(vals, names, QUARTILES, stats=row)
+    rows = []
+    for j, c in enumerate(cols):
+        n = row[f"count{j}"]
+        rows.append((
+            c, n, row[f"nulls{j}"], row[f"mean{j}"], row[f"std{j}"] if n >= 2 else None, row[f"min{j}"],
+            qs[f"c{j}"][0.25], qs[f"c{j}"][0.5], qs[f"c{j}"][0.75], row[f"max{j}"],
+        ))
+    return df.sparkSession.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
 def colour_ranges(df: DataFrame, colours: Mapping[str, Column]) -> DataFrame:
@@ -117,38 +127,28 @@ def panel(sample: DataFrame, x: Column, y: Column, z: Column, ident: str = "gala
 
 
 def percentile_ranges(
-    panels: Mapping[str, DataFrame],
-    axes: Sequence[str] = ("x", "y"),
+    sample: DataFrame,
+    panels: Mapping[str, tuple[Column, Column, Column]],
     qs: Sequence[float] = (0.01, 0.99),
     approx: bool = False,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """p01 and p99 of each axis of each panel (linear interpolation when exact).
-
-    The panels are stacked into one long frame (panel, axis, v), so every
-    percentile comes from the same passes."""
-    frames = []
-    for name, df in panels.items():
-        frames.append(
-            df.select(
-                F.lit(name).alias("panel"),
-                F.explode(F.array(*[F.struct(F.lit(a).alias("axis"), F.col(a).cast("double").alias("v")) for a in axes])).alias("e"),
-            ).select("panel", "e.axis", "e.v")
-        )
-    long = frames[0]
-    for f in frames[1:]:
-        long = long.unionByName(f)
-    spark = long.sparkSession
-    keys = [(p, a) for p in panels for a in axes]
+    """p01 and p99 of the x and y axes of each panel over its plottable rows
+    (finite x, y and z), from one scan of the sample per pass; exact values
+    interpolate linearly, `approx` uses a one-pass sketch."""
+    spark = sample.sparkSession
+    keys, cols = [], []
+    for name, (x, y, z) in panels.items():
+        ok = is_finite(x, y, z)
+        for axis, v in (("x", x), ("y", y)):
+            cols.append(F.when(ok, v.cast("double")).alias(f"k{len(keys)}"))
+            keys.append((name, axis))
+    wide = sample.select(*cols)
+    names = [f"k{j}" for j in range(len(keys))]
     if approx:
-        est = long.groupBy("panel", "axis").agg(F.percentile_approx("v", list(qs), accuracy).alias("q"))
-        grid = spark.createDataFrame(keys, "panel string, axis string")
-        return grid.join(est, ["panel", "axis"], "left").select(
-            "panel", "axis", F.col("q")[0].alias("p01"), F.col("q")[1].alias("p99")
-        )
-    wide = long.select(
-        *[F.when((F.col("panel") == p) & (F.col("axis") == a), F.col("v")).alias(f"k{j}") for j, (p, a) in enumerate(keys)]
-    )
-    qv = exact_quantiles(wide, [f"k{j}" for j in range(len(keys))], qs)
-    rows = [(p, a, qv[f"k{j}"][qs[0]], qv[f"k{j}"][qs[1]]) for j, (p, a) in enumerate(keys)]
+        row = wide.agg(*[F.percentile_approx(n, list(qs), accuracy).alias(n) for n in names]).first()
+        rows = [(p, a, *(row[n] if row[n] is not None else [None, None])) for (p, a), n in zip(keys, names)]
+    else:
+        qv = exact_quantiles(wide, names, qs)
+        rows = [(p, a, qv[n][qs[0]], qv[n][qs[1]]) for (p, a), n in zip(keys, names)]
     return spark.createDataFrame(rows, "panel string, axis string, p01 double, p99 double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.operators.histogram import Axis, dense2d_from_counts, hist1d, hist2d_counts
+from skysift.operators.histogram import Axis, hist1d_and_2d
 from skysift.operators.stats import SUMMARY_SCHEMA, panel, summary
 from skysift.plans.common import MAG_BINS, MAG_HI, MAG_LO, REPORT_Z_MAX, W1, Z, Z_BINS, lrg_report_rows
 from skysift.plans.samples import first_rows
@@ -13,7 +13,7 @@ from skysift.plans.statistics import SUMMARY_COLUMNS, panels, summary_stats
 from skysift.sinks.csv import read_csv, write_csv
 from skysift.sinks.histstore import save_histogram
 from skysift.sinks.parquet import write_parquet
-from skysift.sinks.storage import fresh_path
+from skysift.sinks.storage import fresh_path, materialize
 
 
 def lrg_selection_report(
@@ -30,10 +30,12 @@ def lrg_selection_report(
     if sel.isEmpty():
         raise ValueError("no galaxy passes the LRG cuts with z < 1.3: nothing to report")
     xa, ya = Axis(0.0, REPORT_Z_MAX, Z_BINS), Axis(MAG_LO, MAG_HI, MAG_BINS)
-    save_histogram(hist1d(sel, Z(), xa), f"{out}/histograms", run_id, "h1d_redshift", x_label="redshift")
-    h2 = dense2d_from_counts(hist2d_counts(sel, Z(), W1(), xa, ya), xa, ya, ("n_total",))
+    h1, h2 = hist1d_and_2d(sel, Z(), W1(), xa, ya)
+    save_histogram(h1, f"{out}/histograms", run_id, "h1d_redshift", x_label="redshift")
     save_histogram(h2, f"{out}/histograms", run_id, "h2d_wise_w1_mag_vs_z", x_label="redshift", y_label="wise_w1_mag")
-    sample = first_rows(sel.where(F.col("random_index").isNotNull()), n_sample)
+    # The sample is bounded by n_sample and read by four writers and the
+    # statistics, so it is kept once instead of recomputing the selection.
+    sample = materialize(first_rows(sel.where(F.col("random_index").isNotNull()), n_sample))
     for name, (x, y) in panels().items():
         write_parquet(panel(sample, x, y, Z()).coalesce(1), f"{out}/panels/{name}")
     stats = summary(sample, SUMMARY_COLUMNS)

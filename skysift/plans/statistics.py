@@ -15,7 +15,7 @@ from skysift.operators.survival import MAG_LIMITS, Z_LIMITS, survival
 from skysift.plans.common import BASE_Z_MAX, REPORT_Z_MAX, W1, Z, catalog, lrg_report_rows, merged
 from skysift.plans.samples import panel_sample, survival_base
 from skysift.sinks.parquet import write_parquet
-from skysift.sinks.storage import fresh_path
+from skysift.sinks.storage import fresh_path, materialize
 from skysift.sources.catalog import CATALOG, PHOTOMETRY, bucket_range, merged_catalog, preview_columns, read_table
 
 SUMMARY_COLUMNS = ("wise_w1_mag", "sdss_r_mag", "sdss_g_mag", "sdss_z_mag", "true_redshift_gal")
@@ -293,10 +293,10 @@ def panel_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 def percentile_range(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
     """1st and 99th percentile of each panel axis (exact, linear interpolation)."""
     sample = panel_sample(spark, data_dir)
-    points = {}
-    for name, (x, y) in panels().items():
-        points[name] = panel_points(sample, x, y, Z())
-    return percentile_ranges(points, approx=approx)
+    if not approx:
+        sample = materialize(sample)  # bounded by the sample size; read by every pass
+    axes = {name: (x, y, Z()) for name, (x, y) in panels().items()}
+    return percentile_ranges(sample, axes, approx=approx)
 
 
 def approx_percentile_range(spark: SparkSession, data_dir: str) -> DataFrame:

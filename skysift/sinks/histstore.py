@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.sinks.parquet import parquet_writer
+from skysift.sinks.storage import materialize
 
 BIN_COLUMNS = ("run_id", "name", "kind", "bx", "by", "x_lo", "x_hi", "y_lo", "y_hi", "count")
 META_COLUMNS = ("run_id", "name", "kind", "n_total", "n_in_range", "x_label", "y_label", "saved_at")
@@ -60,7 +61,8 @@ def save_histogram(
             F.col("count").cast("long").alias("count"),
             *([F.col("n_total")] if "n_total" in hist.columns else []),
         )
-    bins = bins.withColumns({"run_id": F.lit(run_id), "name": F.lit(name), "kind": F.lit(kind)})
+    # The bins feed two writes; a histogram is bin-sized, so keep it once.
+    bins = materialize(bins.withColumns({"run_id": F.lit(run_id), "name": F.lit(name), "kind": F.lit(kind)}))
     root = root.rstrip("/")
     _write(bins.select(*BIN_COLUMNS), f"{root}/bins")
     total_expr = F.lit(n_total) if n_total is not None else (

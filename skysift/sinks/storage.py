@@ -30,6 +30,15 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Write a bounded intermediate result (a sample, a histogram) to the
+    session's checkpoint folder and return a frame reading it back, so that
+    several passes over it do not recompute the catalogue join. The files sit
+    on shared storage and survive the loss of an executor."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the working folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
