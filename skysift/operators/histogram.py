@@ -58,9 +58,11 @@ def bin_codes(df: DataFrame, x: str | Column, axis: Axis) -> DataFrame:
 
 
 def dense1d_from_counts(counts: DataFrame, axis: Axis) -> DataFrame:
-    """Dense histogram from aggregated codes (bin, count): one row per bin
-    0..n-1 with edges, count (0 when absent), n_total (all finite rows) and
-    n_in_range (sum of counts)."""
+    """Dense histogram from codes with counts (bin, count), aggregated or not
+    (one row per input row with count 1): one row per bin 0..n-1 with edges,
+    count (0 when absent), n_total (all finite rows) and n_in_range (sum of
+    counts). The zero grid joins the same aggregation, so there is one
+    shuffle of at most n + 2 rows per task."""
     spark = counts.sparkSession
     grid = spark.range(-1, axis.n).select(F.col("id").cast("int").alias("bin"), F.lit(0).cast("long").alias("count"))
     full = counts.select("bin", F.col("count").cast("long").alias("count")).unionByName(grid)
@@ -84,11 +86,7 @@ def dense1d_from_counts(counts: DataFrame, axis: Axis) -> DataFrame:
 def hist1d(df: DataFrame, x: str | Column, axis: Axis) -> DataFrame:
     """Dense histogram: one row per bin 0..n-1 with lo, hi, count,
     n_total = rows with finite x (in range or not) and n_in_range = sum of counts."""
-    spark = df.sparkSession
-    rows = bin_codes(df, x, axis).withColumn("w", F.lit(1).cast("long"))
-    grid = spark.range(-1, axis.n).select(F.col("id").cast("int").alias("bin"), F.lit(0).cast("long").alias("w"))
-    counts = rows.unionByName(grid).groupBy("bin").agg(F.sum("w").alias("count"))
-    return dense1d_from_counts(counts, axis)
+    return dense1d_from_counts(bin_codes(df, x, axis).withColumn("count", F.lit(1).cast("long")), axis)
 
 
 def hist1d_grouped(df: DataFrame, group: str | Column, groups: Sequence[str], x: str | Column, axis: Axis) -> DataFrame:
@@ -109,6 +107,41 @@ def hist1d_grouped(df: DataFrame, group: str | Column, groups: Sequence[str], x:
     return counts.select("group", "bin", lo.alias("lo"), hi.alias("hi"), "count")
 
 
+def hist2d_grouped(
+    df: DataFrame,
+    group: str | Column,
+    groups: Sequence[str],
+    x: str | Column,
+    y: str | Column,
+    xa: Axis,
+    ya: Axis,
+) -> DataFrame:
+    """Dense 2-D histograms of (x, y), one per value of `group` in `groups`:
+    (group, bx, by, x_lo, x_hi, y_lo, y_hi, count). A row counts when both
+    values lie in range; rows whose group is not listed are ignored. One
+    aggregation: at most len(groups) * n_x * n_y rows per task cross the
+    shuffle, whatever the size of `df`."""
+    spark = df.sparkSession
+    bx, by = xa.index(_c(x)), ya.index(_c(y))
+    rows = df.select(
+        _c(group).alias("group"), bx.alias("bx"), by.alias("by"), F.lit(1).cast("long").alias("w")
+    ).where(F.col("bx").isNotNull() & F.col("by").isNotNull() & F.col("group").isin(list(groups)))
+    grid = _grid2d(spark, xa, ya).select(F.explode(F.array(*[F.lit(g) for g in groups])).alias("group"), "bx", "by", "w")
+    counts = rows.unionByName(grid).groupBy("group", "bx", "by").agg(F.sum("w").alias("count"))
+    x_lo, x_hi = xa.edges(F.col("bx"))
+    y_lo, y_hi = ya.edges(F.col("by"))
+    return counts.select(
+        "group",
+        "bx",
+        "by",
+        x_lo.alias("x_lo"),
+        x_hi.alias("x_hi"),
+        y_lo.alias("y_lo"),
+        y_hi.alias("y_hi"),
+        F.col("count").cast("long").alias("count"),
+    )
+
+
 def _grid2d(spark: SparkSession, xa: Axis, ya: Axis) -> DataFrame:
     ny = ya.n
     return spark.range(xa.n * ny).select(
@@ -232,8 +265,11 @@ def hist2d_sweep(
         if cut:
             ok = ok & F.col("lrg")
         entries.append(F.when(ok, F.struct(F.lit(i).alias("p"), bx.alias("bx"), by.alias("by"))))
-    hits = binned.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).select(
-        F.col("e.p").alias("p"), F.col("e.bx").alias("bx"), F.col("e.by").alias("by"), F.lit(1).cast("long").alias("w")
+    # explode + filter stays in generated code (a lambda filter on the array would not).
+    hits = (
+        binned.select(F.explode(F.array(*entries)).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select(F.col("e.p").alias("p"), F.col("e.bx").alias("bx"), F.col("e.by").alias("by"), F.lit(1).cast("long").alias("w"))
     )
     # One generated grid for all parameter sets: ids [start_i, start_i + nx*ny) belong to set i.
     starts, total = [], 0

@@ -15,6 +15,7 @@ from skysift.operators.histogram import (
     SweepConfig,
     hist1d,
     hist1d_grouped,
+    hist2d_grouped,
     hist2d,
     hist2d_sweep,
     load_histograms,
@@ -103,6 +104,18 @@ def lrg_redshift_by_region(spark: SparkSession, data_dir: str, z_max: float = 3.
     return h.select(F.col("group").alias("region"), "bin", "lo", "hi", "count")
 
 
+def hist2d_mag_z_by_region(
+    spark: SparkSession, data_dir: str, z_max: float = 3.0, mag_max: float = MAG_HI
+) -> DataFrame:
+    """Dense W1-redshift histograms (200 x 200 on [0, z_max] x [14, mag_max])
+    of LRGs, north and south separately; the 2-D companion of
+    lrg_redshift_by_region, to compare the two cut sets along the redshift."""
+    rows = merged(spark, data_dir).where(lrg_mask())
+    xa, ya = Axis(0.0, z_max, Z_BINS), Axis(MAG_LO, mag_max, MAG_BINS)
+    h = hist2d_grouped(rows, region("dec_gal"), ["north", "south"], Z(), W1(), xa, ya)
+    return h.select(F.col("group").alias("region"), "bx", "by", "x_lo", "x_hi", "y_lo", "y_hi", "count")
+
+
 def sweep_configs(spark: SparkSession, data_dir: str) -> list[SweepConfig]:
     """The sweep's configurations (a parameter table of a few rows)."""
     grid = read_table(spark, data_dir, SWEEP_GRID)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysift.functions.photometry import ab_magnitude, missing_magnitudes, with_magnitudes
-from skysift.operators.layout import laid_out, part_counts
+from skysift.operators.layout import key_range_filter, laid_out, part_counts
 from skysift.sinks import storage
 from skysift.sinks.parquet import PublishResult, publish, publish_each, read_current, versions, write_parquet
 from skysift.sinks.storage import fresh_path
@@ -100,6 +100,21 @@ def partition_by_random_index(
     return _read_back(spark, out, cat.columns + ["part"])
 
 
+def layout_sample(
+    spark: SparkSession, data_dir: str, frac: float = 0.01, n_parts: int = N_PARTS, out: str | None = None
+) -> DataFrame:
+    """Lay the catalogue out by random-key ranges, then read the sample
+    0 <= random_index < frac back from the layout. The key predicate comes
+    with the part bound it implies, so the scan lists only the part
+    directories at or below that bound and skips row groups above frac
+    inside them: a 1% sample of a 1000-part layout opens about 1% of files."""
+    out = out or fresh_path(spark, "layout")
+    cat = read_table(spark, data_dir, CATALOG)
+    _write_layout(cat, out, n_parts)
+    laid = _read_back(spark, out, cat.columns + ["part"])
+    return laid.where(key_range_filter(frac, n_parts))
+
+
 def partition_counts(spark: SparkSession, data_dir: str, n_parts: int = N_PARTS) -> DataFrame:
     """Rows per random-key part with the key range each part covers."""
     return part_counts(read_table(spark, data_dir, CATALOG), n_parts)

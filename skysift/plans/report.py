@@ -27,10 +27,12 @@ def lrg_selection_report(
     Raises ValueError when the selection is empty."""
     out = (out or fresh_path(spark, "lrg_report")).rstrip("/")
     sel = lrg_report_rows(spark, data_dir)
-    if sel.isEmpty():
-        raise ValueError("no galaxy passes the LRG cuts with z < 1.3: nothing to report")
     xa, ya = Axis(0.0, REPORT_Z_MAX, Z_BINS), Axis(MAG_LO, MAG_HI, MAG_BINS)
     h1, h2 = hist1d_and_2d(sel, Z(), W1(), xa, ya)
+    # Every selected row has a finite redshift (z < 1.3), so n_total is the
+    # size of the selection; it comes from the stored bin table, not a new scan.
+    if not h1.select("n_total").first()["n_total"]:
+        raise ValueError("no galaxy passes the LRG cuts with z < 1.3: nothing to report")
     save_histogram(h1, f"{out}/histograms", run_id, "h1d_redshift", x_label="redshift")
     save_histogram(h2, f"{out}/histograms", run_id, "h2d_wise_w1_mag_vs_z", x_label="redshift", y_label="wise_w1_mag")
     # The sample is bounded by n_sample and read by four writers and the

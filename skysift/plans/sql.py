@@ -193,6 +193,15 @@ LRG_CUT_FUNNEL_SQL = (
     "count(*) FILTER (WHERE b AND c AND d) AS n_bcd FROM f GROUP BY region) "
     f"SELECT region, n_region, n_b, n_bc, n_bcd, {_fraction('n_bcd', 'n_region')} AS fraction FROM t"
 )
+HIST2D_MAG_Z_BY_REGION_SQL = (
+    f"WITH {MERGED_CTE}, s AS (SELECT {REGION} AS region, true_redshift_gal AS x, {W} AS y FROM m WHERE {LRG_RULE}), "
+    f"{_edges('ex', '0e0', '3e0', 200)}, {_edges('ey', '14e0', '30e0', 200)}, "
+    f"p AS (SELECT s.region, ex.i AS bx, ey.i AS \"by\", count(*) AS n FROM s JOIN ex ON {_inside('s.x', 'ex', 200)} "
+    f"JOIN ey ON {_inside('s.y', 'ey', 200)} GROUP BY ALL) "
+    "SELECT r.region, ex.i AS bx, ey.i AS \"by\", ex.lo AS x_lo, ex.hi AS x_hi, ey.lo AS y_lo, ey.hi AS y_hi, "
+    "COALESCE(p.n, 0)::BIGINT AS count FROM (VALUES ('north'), ('south')) r(region) CROSS JOIN ex CROSS JOIN ey "
+    "LEFT JOIN p ON p.region = r.region AND p.bx = ex.i AND p.\"by\" = ey.i"
+)
 
 Z_LIMITS_SQL = "(VALUES (0.5e0), (1e0), (1.5e0), (2e0), (2.5e0), (3e0)) zl(z_max)"
 MAG_LIMITS_SQL = "(SELECT r::DOUBLE AS mag_max FROM range(14, 31) t(r)) ml"
@@ -242,6 +251,18 @@ SURVIVAL_GRID_BY_REGION_SQL = (
     f"r(region) CROSS JOIN {Z_LIMITS_SQL} CROSS JOIN {MAG_LIMITS_SQL}) "
     f"SELECT region, z_max, mag_max, n, n_base, {_fraction('n', 'n_base')} AS fraction FROM s"
 )
+SURVIVAL_REPORT_BY_BUCKET_SQL = (
+    f"WITH {MERGED_CTE}, b AS (SELECT bucket, true_redshift_gal AS z, {W} AS w, {LRG_RULE} AS lrg FROM m "
+    "WHERE true_redshift_gal < 3e0), k AS (SELECT bucket, count(*) AS n_base FROM b GROUP BY bucket), "
+    "smp AS (SELECT * FROM (VALUES ('all'), ('lrg')) v(sample)), "
+    f"t AS (SELECT k.bucket, smp.sample, zl.z_max, NULL::DOUBLE AS mag_max FROM k, smp, {Z_LIMITS_SQL} "
+    f"UNION ALL SELECT k.bucket, smp.sample, NULL::DOUBLE, ml.mag_max FROM k, smp, {MAG_LIMITS_SQL} "
+    f"UNION ALL SELECT k.bucket, smp.sample, zl.z_max, ml.mag_max FROM k, smp, {Z_LIMITS_SQL}, {MAG_LIMITS_SQL}), "
+    "c AS (SELECT t.*, (SELECT count(*) FROM b WHERE b.bucket = t.bucket AND (t.sample = 'all' OR b.lrg) "
+    "AND (t.z_max IS NULL OR b.z < t.z_max) AND (t.mag_max IS NULL OR b.w < t.mag_max)) AS n FROM t) "
+    f"SELECT c.bucket, c.sample, c.z_max, c.mag_max, c.n, k.n_base, {_fraction('c.n', 'k.n_base')} AS fraction "
+    "FROM c JOIN k ON c.bucket = k.bucket"
+)
 
 SUMMARY_COLUMNS = ("wise_w1_mag", "sdss_r_mag", "sdss_g_mag", "sdss_z_mag", "true_redshift_gal")
 
@@ -357,6 +378,7 @@ _PARTS = (
 _IN_PART = "(t.random_index >= p.lo AND (t.random_index < p.hi OR (p.i = 99 AND t.random_index = 1e0)))"
 PARTITION_BY_RANDOM_INDEX_SQL = f"WITH {_PARTS} SELECT t.*, p.i AS part FROM galaxy_catalog t JOIN p ON {_IN_PART}"
 PREPARE_CATALOG_SQL = f"WITH {MERGED_CTE}, {_PARTS} SELECT t.*, p.i AS part FROM m t JOIN p ON {_IN_PART}"
+LAYOUT_SAMPLE_SQL = f"SELECT * FROM ({PARTITION_BY_RANDOM_INDEX_SQL}) WHERE random_index < 0.01e0"
 PARTITION_COUNTS_SQL = (
     f"WITH {_PARTS} SELECT p.i AS part, p.lo, p.hi, count(t.random_index) AS n_rows, min(t.random_index) AS min_key, "
     f"max(t.random_index) AS max_key FROM p LEFT JOIN galaxy_catalog t ON {_IN_PART} GROUP BY ALL"
@@ -426,6 +448,7 @@ def oracle_queries() -> dict[str, str]:
         "lrg_mag_redshift_run": LRG_MAG_REDSHIFT_RUN_SQL,
         "hist_save": HIST_SAVE_SQL,
         "lrg_redshift_by_region": LRG_REDSHIFT_BY_REGION_SQL,
+        "hist2d_mag_z_by_region": HIST2D_MAG_Z_BY_REGION_SQL,
         "streaming_lrg_hist": HIST1D_REDSHIFT_SQL,
         "lrg_fraction": LRG_FRACTION_SQL,
         "lrg_fraction_by_bucket": LRG_FRACTION_BY_BUCKET_SQL,
@@ -437,6 +460,7 @@ def oracle_queries() -> dict[str, str]:
         "survival_grid": SURVIVAL_GRID_SQL,
         "survival_grid_by_region": SURVIVAL_GRID_BY_REGION_SQL,
         "survival_report": SURVIVAL_REPORT_SQL,
+        "survival_report_by_bucket": SURVIVAL_REPORT_BY_BUCKET_SQL,
         "summary_stats": SUMMARY_STATS_SQL,
         "write_csv": SUMMARY_STATS_SQL,
         "lrg_selection_report": LRG_SELECTION_REPORT_SQL,
@@ -463,6 +487,7 @@ def oracle_queries() -> dict[str, str]:
         "partition_by_random_index": PARTITION_BY_RANDOM_INDEX_SQL,
         "prepare_catalog": PREPARE_CATALOG_SQL,
         "partition_counts": PARTITION_COUNTS_SQL,
+        "layout_sample": LAYOUT_SAMPLE_SQL,
         "write_roundtrip": WRITE_ROUNDTRIP_SQL,
         "mag_z_sweep": MAG_Z_SWEEP_SQL,
         "hist_load": HIST_LOAD_SQL,

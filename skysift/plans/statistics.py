@@ -11,7 +11,7 @@ from skysift.functions.photometry import FLUX_COLUMNS, colour
 from skysift.functions.selection import is_finite, lrg_cuts, lrg_mask, region
 from skysift.operators.merge import match_report
 from skysift.operators.stats import colour_ranges, panel, panel_points, percentile_ranges, summary
-from skysift.operators.survival import MAG_LIMITS, Z_LIMITS, survival
+from skysift.operators.survival import MAG_LIMITS, Z_LIMITS, survival, survival_by_group
 from skysift.plans.common import BASE_Z_MAX, REPORT_Z_MAX, W1, Z, catalog, lrg_report_rows, merged
 from skysift.plans.samples import panel_sample, survival_base
 from skysift.sinks.parquet import write_parquet
@@ -220,6 +220,16 @@ def survival_grid_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival(base, Z(), W1(), samples, Z_LIMITS, MAG_LIMITS, ("grid",)).withColumnRenamed("sample", "region")
 
 
+def survival_report_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival by redshift limit, by W1 limit and both, for all galaxies and
+    LRGs, within each catalogue bucket; the base of a bucket is its rows with
+    z < 3. A bucket whose photometry differs (a failed band, a shifted
+    calibration) shows up as fractions out of line with the other buckets."""
+    base = merged(spark, data_dir).where(Z() < F.lit(BASE_Z_MAX))
+    res = survival_by_group(base, "bucket", {"all": F.lit(True), "lrg": lrg_mask()}, Z(), W1())
+    return res.select(F.col("group").cast("int").alias("bucket"), "sample", "z_max", "mag_max", "n", "n_base", "fraction")
+
+
 def survival_report(
     spark: SparkSession, data_dir: str, n_rows: int = 1_000_000, out: str | None = None
 ) -> DataFrame:

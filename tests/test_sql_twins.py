@@ -33,6 +33,7 @@ JOBS = {
     "lrg_mag_redshift_run": histograms.lrg_mag_redshift_run,
     "hist_save": histograms.hist_save,
     "lrg_redshift_by_region": histograms.lrg_redshift_by_region,
+    "hist2d_mag_z_by_region": histograms.hist2d_mag_z_by_region,
     "streaming_lrg_hist": streams.streaming_lrg_hist,
     "lrg_fraction": statistics.lrg_fraction,
     "lrg_fraction_by_bucket": statistics.lrg_fraction_by_bucket,
@@ -44,6 +45,7 @@ JOBS = {
     "survival_grid": statistics.survival_grid,
     "survival_grid_by_region": statistics.survival_grid_by_region,
     "survival_report": statistics.survival_report,
+    "survival_report_by_bucket": statistics.survival_report_by_bucket,
     "summary_stats": statistics.summary_stats,
     "write_csv": report.write_summary_csv,
     "lrg_selection_report": report.lrg_selection_report,
@@ -70,6 +72,7 @@ JOBS = {
     "partition_by_random_index": preparation.partition_by_random_index,
     "prepare_catalog": preparation.prepare_catalog,
     "partition_counts": preparation.partition_counts,
+    "layout_sample": preparation.layout_sample,
     "write_roundtrip": preparation.write_roundtrip,
     "mag_z_sweep": histograms.mag_z_sweep,
     "hist_load": histograms.hist_load,
