@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from skysift.operators.histogram import Axis, hist1d_and_2d
 from skysift.operators.stats import SUMMARY_SCHEMA, panel, summary
-from skysift.plans.common import MAG_BINS, MAG_HI, MAG_LO, REPORT_Z_MAX, W1, Z, Z_BINS, lrg_report_rows
+from skysift.plans.common import MAG_BINS, MAG_HI, MAG_LO, REPORT_Z_MAX, SAMPLE_ORDER, W1, Z, Z_BINS, lrg_report_rows
 from skysift.plans.samples import first_rows
 from skysift.plans.statistics import SUMMARY_COLUMNS, panels, summary_stats
 from skysift.sinks.csv import read_csv, write_csv
 from skysift.sinks.histstore import save_histogram
-from skysift.sinks.parquet import write_parquet
+from skysift.sinks.parquet import stage, write_parquet
 from skysift.sinks.storage import fresh_path, materialize
 
 
@@ -26,15 +26,24 @@ def lrg_selection_report(
 
     Raises ValueError when the selection is empty."""
     out = (out or fresh_path(spark, "lrg_report")).rstrip("/")
-    sel = lrg_report_rows(spark, data_dir)
+    # The report passes over the selection several times (the histograms, the
+    # order-statistic search for the sample). Each pass over the plan would
+    # repeat the catalogue scan and the shuffle join with the photometry, so
+    # the narrow selection (LRGs with z < 1.3, the columns the report uses)
+    # is written once to the working folder and every pass reads that.
+    keep = list(dict.fromkeys([*SUMMARY_COLUMNS, *SAMPLE_ORDER]))
+    sel = stage(lrg_report_rows(spark, data_dir).select(*keep), fresh_path(spark, "lrg_report_selection"))
     xa, ya = Axis(0.0, REPORT_Z_MAX, Z_BINS), Axis(MAG_LO, MAG_HI, MAG_BINS)
     h1, h2 = hist1d_and_2d(sel, Z(), W1(), xa, ya)
     # Every selected row has a finite redshift (z < 1.3), so n_total is the
     # size of the selection; it comes from the stored bin table, not a new scan.
     if not h1.select("n_total").first()["n_total"]:
         raise ValueError("no galaxy passes the LRG cuts with z < 1.3: nothing to report")
-    save_histogram(h1, f"{out}/histograms", run_id, "h1d_redshift", x_label="redshift")
-    save_histogram(h2, f"{out}/histograms", run_id, "h2d_wise_w1_mag_vs_z", x_label="redshift", y_label="wise_w1_mag")
+    # Both histograms are derived from the stored cell table: no need to keep them again.
+    save_histogram(h1, f"{out}/histograms", run_id, "h1d_redshift", x_label="redshift", keep=False)
+    save_histogram(
+        h2, f"{out}/histograms", run_id, "h2d_wise_w1_mag_vs_z", x_label="redshift", y_label="wise_w1_mag", keep=False
+    )
     # The sample is bounded by n_sample and read by four writers and the
     # statistics, so it is kept once instead of recomputing the selection.
     sample = materialize(first_rows(sel.where(F.col("random_index").isNotNull()), n_sample))

@@ -39,10 +39,13 @@ def save_histogram(
     x_label: str,
     y_label: str | None = None,
     n_total: int | None = None,
+    keep: bool = True,
 ) -> None:
     """Save a dense histogram (columns bin/lo/hi for 1-D, bx/by/x_lo/x_hi/
     y_lo/y_hi for 2-D, plus count) with its metadata. `n_total` defaults to
-    the histogram's own n_total column, else to the sum of counts."""
+    the histogram's own n_total column, else to the sum of counts. The bins
+    feed two writes; with `keep` they are computed once and kept, which a
+    caller whose histogram already comes from a stored bin table can skip."""
     two_d = "bx" in hist.columns
     kind = "hist2d" if two_d else "hist1d"
     if two_d:
@@ -61,8 +64,9 @@ def save_histogram(
             F.col("count").cast("long").alias("count"),
             *([F.col("n_total")] if "n_total" in hist.columns else []),
         )
-    # The bins feed two writes; a histogram is bin-sized, so keep it once.
-    bins = materialize(bins.withColumns({"run_id": F.lit(run_id), "name": F.lit(name), "kind": F.lit(kind)}))
+    bins = bins.withColumns({"run_id": F.lit(run_id), "name": F.lit(name), "kind": F.lit(kind)})
+    if keep:
+        bins = materialize(bins)
     root = root.rstrip("/")
     _write(bins.select(*BIN_COLUMNS), f"{root}/bins")
     total_expr = F.lit(n_total) if n_total is not None else (

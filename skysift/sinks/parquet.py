@@ -45,6 +45,15 @@ def write_parquet(
     w.parquet(path)
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as Parquet to `path` (a new folder under the shared working
+    folder) and return a frame reading it. Later passes read the columnar
+    copy, with filter pushdown and pruning, instead of recomputing the plan
+    behind `df`, and the copy survives the loss of an executor."""
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _location(uri: str) -> tuple[str, str]:
     u = urlparse(uri)
     return (u.netloc, u.path.rstrip("/") + "/")

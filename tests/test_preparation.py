@@ -127,7 +127,10 @@ def test_report_outputs(spark, sf001, scratch):
 def test_report_refuses_empty_selection(spark, sf001, scratch, monkeypatch):
     from skysift.plans import report as rep
 
-    monkeypatch.setattr(rep, "lrg_report_rows", lambda s, d: s.read.parquet(f"{d}/galaxy_catalog.parquet").limit(0))
+    from skysift.plans.common import merged
+
+    # An empty selection with the merged catalogue's columns.
+    monkeypatch.setattr(rep, "lrg_report_rows", lambda s, d: merged(s, d).limit(0))
     with pytest.raises(ValueError, match="nothing to report"):
         rep.lrg_selection_report(spark, sf001, out=f"{scratch}/empty")
 
@@ -147,3 +150,21 @@ def test_flux_to_mag_unknown_column(spark, sf001):
 
     with pytest.raises(KeyError):
         selection.flux_to_mag(spark, sf001, flux="no_such_flux")
+
+
+def test_layout_sample_prunes_parts(spark, sf001, scratch):
+    out = f"{scratch}/layout_sample"
+    frac, n_parts = 0.05, 20
+    sample = preparation.layout_sample(spark, sf001, frac=frac, n_parts=n_parts, out=out)
+    cat = spark.read.parquet(f"{sf001}/galaxy_catalog.parquet")
+    want = cat.where((F.col("random_index") >= 0) & (F.col("random_index") < frac))
+    got = sample.drop("part")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "part" in plan.split("PartitionFilters", 1)[1].split("]", 1)[0]
+    # Only the parts at or below the bound (one part of slack) are opened.
+    files = {r["f"] for r in sample.select(F.input_file_name().alias("f")).distinct().collect()}
+    parts = {int(f.split("part=", 1)[1].split("/", 1)[0]) for f in files}
+    assert parts and max(parts) <= int(frac * n_parts) + 1
+    assert len(parquet_files(out)) > len(files)
