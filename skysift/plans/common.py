@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.functions.selection import lrg_mask
+from skysift.sinks.parquet import stage
+from skysift.sinks.storage import fresh_path
 from skysift.sources.catalog import CATALOG, merged_catalog, read_table
 
 # Redshift limit of the LRG report and its panels.
@@ -21,6 +23,8 @@ BASE_Z_MAX = 3.0
 # fluxes (so the order is total even across rows a repeated photometry key
 # has multiplied).
 SAMPLE_ORDER = ("random_index", "galaxy_id", "halo_id", "wise_w1", "wise_w2")
+# Magnitudes and redshift the report's statistics and colour panels read.
+REPORT_VALUES = ("wise_w1_mag", "sdss_r_mag", "sdss_g_mag", "sdss_z_mag", "true_redshift_gal")
 
 def Z() -> Column:
     """The redshift column."""
@@ -48,3 +52,15 @@ def lrg() -> Column:
 def lrg_report_rows(spark: SparkSession, data_dir: str, z_max: float = REPORT_Z_MAX) -> DataFrame:
     """LRGs with redshift below `z_max` (the report's selection S)."""
     return merged(spark, data_dir).where(Z() < F.lit(z_max)).where(lrg())
+
+
+def staged_report_rows(spark: SparkSession, data_dir: str, columns=REPORT_VALUES + SAMPLE_ORDER) -> DataFrame:
+    """The report's selection (LRGs with z < 1.3), narrowed to `columns`,
+    written once as Parquet under the working folder and read back.
+
+    For jobs that pass over the selection several times (exact quantiles, the
+    ordered search for a sample): each pass over the plan itself would repeat
+    the catalogue scan and the shuffle join with the photometry; the staged
+    copy holds about a tenth of the rows and a few columns."""
+    rows = lrg_report_rows(spark, data_dir).select(*dict.fromkeys(columns))
+    return stage(rows, fresh_path(spark, "lrg_selection"))

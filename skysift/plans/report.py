@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from skysift.operators.histogram import Axis, hist1d_and_2d
 from skysift.operators.stats import SUMMARY_SCHEMA, panel, summary
-from skysift.plans.common import MAG_BINS, MAG_HI, MAG_LO, REPORT_Z_MAX, SAMPLE_ORDER, W1, Z, Z_BINS, lrg_report_rows
+from skysift.plans.common import MAG_BINS, MAG_HI, MAG_LO, REPORT_Z_MAX, W1, Z, Z_BINS, staged_report_rows
 from skysift.plans.samples import first_rows
 from skysift.plans.statistics import SUMMARY_COLUMNS, panels, summary_stats
 from skysift.sinks.csv import read_csv, write_csv
 from skysift.sinks.histstore import save_histogram
-from skysift.sinks.parquet import stage, write_parquet
+from skysift.sinks.parquet import write_parquet
 from skysift.sinks.storage import fresh_path, materialize
 
 
@@ -31,8 +31,7 @@ def lrg_selection_report(
     # repeat the catalogue scan and the shuffle join with the photometry, so
     # the narrow selection (LRGs with z < 1.3, the columns the report uses)
     # is written once to the working folder and every pass reads that.
-    keep = list(dict.fromkeys([*SUMMARY_COLUMNS, *SAMPLE_ORDER]))
-    sel = stage(lrg_report_rows(spark, data_dir).select(*keep), fresh_path(spark, "lrg_report_selection"))
+    sel = staged_report_rows(spark, data_dir)
     xa, ya = Axis(0.0, REPORT_Z_MAX, Z_BINS), Axis(MAG_LO, MAG_HI, MAG_BINS)
     h1, h2 = hist1d_and_2d(sel, Z(), W1(), xa, ya)
     # Every selected row has a finite redshift (z < 1.3), so n_total is the

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from skysift.functions.selection import apply_lrg_cuts, lrg_mask
 from skysift.operators.ordered import smallest_rows
-from skysift.plans.common import BASE_Z_MAX, PANEL_SAMPLE, REPORT_Z_MAX, SAMPLE_ORDER, Z, catalog, lrg_report_rows, merged
+from skysift.plans.common import (
+    BASE_Z_MAX,
+    PANEL_SAMPLE,
+    REPORT_Z_MAX,
+    SAMPLE_ORDER,
+    Z,
+    catalog,
+    merged,
+    staged_report_rows,
+)
 
 # Columns of the survival study's base sample.
 SURVIVAL_COLUMNS = (
@@ -32,8 +41,9 @@ def first_rows(df: DataFrame, n: int, keys: Sequence[str] = SAMPLE_ORDER) -> Dat
 
 
 def panel_sample(spark: SparkSession, data_dir: str, n: int = PANEL_SAMPLE) -> DataFrame:
-    """The n LRGs with z < 1.3 of smallest random key (null keys excluded)."""
-    rows = lrg_report_rows(spark, data_dir).where(F.col("random_index").isNotNull())
+    """The n LRGs with z < 1.3 of smallest random key (null keys excluded),
+    searched over the staged selection (several passes, one join)."""
+    rows = staged_report_rows(spark, data_dir).where(F.col("random_index").isNotNull())
     return first_rows(rows, n)
 
 

@@ -12,7 +12,7 @@ from skysift.functions.selection import is_finite, lrg_cuts, lrg_mask, region
 from skysift.operators.merge import match_report
 from skysift.operators.stats import colour_ranges, panel, panel_points, percentile_ranges, summary
 from skysift.operators.survival import MAG_LIMITS, Z_LIMITS, survival, survival_by_group
-from skysift.plans.common import BASE_Z_MAX, REPORT_Z_MAX, W1, Z, catalog, lrg_report_rows, merged
+from skysift.plans.common import BASE_Z_MAX, REPORT_Z_MAX, W1, Z, catalog, lrg_report_rows, merged, staged_report_rows
 from skysift.plans.samples import panel_sample, survival_base
 from skysift.sinks.parquet import write_parquet
 from skysift.sinks.storage import fresh_path, materialize
@@ -244,8 +244,12 @@ def survival_report(
 
 
 def summary_stats(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
-    """Summary statistics of five columns over LRGs with z < 1.3 (exact quartiles)."""
-    return summary(lrg_report_rows(spark, data_dir), SUMMARY_COLUMNS, approx=approx)
+    """Summary statistics of five columns over LRGs with z < 1.3 (exact
+    quartiles). The exact quartile search passes over the selection several
+    times, so it reads a staged copy; the sketch path is one pass over the plan."""
+    if approx:
+        return summary(lrg_report_rows(spark, data_dir), SUMMARY_COLUMNS, approx=True)
+    return summary(staged_report_rows(spark, data_dir, SUMMARY_COLUMNS), SUMMARY_COLUMNS)
 
 
 def approx_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,12 +125,11 @@ def test_report_outputs(spark, sf001, scratch):
 
 
 def test_report_refuses_empty_selection(spark, sf001, scratch, monkeypatch):
+    from skysift.plans import common
     from skysift.plans import report as rep
 
-    from skysift.plans.common import merged
-
     # An empty selection with the merged catalogue's columns.
-    monkeypatch.setattr(rep, "lrg_report_rows", lambda s, d: merged(s, d).limit(0))
+    monkeypatch.setattr(common, "lrg_report_rows", lambda s, d: common.merged(s, d).limit(0))
     with pytest.raises(ValueError, match="nothing to report"):
         rep.lrg_selection_report(spark, sf001, out=f"{scratch}/empty")
 
