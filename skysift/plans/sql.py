@@ -339,6 +339,14 @@ MAGNITUDE_COVERAGE_SQL = f"WITH {MERGED_CTE} " + " UNION ALL ".join(
     f"count(*) FILTER (WHERE {f} = 'Infinity'::DOUBLE) AS n_infinite, count(*) FILTER (WHERE {f} IS NULL) AS n_null FROM m0"
     for f in FLUX_COLUMNS
 )
+MAGNITUDE_COVERAGE_BY_BUCKET_SQL = f"WITH {MERGED_CTE} " + " UNION ALL ".join(
+    f"SELECT bucket, '{f}' AS band, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE {f} > 0e0 AND isfinite({f})) AS n_positive, "
+    f"count(*) FILTER (WHERE {f} <= 0e0) AS n_nonpositive, count(*) FILTER (WHERE isnan({f})) AS n_nan, "
+    f"count(*) FILTER (WHERE {f} = 'Infinity'::DOUBLE) AS n_infinite, count(*) FILTER (WHERE {f} IS NULL) AS n_null "
+    "FROM m0 GROUP BY bucket"
+    for f in FLUX_COLUMNS
+)
 ROW_COUNT_SQL = "SELECT bucket, count(*) AS n_rows FROM galaxy_catalog GROUP BY ROLLUP (bucket)"
 SCAN_BUCKETS_SQL = (
     "SELECT bucket, sum(n)::BIGINT AS n_rows, count(*) AS n_galaxies FROM (SELECT bucket, galaxy_id, halo_id, "
@@ -472,6 +480,7 @@ def oracle_queries() -> dict[str, str]:
         "percentile_range": PERCENTILE_RANGE_SQL,
         "merge_match_report": MERGE_MATCH_REPORT_SQL,
         "magnitude_coverage": MAGNITUDE_COVERAGE_SQL,
+        "magnitude_coverage_by_bucket": MAGNITUDE_COVERAGE_BY_BUCKET_SQL,
         "row_count": ROW_COUNT_SQL,
         "scan_buckets": SCAN_BUCKETS_SQL,
         "catalog_preview": CATALOG_PREVIEW_SQL,

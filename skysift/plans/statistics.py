@@ -86,7 +86,22 @@ def required_columns_check(spark: SparkSession, data_dir: str, required=REQUIRED
 
 def magnitude_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flux band: rows giving a usable magnitude and why the others do not."""
-    m = merged_without_mags(spark, data_dir)
+    return band_coverage(merged_without_mags(spark, data_dir))
+
+
+def magnitude_coverage_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """magnitude_coverage within each catalogue bucket: a bucket written with a
+    failed band shows up as a column of NaN, null or non-positive fluxes."""
+    cov = band_coverage(merged_without_mags(spark, data_dir), ["bucket"])
+    return cov.withColumn("bucket", F.col("bucket").cast("int"))
+
+
+def band_coverage(m: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row per (keys, flux band) from a single aggregation: n_rows and the
+    split into positive finite, non-positive, NaN, +inf and null fluxes. With
+    keys the aggregation is partial per task, so one hot key costs nothing
+    more than a cold one."""
+    keys = list(keys or [])
     bands = [f for f in FLUX_COLUMNS if f in m.columns]
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     inf = float("inf")
@@ -99,7 +114,9 @@ def magnitude_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(f == F.lit(inf)).alias(f"inf{j}"),
             F.count_if(f.isNull()).alias(f"null{j}"),
         ]
-    return m.agg(*aggs).select(
+    counts = m.groupBy(*keys).agg(*aggs) if keys else m.agg(*aggs)
+    return counts.select(
+        *keys,
         F.inline(
             F.array(
                 *[

@@ -57,6 +57,7 @@ JOBS = {
     "percentile_range": statistics.percentile_range,
     "merge_match_report": statistics.merge_match_report,
     "magnitude_coverage": statistics.magnitude_coverage,
+    "magnitude_coverage_by_bucket": statistics.magnitude_coverage_by_bucket,
     "row_count": statistics.row_count,
     "scan_buckets": statistics.scan_buckets,
     "catalog_preview": statistics.catalog_preview,
