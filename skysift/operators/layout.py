@@ -6,7 +6,8 @@ part and are dropped. Writing range-partitions on (random_index, galaxy_id,
 halo_id) and sorts inside each task, so every file holds one contiguous,
 sorted slice of the key: a sample `random_index < f` then reads only the
 parts (directories) and row groups below f. The range key ends with the row
-identity, so one key value shared by many rows still spreads over tasks.
+identity and then the row's position in the input, so one key value shared
+by many rows, even a group of copies of one row, still spreads over tasks.
 """
 
 from __future__ import annotations
@@ -29,16 +30,18 @@ def laid_out(df: DataFrame, n_parts: int, n_tasks: int | None = None) -> DataFra
     """`with_part`, range-partitioned and sorted on the key, ready to write
     partitioned by part. `n_tasks` sets the number of output slices (default:
     spark.sql.shuffle.partitions, coalesced by adaptive execution)."""
-    parted = with_part(df, n_parts)
+    # The input position breaks ties between copies, so the range bounds can
+    # split a group of copies across tasks; it is dropped before writing.
+    parted = with_part(df, n_parts).withColumn("_pos", F.monotonically_increasing_id())
     order = [c for c in ORDER if c in df.columns]
     if n_tasks:
-        ranged = parted.repartitionByRange(n_tasks, *order)
+        ranged = parted.repartitionByRange(n_tasks, *order, "_pos")
     else:
-        ranged = parted.repartitionByRange(*order)
+        ranged = parted.repartitionByRange(*order, "_pos")
     # The partitioned writer needs rows ordered by `part` first; leading with
     # it (part is monotone in the key) keeps Spark from re-sorting on part
     # alone, which would lose the key order inside files.
-    return ranged.sortWithinPartitions("part", *order)
+    return ranged.sortWithinPartitions("part", *order).drop("_pos")
 
 
 def part_counts(df: DataFrame, n_parts: int, key: str = KEY) -> DataFrame:

@@ -168,7 +168,7 @@ def smallest_rows(
 
     if not settled:
         # Every key is tied on the remaining candidates: they are interchangeable.
-        final = (df if cand is None else df.where(cand)).limit(k_rem)
+        final = take_any(df if cand is None else df.where(cand), k_rem)
 
     parts = []
     if included:
@@ -184,6 +184,31 @@ def smallest_rows(
     return out
 
 
+def take_any(rows: DataFrame, k: int) -> DataFrame:
+    """k rows of `rows` (all of them if fewer), for rows that are
+    interchangeable, without passing them through one task.
+
+    `limit(k)` would let every task send up to k rows to a single task, which
+    for a large tied group (copies of one row holding a third of a catalogue)
+    is most of the group. Instead one aggregation counts rows per input task
+    (one row per task reaches the driver) and the first k rows in
+    (task, position) order are kept with a single threshold on the row's
+    position id, which encodes the task in its upper bits."""
+    cols = rows.columns
+    pos = rows.withColumn("_pos", F.monotonically_increasing_id())
+    per_task = sorted(
+        (r["t"], r["n"])
+        for r in pos.groupBy(F.shiftright("_pos", 33).alias("t")).agg(F.count(F.lit(1)).alias("n")).collect()
+    )
+    taken = 0
+    for t, n in per_task:
+        if taken + n >= k:
+            limit = (t << 33) + (k - taken)
+            return pos.where(F.col("_pos") < F.lit(limit)).select(*cols)
+        taken += n
+    return rows
+
+
 def _lerp(lo: float, hi: float, t: float) -> float:
     if lo == hi or t == 0.0:
         return lo

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from skysift.operators.ordered import exact_quantiles, smallest_rows
+from skysift.operators.ordered import exact_quantiles, smallest_rows, take_any
 
 
 def sort_key(r):
@@ -79,3 +79,21 @@ def test_exact_quantiles_match_numpy(spark, fetch_limit):
 def test_exact_quantiles_empty_column(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "a double")
     assert exact_quantiles(df, ["a"], [0.5]) == {"a": {0.5: None}}
+
+
+@pytest.mark.parametrize("k", [0, 1, 999, 1000, 4321, 9999, 10_000, 25_000])
+def test_take_any_takes_exactly_k_over_many_tasks(spark, k):
+    df = spark.range(10_000).repartition(7).selectExpr("id", "id % 3 AS g")
+    got = take_any(df, k) if k else df.limit(0)
+    ids = [r["id"] for r in got.collect()]
+    assert len(ids) == min(k, 10_000) and len(set(ids)) == len(ids)
+    assert got.columns == ["id", "g"]
+
+
+@pytest.mark.parametrize("k", [3, 450, 2999])
+def test_smallest_rows_inside_a_large_copy_group(spark, k):
+    # Three keys below the group, then 3,000 copies of one row tied on every key.
+    rows = [(0.1, 1, 1), (0.2, 2, 1), (0.2, 2, 2)] + [(0.5, 9, 9)] * 3000 + [(0.9, 3, 3)]
+    df = spark.createDataFrame(rows, "key double, gid long, hid long").repartition(5)
+    got = sorted((tuple(r) for r in smallest_rows(df, k, ["key", "gid", "hid"], exact_limit=5, buckets=4).collect()), key=sort_key)
+    assert got == sorted(rows, key=sort_key)[:k]
