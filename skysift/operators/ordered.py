@@ -6,13 +6,14 @@ keeps every distinct value of a group in one task. Neither survives a
 catalogue of billions of rows. The operators here find the answer by
 refining a histogram of the key instead:
 
-1. one aggregation gives the count, min and max of the key;
-2. one aggregation counts rows per bucket of the key range (a few thousand
-   buckets, so only bin-sized rows reach the driver) and locates the bucket
-   holding the wanted rank;
-3. rows in earlier buckets are in, rows in later buckets are out, and the
-   boundary bucket is refined again until it is small, after which it is
-   settled exactly.
+1. one aggregation counts rows per coarse bucket of the key: its sign,
+   binary exponent and top mantissa bits, a bucketing that needs no value
+   range, so this first pass also yields the count, null and NaN counts and
+   min and max (at most a few tens of thousands of bin-sized rows reach the
+   driver) and locates the bucket holding the wanted rank;
+2. rows in earlier buckets are in, rows in later buckets are out, and the
+   boundary bucket is refined with equal-width buckets over its [min, max]
+   until it is small, after which it is settled exactly.
 
 Each step is a filter plus partial aggregation over the input, which Spark
 distributes; the filters on the key reach the Parquet scan, so on a
@@ -49,6 +50,36 @@ def _bucket(c: Column, lo: float, hi: float, buckets: int) -> Column:
     return F.least(F.greatest(F.floor(t * F.lit(float(buckets))), F.lit(0)), F.lit(buckets - 1))
 
 
+# Mantissa buckets per binary exponent in the first, range-free pass.
+COARSE_SUB = 16
+_SPAN = 2046 * COARSE_SUB
+_TINY = 2.0**-1022
+
+
+def _coarse_code(c: Column, sub: int = COARSE_SUB) -> Column:
+    """Bucket code of a number, non-decreasing in its value and independent of
+    the data: -inf, negative numbers (by exponent and the top mantissa bits,
+    `sub` buckets per binade), numbers below 2**-1022 in magnitude (zero
+    included), positive numbers, +inf. Exact: log2 only estimates the
+    exponent, which is corrected against powers of two (exact doubles), and
+    scaling by a power of two is exact."""
+    x = c.cast("double")
+    a = F.abs(x)
+    two = F.lit(2.0)
+    e0 = F.floor(F.log2(a))
+    e = F.when(a < F.pow(two, e0), e0 - 1).when(a >= F.pow(two, e0 + 1), e0 + 1).otherwise(e0)
+    m = F.floor((a / F.pow(two, e) - F.lit(1.0)) * F.lit(float(sub)))
+    mag = (e + F.lit(1022)) * F.lit(sub) + F.least(m, F.lit(sub - 1))
+    return (
+        F.when(x == F.lit(float("-inf")), F.lit(0))
+        .when(x == F.lit(float("inf")), F.lit(2 * _SPAN + 2))
+        .when(a < F.lit(_TINY), F.lit(_SPAN + 1))
+        .when(x < F.lit(0.0), F.lit(_SPAN) - mag)
+        .otherwise(F.lit(_SPAN + 2) + mag)
+        .cast("long")
+    )
+
+
 def _and(a: Column | None, b: Column) -> Column:
     return b if a is None else a & b
 
@@ -92,14 +123,19 @@ def smallest_rows(
         nan = F.isnan(c) if fractional else F.lit(False)
         valid = c.isNotNull() & ~nan
         sub = df if cand is None else df.where(cand)
-        st = sub.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(c.isNull()).alias("n_null"),
-            F.count_if(nan).alias("n_nan"),
-            F.min(F.when(valid, c)).alias("lo"),
-            F.max(F.when(valid, c)).alias("hi"),
-        ).first()
-        n, n_null, n_nan = st["n"], st["n_null"], st["n_nan"]
+        # One range-free pass: rows per coarse bucket (-2 null, -1 NaN).
+        coarse = sorted(
+            (r["b"], r["n"], r["lo"], r["hi"])
+            for r in sub.groupBy(
+                F.when(c.isNull(), F.lit(-2)).when(nan, F.lit(-1)).otherwise(_coarse_code(c)).alias("b")
+            )
+            .agg(F.count(F.lit(1)).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi"))
+            .collect()
+        )
+        numbers = [t for t in coarse if t[0] >= 0]
+        n = sum(t[1] for t in coarse)
+        n_null = sum(t[1] for t in coarse if t[0] == -2)
+        n_nan = sum(t[1] for t in coarse if t[0] == -1)
         if n <= k_rem:
             included.append(F.lit(True) if cand is None else cand)
             k_rem -= n
@@ -122,8 +158,14 @@ def smallest_rows(
             k_rem -= n_nan
             cand = _and(cand, c.isNull())
             continue
-        # The wanted rank lies among the numbers: refine [lo, hi].
-        lo, hi, below, size = st["lo"], st["hi"], 0, n_num
+        # The wanted rank lies among the numbers: start from the coarse
+        # bucket that holds it, then refine its [lo, hi].
+        below = 0
+        for _b, cnt, b_lo, b_hi in numbers:
+            if below + cnt >= k_rem:
+                lo, hi, size = b_lo, b_hi, cnt
+                break
+            below += cnt
         for _ in range(_MAX_PASSES):
             if lo == hi:
                 if below:

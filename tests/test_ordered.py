@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from skysift.operators.ordered import exact_quantiles, smallest_rows, take_any
+from skysift.operators.ordered import _coarse_code, exact_quantiles, smallest_rows, take_any
 
 
 def sort_key(r):
@@ -97,3 +98,21 @@ def test_smallest_rows_inside_a_large_copy_group(spark, k):
     df = spark.createDataFrame(rows, "key double, gid long, hid long").repartition(5)
     got = sorted((tuple(r) for r in smallest_rows(df, k, ["key", "gid", "hid"], exact_limit=5, buckets=4).collect()), key=sort_key)
     assert got == sorted(rows, key=sort_key)[:k]
+
+
+def test_coarse_code_never_decreases(spark):
+    rnd = random.Random(11)
+    vals = [0.0, -0.0, 5e-324, -5e-324, 2.0**-1022, -(2.0**-1022), 1.7976931348623157e308, -1.7976931348623157e308,
+            float("inf"), float("-inf")]
+    for e in list(range(-1022, 1024, 37)) + [-1, 0, 1, 52, 53]:
+        p = 2.0**e
+        for v in (p, math.nextafter(p, 0.0), math.nextafter(p, math.inf), p * 1.0625, p * 1.9999999):
+            vals += [v, -v]
+    vals += [rnd.uniform(-1e6, 1e6) for _ in range(2000)] + [rnd.random() for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    rows = sorted((r["x"], r["b"]) for r in df.select("x", _coarse_code(F.col("x")).alias("b")).collect())
+    assert all(b is not None for _, b in rows)
+    for (x1, b1), (x2, b2) in zip(rows, rows[1:]):
+        assert b1 <= b2, (x1, b1, x2, b2)
+        if x1 == x2:
+            assert b1 == b2
