@@ -23,6 +23,7 @@ def sort_key(r):
 
 
 def make_rows(n, seed):
+    # Made-up keys and ids for this test, not catalogue rows.
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

@@ -15,6 +15,7 @@ def test_survival_matches_direct_counts(spark):
         z = rnd.choice([rnd.uniform(0, 3.2), 0.5, 1.0, 3.0])
         m = rnd.choice([rnd.uniform(12, 32), None, float("nan"), 14.0, 30.0])
         rows.append((z, m, rnd.random() < 0.3))
+    # Made-up redshifts and magnitudes for this test, with values on the limits.
     df = spark.createDataFrame(rows, "z double, m double, f boolean")
     zl, ml = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0], [float(v) for v in range(14, 31)]
     res = survival(df, "z", "m", {"all": (F.lit(True), F.lit(True)), "sel": (F.col("f"), F.lit(True))}, zl, ml).collect()
