@@ -55,7 +55,12 @@ def lrg_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lrg_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """LRGs as north-selected rows followed by south-selected rows."""
+    """LRGs as north-selected rows followed by south-selected rows.
+
+    The two branches share the photometry side of the join, which Spark
+    shuffles once and reuses (ReusedExchange); each branch's region test
+    reaches its catalogue scan, so the branches together shuffle each
+    catalogue row once."""
     m = merged(spark, data_dir)
     north = m.where(is_north() & region_cuts("north")).select(*IDS, F.lit("north").alias("region"))
     south = m.where(is_south() & region_cuts("south")).select(*IDS, F.lit("south").alias("region"))
