@@ -232,12 +232,17 @@ def take_any(rows: DataFrame, k: int) -> DataFrame:
 
     `limit(k)` would let every task send up to k rows to a single task, which
     for a large tied group (copies of one row holding a third of a catalogue)
-    is most of the group. Instead one aggregation counts rows per input task
-    (one row per task reaches the driver) and the first k rows in
-    (task, position) order are kept with a single threshold on the row's
-    position id, which encodes the task in its upper bits."""
+    is most of the group. Instead the rows are stored once with their
+    position id (which encodes the task in its upper bits) in the shared
+    checkpoint folder, one aggregation counts stored rows per task (one row
+    per task reaches the driver), and the first k rows in (task, position)
+    order are kept with a single threshold on the stored id. Storing the ids
+    makes the count and the threshold refer to the same rows, however the
+    plan around them is partitioned later."""
+    from skysift.sinks.storage import materialize
+
     cols = rows.columns
-    pos = rows.withColumn("_pos", F.monotonically_increasing_id())
+    pos = materialize(rows.withColumn("_pos", F.monotonically_increasing_id()))
     per_task = sorted(
         (r["t"], r["n"])
         for r in pos.groupBy(F.shiftright("_pos", 33).alias("t")).agg(F.count(F.lit(1)).alias("n")).collect()
