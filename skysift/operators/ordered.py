@@ -256,6 +256,31 @@ def take_any(rows: DataFrame, k: int) -> DataFrame:
     return rows
 
 
+def numbered(df: DataFrame, keys: Sequence[str], name: str = "rank") -> DataFrame:
+    """`df` with a 1-based column `name` numbering its rows in ascending order
+    of `keys` (nulls last; rows tied on every key in any order), without a
+    window over one partition.
+
+    The rows are sorted across tasks (range partitioning) and stored with
+    their position id in the shared checkpoint folder; one aggregation counts
+    stored rows per task (one row per task reaches the driver), and a row's
+    number is its task's offset plus its position in the task."""
+    from skysift.sinks.storage import materialize
+
+    cols = df.columns
+    pos = materialize(df.orderBy(*_sort_keys(keys)).withColumn("_pos", F.monotonically_increasing_id()))
+    task = F.shiftright("_pos", 33)
+    counts = {r["t"]: r["n"] for r in pos.groupBy(task.alias("t")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, acc = [], 0
+    for t in range(max(counts, default=-1) + 1):
+        offsets.append(acc)
+        acc += counts.get(t, 0)
+    if not offsets:
+        return pos.select(*cols, F.lit(None).cast("long").alias(name))
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (task + 1).cast("int"))
+    return pos.select(*cols, (offset + (F.col("_pos") - F.shiftleft(task, 33)) + 1).cast("long").alias(name))
+
+
 def _lerp(lo: float, hi: float, t: float) -> float:
     if lo == hi or t == 0.0:
         return lo

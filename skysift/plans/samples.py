@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.functions.selection import apply_lrg_cuts, lrg_mask
-from skysift.operators.ordered import smallest_rows
+from skysift.operators.ordered import numbered, smallest_rows
 from skysift.plans.common import (
     BASE_Z_MAX,
     PANEL_SAMPLE,
@@ -51,10 +51,7 @@ def topk_random(spark: SparkSession, data_dir: str, k: int = 50_000) -> DataFram
     """The k catalogue rows of smallest random key, ranked 1..k."""
     df = catalog(spark, data_dir)
     keys = ["random_index", "galaxy_id", "halo_id"]
-    top = smallest_rows(df, k, keys)
-    # Numbering needs one ordered sequence; it runs over the k selected rows only.
-    order = Window.orderBy(*[F.col(c).asc_nulls_last() for c in keys])
-    return top.withColumn("rank", F.row_number().over(order).cast("long"))
+    return numbered(smallest_rows(df, k, keys), keys)
 
 
 def load_query(

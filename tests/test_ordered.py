@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skysift.operators.ordered import _coarse_code, exact_quantiles, smallest_rows, take_any
+from skysift.operators.ordered import _coarse_code, exact_quantiles, numbered, smallest_rows, take_any
 
 
 def sort_key(r):
@@ -117,3 +117,18 @@ def test_coarse_code_never_decreases(spark):
         assert b1 <= b2, (x1, b1, x2, b2)
         if x1 == x2:
             assert b1 == b2
+
+
+def test_numbered_matches_sorting_over_many_tasks(spark):
+    rows = make_rows(3000, seed=5)
+    df = spark.createDataFrame(rows, "key double, gid long, hid long").repartition(6)
+    got = [(r["rank"], (r["key"], r["gid"], r["hid"])) for r in numbered(df, ["key", "gid", "hid"]).collect()]
+    assert sorted(rk for rk, _ in got) == list(range(1, len(rows) + 1))
+    by_rank = [row for _, row in sorted(got)]
+    want = sorted(rows, key=sort_key)
+    assert [sort_key(r) for r in by_rank] == [sort_key(r) for r in want]
+
+
+def test_numbered_empty(spark):
+    df = spark.createDataFrame([], "key double")
+    assert numbered(df, ["key"]).columns == ["key", "rank"] and numbered(df, ["key"]).count() == 0
