@@ -224,8 +224,10 @@ def survival_by_group(
         "group", "t.mode", "t.gz", "t.gm", *[F.lit(0).cast("long").alias(n) for n in ns]
     )
     sums = spread.unionByName(zeros).groupBy("group", "mode", "gz", "gm").agg(*[F.sum(n).alias(n) for n in ns])
-    # One row per group: the join is between two bin-sized tables.
-    sums = sums.join(bases, "group")
+    # One row per group: the join is between two bin-sized tables, null-safe
+    # so that rows with a null group keep their own base.
+    bases = bases.withColumnRenamed("group", "base_group")
+    sums = sums.join(bases, sums["group"].eqNullSafe(bases["base_group"])).drop("base_group")
     per_sample = sums.select(
         "group", "gz", "gm", "n_base",
         F.explode(F.array(*[F.struct(F.lit(name).alias("sample"), F.col(ns[j]).alias("n"))
