@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysift.functions.binning import first_below
+from skysift.sinks.storage import materialize
 
 Z_LIMITS: tuple[float, ...] = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0)
 MAG_LIMITS: tuple[float, ...] = tuple(float(m) for m in range(14, 31))
@@ -167,11 +168,15 @@ def survival_by_group(
     gc = F.col(group) if isinstance(group, str) else group
     names = list(members)
     ns = [f"n{j}" for j in range(len(names))]
-    cells = df.groupBy(
-        gc.alias("group"), first_below(zc, z_limits).alias("iz"), first_below(mc, mag_limits).alias("im")
-    ).agg(
-        *[F.count_if(F.coalesce(members[name], F.lit(False))).alias(ns[j]) for j, name in enumerate(names)],
-        F.count(F.lit(1)).alias("b"),
+    # The cell table feeds the spread, the zero rows and the bases; it is
+    # bin-sized, so it is stored once and the catalogue is read once.
+    cells = materialize(
+        df.groupBy(
+            gc.alias("group"), first_below(zc, z_limits).alias("iz"), first_below(mc, mag_limits).alias("im")
+        ).agg(
+            *[F.count_if(F.coalesce(members[name], F.lit(False))).alias(ns[j]) for j, name in enumerate(names)],
+            F.count(F.lit(1)).alias("b"),
+        )
     )
     nz, nm = len(z_limits), len(mag_limits)
     target = "struct<mode:string,gz:int,gm:int>"
