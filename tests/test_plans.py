@@ -74,3 +74,17 @@ def test_key_filters_reach_the_scan(spark, sf0001, job, pushed):
 def test_no_python_in_the_plan(spark, sf0001, job):
     plan = physical(job(spark, sf0001))
     assert not [n for n in PYTHON_NODES if n in plan]
+
+
+def test_staged_selection_is_read_without_a_join(spark, sf0001):
+    from skysift.plans.common import staged_report_rows
+
+    plan = physical(staged_report_rows(spark, sf0001))
+    assert "Join" not in plan and not catalog_scans(plan)
+
+
+def test_grouped_survival_reads_the_catalogue_once(spark, sf0001):
+    # The cell table is stored while the job is built; the returned plan
+    # works from it, with no further catalogue scan or join.
+    plan = physical(statistics.survival_report_by_bucket(spark, sf0001))
+    assert not catalog_scans(plan) and "Left keys [2]: [galaxy_id" not in plan
