@@ -356,6 +356,47 @@ def load_histograms(archive: DataFrame, index: DataFrame) -> DataFrame:
     ).select("run_id", "name", "kind", "bx", "by", "x_lo", "x_hi", "y_lo", "y_hi", "count")
 
 
+def run_differences(archive: DataFrame, index: DataFrame, kinds: Sequence[str] = KNOWN_KINDS) -> DataFrame:
+    """Bin-by-bin difference between each saved run of a histogram and the
+    first run saved under the same name (earliest saved_at, then run_id),
+    each run's shards added up first; a bin one run did not store counts 0.
+
+    Output: (name, run_id, base_run_id, bx, by, count, base_count, diff) for
+    every later run and every bin either run stored; names saved once give
+    no rows. The tables are histogram-sized, so every join here is too."""
+    idx = index.where(F.col("kind").isin(list(kinds))).dropDuplicates(["run_id", "name", "shard"])
+    runs = idx.groupBy("name", "run_id").agg(F.min("saved_at").alias("first_saved"))
+    first = Window.partitionBy("name").orderBy("first_saved", "run_id")
+    base = runs.withColumn("k", F.row_number().over(first)).where(F.col("k") == 1).select(
+        "name", F.col("run_id").alias("base_run_id")
+    )
+    pairs = runs.join(base, "name").where(F.col("run_id") != F.col("base_run_id")).select("name", "run_id", "base_run_id")
+    h = load_histograms(archive, index).select("name", "run_id", "bx", "by", "count")
+    cur = pairs.join(h, ["name", "run_id"]).alias("c")
+    ref = pairs.join(
+        h.select("name", F.col("run_id").alias("base_run_id"), "bx", "by", F.col("count").alias("base_count")),
+        ["name", "base_run_id"],
+    ).alias("r")
+
+    def both(col: str) -> Column:
+        return F.coalesce(F.col(f"c.{col}"), F.col(f"r.{col}"))
+
+    on = (
+        (F.col("c.name") == F.col("r.name"))
+        & (F.col("c.run_id") == F.col("r.run_id"))
+        & (F.col("c.bx") == F.col("r.bx"))
+        & F.col("c.by").eqNullSafe(F.col("r.by"))
+    )
+    n = F.coalesce(F.col("c.count"), F.lit(0)).cast("long")
+    nb = F.coalesce(F.col("r.base_count"), F.lit(0)).cast("long")
+    return cur.join(ref, on, "full_outer").select(
+        *[both(c).alias(c) for c in ("name", "run_id", "base_run_id", "bx", "by")],
+        n.alias("count"),
+        nb.alias("base_count"),
+        (n - nb).alias("diff"),
+    )
+
+
 def merge_histograms(archive: DataFrame, index: DataFrame) -> DataFrame:
     """Histograms of the same name added up over all runs and shards.
 

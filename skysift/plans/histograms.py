@@ -20,6 +20,7 @@ from skysift.operators.histogram import (
     hist2d_sweep,
     load_histograms,
     merge_histograms,
+    run_differences,
     unknown_kinds,
 )
 from skysift.operators.ordered import smallest_rows
@@ -193,6 +194,12 @@ def hist_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_histograms(read_table(spark, data_dir, HIST_ARCHIVE), read_table(spark, data_dir, HIST_INDEX))
 
 
+def hist_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved run of a histogram against the first run saved under its
+    name, bin by bin, to check that reruns reproduce a saved result."""
+    return run_differences(read_table(spark, data_dir, HIST_ARCHIVE), read_table(spark, data_dir, HIST_INDEX))
+
+
 def redshift_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redshift bin (200 on [0, 1.3]) of every catalogue row."""
     return catalog(spark, data_dir).select("galaxy_id", bin_index(Z(), 0.0, REPORT_Z_MAX, Z_BINS).alias("bin"))

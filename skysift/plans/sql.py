@@ -430,6 +430,24 @@ HIST_MERGE_SQL = (
 )
 
 
+HIST_RUN_DIFF_SQL = (
+    "WITH s AS (SELECT DISTINCT run_id, name, shard, bx, \"by\", x_lo, x_hi, y_lo, y_hi, count FROM hist_archive), "
+    f"i AS (SELECT DISTINCT run_id, name, shard, saved_at FROM hist_index WHERE kind IN {_KNOWN}), "
+    "h AS (SELECT s.name, s.run_id, s.bx, s.\"by\", sum(s.count)::BIGINT AS count FROM s JOIN i USING (run_id, name, shard) "
+    "GROUP BY ALL), r AS (SELECT name, run_id, min(saved_at) AS first_saved FROM i GROUP BY ALL), "
+    "b AS (SELECT name, run_id AS base_run_id FROM r QUALIFY row_number() OVER (PARTITION BY name ORDER BY first_saved, run_id) = 1), "
+    "o AS (SELECT r.name, r.run_id, b.base_run_id FROM r JOIN b USING (name) WHERE r.run_id <> b.base_run_id), "
+    "cur AS (SELECT o.*, h.bx, h.\"by\", h.count FROM o JOIN h ON h.name = o.name AND h.run_id = o.run_id), "
+    "ref AS (SELECT o.*, h.bx, h.\"by\", h.count AS base_count FROM o JOIN h ON h.name = o.name AND h.run_id = o.base_run_id) "
+    "SELECT COALESCE(cur.name, ref.name) AS name, COALESCE(cur.run_id, ref.run_id) AS run_id, "
+    "COALESCE(cur.base_run_id, ref.base_run_id) AS base_run_id, COALESCE(cur.bx, ref.bx) AS bx, "
+    "COALESCE(cur.\"by\", ref.\"by\") AS \"by\", COALESCE(cur.count, 0)::BIGINT AS count, "
+    "COALESCE(ref.base_count, 0)::BIGINT AS base_count, (COALESCE(cur.count, 0) - COALESCE(ref.base_count, 0))::BIGINT AS diff "
+    "FROM cur FULL OUTER JOIN ref ON cur.name = ref.name AND cur.run_id = ref.run_id AND cur.bx = ref.bx "
+    "AND cur.\"by\" IS NOT DISTINCT FROM ref.\"by\""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> SQL twin."""
     return {
@@ -501,4 +519,5 @@ def oracle_queries() -> dict[str, str]:
         "mag_z_sweep": MAG_Z_SWEEP_SQL,
         "hist_load": HIST_LOAD_SQL,
         "hist_merge": HIST_MERGE_SQL,
+        "hist_run_diff": HIST_RUN_DIFF_SQL,
     }

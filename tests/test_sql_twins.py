@@ -78,6 +78,7 @@ JOBS = {
     "mag_z_sweep": histograms.mag_z_sweep,
     "hist_load": histograms.hist_load,
     "hist_merge": histograms.hist_merge,
+    "hist_run_diff": histograms.hist_run_diff,
 }
 ORDERED = {"colour_panel_rw1_w1", "colour_panel_gr_rw1", "colour_panel_zw1_rz"}
 
