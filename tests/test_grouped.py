@@ -1,6 +1,7 @@
 """Grouped operators against brute force: per-group 2-D histograms and flux
 coverage per key, on made-up rows with nulls, NaN, infinities, values on
-bin edges and a group that is not asked for."""
+bin edges and a group that is not asked for; and run differences of saved
+histograms on a made-up archive."""
 
 import bisect
 import math
@@ -50,3 +51,38 @@ def test_band_coverage_per_key(spark):
     assert got == {1: (8, 2, 3, 1, 1, 1), 2: (9, 3, 3, 1, 1, 1)}
     cols = band_coverage(df, ["bucket"]).columns
     assert cols == ["bucket", "band", "n_rows", "n_positive", "n_nonpositive", "n_nan", "n_infinite", "n_null"]
+
+
+def test_run_differences_on_made_up_archive(spark):
+    from datetime import datetime
+
+    from skysift.operators.histogram import run_differences
+
+    # Made-up saved histograms: "h" has runs r1 (first, two shards), r2 (one
+    # shard saved twice) and r3; "s" is saved once; "x" has a kind no reader knows.
+    idx = [
+        ("r1", "h", 0, "hist1d", datetime(2026, 3, 1)), ("r1", "h", 1, "hist1d", datetime(2026, 3, 2)),
+        ("r2", "h", 0, "hist1d", datetime(2026, 4, 1)), ("r3", "h", 0, "hist1d", datetime(2026, 5, 1)),
+        ("r1", "s", 0, "hist2d", datetime(2026, 3, 1)),
+        ("r1", "x", 0, "hist3d", datetime(2026, 3, 1)), ("r2", "x", 0, "hist3d", datetime(2026, 4, 1)),
+    ]
+    index = spark.createDataFrame(idx, "run_id string, name string, shard int, kind string, saved_at timestamp")
+    bins = [
+        ("r1", "h", 0, 0, None, 5), ("r1", "h", 1, 0, None, 2), ("r1", "h", 0, 1, None, 4),
+        ("r2", "h", 0, 0, None, 7), ("r2", "h", 0, 0, None, 7), ("r2", "h", 0, 2, None, 3),
+        ("r3", "h", 0, 1, None, 4),
+        ("r1", "s", 0, 0, 0, 9), ("r1", "x", 0, 0, 0, 1), ("r2", "x", 0, 0, 0, 2),
+    ]
+    archive = spark.createDataFrame(
+        [(r, n, s, bx, by, 0.0, 1.0, None, None, c) for r, n, s, bx, by, c in bins],
+        "run_id string, name string, shard int, bx int, by int, x_lo double, x_hi double, y_lo double, y_hi double, count bigint",
+    )
+    got = sorted(tuple(r) for r in run_differences(archive, index).collect())
+    # r1 of "h" adds its shards: bin 0 -> 7, bin 1 -> 4. The repeated r2 row counts once.
+    assert got == [
+        ("h", "r2", "r1", 0, None, 7, 7, 0),
+        ("h", "r2", "r1", 1, None, 0, 4, -4),
+        ("h", "r2", "r1", 2, None, 3, 0, 3),
+        ("h", "r3", "r1", 0, None, 0, 7, -7),
+        ("h", "r3", "r1", 1, None, 4, 4, 0),
+    ]
