@@ -59,6 +59,7 @@ def test_key_filters_reach_the_scan(spark, sf0001, job, pushed):
         histograms.lrg_redshift_by_region,
         histograms.hist2d_mag_z_by_region,
         histograms.hist_merge,
+        histograms.hist_run_diff,
         selection.lrg_select,
         selection.lrg_cut_flags,
         selection.boundary_rw1_w1,
@@ -66,6 +67,7 @@ def test_key_filters_reach_the_scan(spark, sf0001, job, pushed):
         statistics.survival_grid,
         statistics.survival_report_by_bucket,
         statistics.magnitude_coverage,
+        statistics.magnitude_coverage_by_bucket,
         statistics.merge_match_report,
         samples.topk_random,
     ],
