@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysift.llm.rows import map_texts
+from skysift.llm.rows import map_texts, numbered
 from skysift.sinks.storage import fresh_path
 
 WINDOW = 10
@@ -137,5 +137,6 @@ def find(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without a benchmark passage, with their columns."""
-    found = find(docs, benchmark, keep=docs.columns)
-    return found.where(F.size("_hits") == 0).select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows, text = numbered(docs, "text")
+    found = find(rows, benchmark, keep=rows.columns, text_col=text)
+    return found.where(F.size("_hits") == 0).select(*rows.columns).toDF(*docs.columns)

@@ -23,13 +23,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysift.llm.rows import map_texts
+from skysift.llm.rows import map_texts, numbered
 from skysift.sinks.storage import fresh_path
 
 BITS = 64
 SHINGLE, DISTANCE = 3, 3
 #: Fingerprints compared in one cell are at most about twice as many.
 CELL = 4096
+#: Links that one task connects at most.
+CHUNK = 2_000_000
 _PAIRS = 2_000_000
 
 
@@ -76,7 +78,8 @@ def _bit_pairs(prints: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays(columns, names=["cell", "n"])
 
     out = np.zeros((BITS + 1) ** 2)
-    for r in prints.select("_print").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+    parts = prints.select("_print").mapInArrow(count, "cell long, n long")
+    for r in parts.groupBy("cell").agg(F.sum("n").alias("n")).coalesce(1).collect():  # a fixed number of cells
         out[r.cell] = r.n
     return out.reshape(BITS + 1, BITS + 1)
 
@@ -230,39 +233,57 @@ def links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return cells.repartition(*order).sortWithinPartitions(*order).mapInArrow(compare, "a long, b long")
 
 
-def connect(edges: DataFrame) -> DataFrame:
-    """(a, b) for every node a but the least of its component, which is b.
+def _store(frame: DataFrame, name: str) -> DataFrame:
+    """Write to the shared working folder and read back: a lost executor then
+    costs no more than the step under way."""
+    path = fresh_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def _contract(batches):
+    """The links of one task, replaced by links of each node to its least one."""
+    found = [np.column_stack([c.to_numpy(zero_copy_only=False) for c in b.columns]) for b in batches]
+    if found:
+        nodes, at = np.unique(np.concatenate(found), return_inverse=True)
+        at = at.reshape(-1, 2)
+        label = _forest(at[:, 0], at[:, 1], len(nodes))
+        a = np.flatnonzero(label != np.arange(len(nodes)))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[label[a]])], names=["a", "b"])
 
-    Each step links the greater neighbours of every node to its least one,
-    then its lesser neighbours, until nothing changes: about as many steps as
-    the logarithm of the longest chain. Every step is written to the shared
-    working folder, so a lost executor costs one step at most.
-    """
-    spark, before = edges.sparkSession, None
 
-    def store(frame):
-        path = fresh_path(spark, "links")
-        frame.write.parquet(path)
-        return spark.read.parquet(path)
+def connect(edges: DataFrame, chunk: int = CHUNK) -> DataFrame:
+    """(a, b) for every node a but the least of its component, which is b.
 
-    edges = store(edges.where("a != b").distinct())
+    Tasks first connect the links of a chunk among themselves. If there are
+    several chunks, every node's greater neighbours are then linked to its
+    least one, and its lesser neighbours likewise, and all is repeated until
+    nothing changes: about as often as the logarithm of the longest chain.
+    """
+    edges, before = _store(edges, "links"), None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        chunks = -(-edges.count() // chunk)
+        if not chunks:
             return edges
-        before = state
-        both = edges.union(edges.select("b", "a"))
+        dealt = edges.coalesce(1) if chunks == 1 else edges.repartition(chunks)
+        edges = _store(dealt.mapInArrow(_contract, "a long, b long"), "links")
+        if chunks == 1:
+            return edges
+        state = edges.distinct().agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.distinct()
+        both = edges.union(edges.select("b", "a")).distinct()
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        far = both.where("b > a").join(least, "a").selectExpr("b as a", "low as b").where("a != b").distinct()
-        down = far.selectExpr("greatest(a, b) as a", "least(a, b) as b")
-        low = down.groupBy("a").agg(F.min("b").alias("low"))
-        near = down.join(low, "a").selectExpr("b as a", "low as b").union(low.select("a", "low"))
-        edges = store(near.where("a != b").distinct())
+        far = both.where("b > a").join(least, "a").selectExpr("b as a", "low as b").distinct()
+        low = far.groupBy("a").agg(F.min("b").alias("low"))
+        near = far.join(low, "a").selectExpr("b as a", "low as b").union(low.select("a", "low"))
+        edges = _store(near.where("a != b").selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct(), "links")
+        before = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
 
 def _components(stored: DataFrame, distance: int) -> DataFrame:
     """_print, _first (its least id), _root: a fingerprint that names its component."""
-    prints = stored.groupBy("_print").agg(F.min("_id").alias("_first"))
+    prints = _store(stored.groupBy("_print").agg(F.min("_id").alias("_first")), "fingerprints")
     roots = connect(links(prints, distance)).toDF("_node", "_to")
     return prints.join(roots, F.col("_print") == F.col("_node"), "left").select(
         "_print", "_first", F.coalesce("_to", "_print").alias("_root")
@@ -270,9 +291,7 @@ def _components(stored: DataFrame, distance: int) -> DataFrame:
 
 
 def _stored_prints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    path = fresh_path(docs.sparkSession, "fingerprints")
-    fingerprints(docs, [id_col], text_col, shingle).toDF("_id", "_print").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return _store(fingerprints(docs, [id_col], text_col, shingle).toDF("_id", "_print"), "fingerprints")
 
 
 def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
@@ -292,12 +311,12 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shing
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """One document of each component, with its columns: the one of least id."""
-    stored = _stored_prints(docs, id_col, text_col, shingle)
+    rows, key, text = numbered(docs, id_col, text_col)
+    stored = _stored_prints(rows, key, text, shingle)
     first = F.min(F.struct(F.col("_first").isNull().alias("none"), "_first", "_print")).alias("_chosen")
     chosen = _components(stored, distance).groupBy("_root").agg(first).selectExpr("_chosen._print as _p", "_chosen._first as _f")
-    every = [F.col(f"`{c}`") for c in docs.columns]
-    rows = fingerprints(docs, docs.columns, text_col, shingle).join(
-        chosen, (F.col("_print") == F.col("_p")) & F.col(f"`{id_col}`").eqNullSafe(F.col("_f"))
+    kept = fingerprints(rows, rows.columns, text, shingle).join(
+        chosen, (F.col("_print") == F.col("_p")) & F.col(key).eqNullSafe(F.col("_f"))
     )
-    copy = F.row_number().over(Window.partitionBy("_print", f"`{id_col}`").orderBy(F.xxhash64(*every)))
-    return rows.withColumn("_copy", copy).where("_copy = 1").select(*every)
+    copy = F.row_number().over(Window.partitionBy("_print", key).orderBy(F.xxhash64(*rows.columns)))
+    return kept.withColumn("_copy", copy).where("_copy = 1").select(*rows.columns).toDF(*docs.columns)

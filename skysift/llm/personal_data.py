@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysift.llm.rows import map_texts
+from skysift.llm.rows import map_texts, numbered
 from skysift.sinks.storage import fresh_path
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -168,29 +168,30 @@ def disclosure(near: DataFrame, term_counts: DataFrame) -> DataFrame:
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The same rows and columns, with each span replaced by its kind: [EMAIL]."""
+    rows, key, text = numbered(docs, id_col, text_col)
     terms = (
-        find(docs, id_col, text_col)
-        .select(f"`{id_col}`", "text_key", F.filter("spans", lambda s: s.kind == "term").alias("_terms"))
+        find(rows, key, text)
+        .select(f"`{key}`", "text_key", F.filter("spans", lambda s: s.kind == "term").alias("_terms"))
         .where(F.size("_terms") > 0)
         .toDF("_id", "_text_key", "_terms")
         .dropDuplicates(["_id", "_text_key"])
     )
-    same = F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (F.xxhash64(f"`{text_col}`") == F.col("_text_key"))
-    joined = docs.join(terms, same, "left")
+    same = F.col(f"`{key}`").eqNullSafe(F.col("_id")) & (F.xxhash64(f"`{text}`") == F.col("_text_key"))
+    joined = rows.join(terms, same, "left")
 
     def run(texts, terms):
-        for text, extra in zip(texts, terms):
-            if text is None:
+        for whole, extra in zip(texts, terms):
+            if whole is None:
                 yield (None,)
                 continue
-            spans = find_entities(text) + [("term", s["start"], s["end"]) for s in extra or ()]
+            spans = find_entities(whole) + [("term", s["start"], s["end"]) for s in extra or ()]
             out, at = [], 0
             for start, end, kind in sorted((s, e, k) for k, s, e in spans):
                 if start >= at:
-                    out += [text[at:start], f"[{kind.upper()}]"]
+                    out += [whole[at:start], f"[{kind.upper()}]"]
                 at = max(at, end)
-            yield ("".join([*out, text[at:]]),)
+            yield ("".join([*out, whole[at:]]),)
 
-    others = [c for c in docs.columns if c != text_col]
-    clean = map_texts(joined, [text_col, "_terms"], "_clean string", run, others)
-    return clean.withColumnRenamed("_clean", text_col).select(*(F.col(f"`{c}`") for c in docs.columns))
+    others = [c for c in rows.columns if c != text]
+    clean = map_texts(joined, [text, "_terms"], "_clean string", run, others)
+    return clean.withColumnRenamed("_clean", text).select(*rows.columns).toDF(*docs.columns)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysift.llm.rows import SLICE_ROWS, map_texts
+from skysift.llm.rows import SLICE_ROWS, map_texts, numbered
 from skysift.sinks.storage import fresh_path
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -166,10 +166,10 @@ def threshold(scored: DataFrame, share: float) -> float:
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that `select` keeps, with their columns."""
-    ratios, share = log_ratios(docs, labels, id_col, text_col)
+    rows, key, text = numbered(docs, id_col, text_col)
+    ratios, share = log_ratios(rows, labels.withColumnRenamed(id_col, key), key, text)
     path = fresh_path(docs.sparkSession, "quality")
-    weigh(docs, ratios, [], id_col=id_col, text_col=text_col).write.parquet(path)
+    weigh(rows, ratios, [], id_col=key, text_col=text).write.parquet(path)
     least = threshold(docs.sparkSession.read.parquet(path), share)
-    every = docs.columns
-    drawn = weigh(docs, ratios, every, id_col=id_col, text_col=text_col)
-    return drawn.where(F.col("draw") >= least).select(*(F.col(f"`{c}`") for c in every))
+    drawn = weigh(rows, ratios, rows.columns, id_col=key, text_col=text)
+    return drawn.where(F.col("draw") >= least).select(*rows.columns).toDF(*docs.columns)

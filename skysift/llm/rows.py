@@ -44,3 +44,13 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *new], names=names)
 
     return frame.select(*(F.col(f"`{c}`") for c in read)).mapInArrow(run, schema)
+
+
+def numbered(frame: DataFrame, *columns: str) -> tuple[DataFrame, ...]:
+    """The frame with columns c0, c1, ... and the new names of some of them.
+
+    Operators that return whole rows work on these names, so no column of the
+    caller can clash with one of theirs; `toDF(*frame.columns)` restores them.
+    """
+    names = [f"c{i}" for i in range(len(frame.columns))]
+    return frame.toDF(*names), *(names[frame.columns.index(c)] for c in columns)
