@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.llm import bpe, contamination, near_duplicates, page_text, personal_data, quality, quality_rules, secret_scan
+from skysift.llm import bpe, contamination, language_model, near_duplicates, page_text, personal_data, quality, quality_rules, secret_scan
 
 TOKEN_BUDGET = 1024
 
@@ -79,6 +79,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(secret_scan.scan(_table(spark, data_dir, "documents")), tuple(secret_scan.KINDS))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score(_table(spark, data_dir, "documents"), held_out)
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = byte_vocabulary()
