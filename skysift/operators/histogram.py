@@ -297,7 +297,7 @@ def hist2d_sweep(
     cfg = spark.createDataFrame(
         cfg_rows, "config_id int, p int, x0 double, x1 double, nx int, y0 double, y1 double, ny int"
     )
-    j = counts.join(F.broadcast(cfg), "p")
+    j = counts.join(cfg, "p")
 
     def edge(i, n, lo, hi):
         # e_i = lo + (i * (hi - lo)) / n, the last edge exactly hi (as bin_index).

@@ -8,7 +8,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.functions.binning import bin_index
 from skysift.functions.selection import lrg_mask, region
 from skysift.operators.histogram import (
     Axis,
@@ -23,13 +22,11 @@ from skysift.operators.histogram import (
     run_differences,
     unknown_kinds,
 )
-from skysift.operators.ordered import smallest_rows
 from skysift.plans.common import (
     MAG_BINS,
     MAG_HI,
     MAG_LO,
     REPORT_Z_MAX,
-    SAMPLE_ORDER,
     W1,
     Z,
     Z_BINS,
@@ -37,6 +34,7 @@ from skysift.plans.common import (
     lrg_report_rows,
     merged,
 )
+from skysift.plans.samples import first_merged_rows
 from skysift.sinks.histstore import load_saved, save_histogram
 from skysift.sinks.storage import fresh_path
 from skysift.sources.catalog import HIST_ARCHIVE, HIST_INDEX, SWEEP_GRID, read_table
@@ -78,16 +76,12 @@ def hist2d_open(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.withColumnRenamed("n_in_range", "n_total")
 
 
-def _prefix_rows(spark: SparkSession, data_dir: str, n_rows: int) -> DataFrame:
-    return smallest_rows(merged(spark, data_dir), n_rows, list(SAMPLE_ORDER))
-
-
 def prefix_hist2d(
     spark: SparkSession, data_dir: str, n_rows: int = PREFIX_ROWS, z_max: float = 3.0, mag_max: float = MAG_HI
 ) -> DataFrame:
     """Uncut W1-redshift histogram over the `n_rows` rows of smallest random key."""
     xa, ya = Axis(0.0, z_max, Z_BINS), Axis(MAG_LO, mag_max, MAG_BINS)
-    return hist2d(_prefix_rows(spark, data_dir, n_rows), Z(), W1(), xa, ya, totals=()).select(
+    return hist2d(first_merged_rows(spark, data_dir, n_rows), Z(), W1(), xa, ya, totals=()).select(
         "bx", "by", "x_lo", "x_hi", "y_lo", "y_hi", "count"
     )
 
@@ -161,7 +155,7 @@ def lrg_mag_redshift_run(
     h = lrg_mag_redshift(spark, data_dir, z_max, mag_max, mag_col)
     save_histogram(h, store, run_id, f"h2d_lrg_{tag}", x_label="redshift", y_label=mag_col)
     xa, ya = Axis(0.0, z_max, Z_BINS), Axis(MAG_LO, mag_max, MAG_BINS)
-    prefix = hist2d(_prefix_rows(spark, data_dir, prefix_rows), Z(), F.col(mag_col), xa, ya)
+    prefix = hist2d(first_merged_rows(spark, data_dir, prefix_rows), Z(), F.col(mag_col), xa, ya)
     save_histogram(prefix, store, run_id, f"h2d_prefix_{tag}", x_label="redshift", y_label=mag_col)
     saved = load_saved(spark, store, run_id, f"h2d_lrg_{tag}")
     return saved.select("bx", "by", "x_lo", "x_hi", "y_lo", "y_hi", "count")
@@ -198,8 +192,3 @@ def hist_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved run of a histogram against the first run saved under its
     name, bin by bin, to check that reruns reproduce a saved result."""
     return run_differences(read_table(spark, data_dir, HIST_ARCHIVE), read_table(spark, data_dir, HIST_INDEX))
-
-
-def redshift_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redshift bin (200 on [0, 1.3]) of every catalogue row."""
-    return catalog(spark, data_dir).select("galaxy_id", bin_index(Z(), 0.0, REPORT_Z_MAX, Z_BINS).alias("bin"))

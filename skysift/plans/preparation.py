@@ -16,7 +16,7 @@ from skysift.functions.photometry import ab_magnitude, missing_magnitudes, with_
 from skysift.operators.layout import key_range_filter, laid_out, part_counts
 from skysift.sinks import storage
 from skysift.sinks.parquet import PublishResult, publish, publish_each, read_current, versions, write_parquet
-from skysift.sinks.storage import fresh_path
+from skysift.sinks.storage import fresh_path, list_dirs
 from skysift.sources.catalog import CATALOG, merged_catalog, read_table
 
 N_PARTS = 100
@@ -169,17 +169,27 @@ def write_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def safe_replace(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish each bucket's baked catalogue as a new version of its own
-    dataset, one after another; a failing input leaves no partial output and
-    the next one still runs. Reports one row per input."""
+    """Replace each bucket's dataset by its merged and baked version.
+
+    A bucket that is not published yet starts from its raw catalogue rows. The
+    merge runs once, for all buckets; each is then published on its own, so a
+    failing one keeps its old version, leaves no partial output, and the next
+    still runs. Reports one row per bucket."""
     root = root or fresh_path(spark, "replace")
-    m = merged_frame(spark, data_dir)
-    buckets = [r["bucket"] for r in m.select("bucket").distinct().orderBy("bucket").collect()]
+    staged = fresh_path(spark, "replace-staged")
+    write_parquet(merged_catalog(spark, data_dir), staged, partition_by=["bucket"])
+    merged = spark.read.parquet(staged)
+    raw = read_table(spark, data_dir, CATALOG)
+    buckets = sorted(int(d.split("=")[1]) for d in list_dirs(spark, staged) if d.startswith("bucket="))
+
+    def of(frame, b):
+        return lambda: frame.where(F.col("bucket") == F.lit(b))
 
-    def maker(b):
-        return lambda: with_magnitudes(m.where(F.col("bucket") == F.lit(b)))
+    def place(name):
+        return f"{root}/bucket={name}"
 
-    results = publish_each([(str(b), maker(b)) for b in buckets], lambda name: f"{root}/bucket={name}")
+    publish_each([(str(b), of(raw, b)) for b in buckets if not versions(spark, place(b))], place)
+    results = publish_each([(str(b), of(merged, b)) for b in buckets], place)
     rows = []
     for b, res in zip(buckets, results):
         n = spark.read.parquet(res.path).count() if res.ok else None

@@ -13,7 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysift.functions.photometry import with_magnitudes
 from skysift.functions.selection import apply_lrg_cuts, lrg_mask
+from skysift.operators.merge import merge_extra
 from skysift.operators.ordered import numbered, smallest_rows
 from skysift.plans.common import (
     BASE_Z_MAX,
@@ -25,6 +27,7 @@ from skysift.plans.common import (
     merged,
     staged_report_rows,
 )
+from skysift.sources.catalog import PHOTOMETRY, read_table
 
 # Columns of the survival study's base sample.
 SURVIVAL_COLUMNS = (
@@ -40,6 +43,26 @@ def first_rows(df: DataFrame, n: int, keys: Sequence[str] = SAMPLE_ORDER) -> Dat
     return smallest_rows(df, n, [k for k in keys if k in df.columns])
 
 
+def first_merged_rows(spark: SparkSession, data_dir: str, n: int, condition: Column | None = None) -> DataFrame:
+    """The n rows of the merged catalogue first in key order, among those that
+    meet a condition on catalogue columns.
+
+    The left join with the photometry drops no catalogue row, so the n rows
+    come from catalogue rows whose random key is at most that of the n-th one.
+    Only those are joined, ties on the key included."""
+    rows = catalog(spark, data_dir)
+    if condition is not None:
+        rows = rows.where(condition)
+    found, nulls, last = (
+        smallest_rows(rows, n, ["random_index", "galaxy_id", "halo_id"])
+        .agg(F.count(F.lit(1)), F.count_if(F.col("random_index").isNull()), F.max("random_index"))
+        .first()
+    )
+    if found == n and not nulls and n > 0:
+        rows = rows.where(F.col("random_index") <= F.lit(last))
+    return first_rows(with_magnitudes(merge_extra(rows, read_table(spark, data_dir, PHOTOMETRY))), n)
+
+
 def panel_sample(spark: SparkSession, data_dir: str, n: int = PANEL_SAMPLE) -> DataFrame:
     """The n LRGs with z < 1.3 of smallest random key (null keys excluded),
     searched over the staged selection (several passes, one join)."""
@@ -88,8 +111,7 @@ def load_query(
 
 def head_ordered(spark: SparkSession, data_dir: str, n: int = 1_000_000, z_max: float = BASE_Z_MAX) -> DataFrame:
     """The first n rows with z < z_max in random-key order, survival columns only."""
-    m = merged(spark, data_dir).where(Z() < F.lit(z_max))
-    top = first_rows(m, n)
+    top = first_merged_rows(spark, data_dir, n, Z() < F.lit(z_max))
     return top.orderBy(*[F.col(k).asc_nulls_last() for k in SAMPLE_ORDER]).select(*SURVIVAL_COLUMNS)
 
 
@@ -129,7 +151,6 @@ def sample_before_prepare(
 def survival_base(spark: SparkSession, data_dir: str, n_rows: int = 1_000_000, z_max: float = BASE_Z_MAX) -> DataFrame:
     """The survival study's base: the n_rows rows with z < z_max and a random
     key in [0, 1] of smallest key, with an `lrg` flag."""
-    m = merged(spark, data_dir).where(
-        (Z() < F.lit(z_max)) & (F.col("random_index") >= F.lit(0.0)) & (F.col("random_index") <= F.lit(1.0))
-    )
-    return first_rows(m, n_rows).withColumn("lrg", lrg_mask())
+    key = F.col("random_index")
+    inside = (Z() < F.lit(z_max)) & (key >= F.lit(0.0)) & (key <= F.lit(1.0))
+    return first_merged_rows(spark, data_dir, n_rows, inside).withColumn("lrg", lrg_mask())

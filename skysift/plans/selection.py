@@ -12,7 +12,7 @@ from skysift.functions.boundaries import boundary_gr_rw1 as gr_boundary
 from skysift.functions.boundaries import boundary_rw1_w1 as rw1_boundary
 from skysift.functions.boundaries import boundary_zw1_rz as zw1_boundary
 from skysift.functions.photometry import ab_magnitude, colour
-from skysift.functions.selection import finite, is_north, is_south, lrg_cuts, lrg_mask, region, region_cuts
+from skysift.functions.selection import finite, lrg_cuts, lrg_mask, region
 from skysift.plans.common import Z, catalog, merged
 
 IDS = ("galaxy_id", "halo_id")
@@ -55,16 +55,9 @@ def lrg_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lrg_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """LRGs as north-selected rows followed by south-selected rows.
-
-    The two branches share the photometry side of the join, which Spark
-    shuffles once and reuses (ReusedExchange); each branch's region test
-    reaches its catalogue scan, so the branches together shuffle each
-    catalogue row once."""
-    m = merged(spark, data_dir)
-    north = m.where(is_north() & region_cuts("north")).select(*IDS, F.lit("north").alias("region"))
-    south = m.where(is_south() & region_cuts("south")).select(*IDS, F.lit("south").alias("region"))
-    return north.unionByName(south)
+    """LRGs of the northern and the southern selection, with their region: one
+    pass, as no row can be in both."""
+    return merged(spark, data_dir).where(lrg_mask()).select(*IDS, region("dec_gal").alias("region"))
 
 
 def redshift_mag_filter(

@@ -3,12 +3,13 @@ survival grids, summary statistics, colour ranges, panels and percentiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysift.functions.binning import bin_index
 from skysift.functions.photometry import FLUX_COLUMNS, colour
 from skysift.functions.selection import is_finite, lrg_cuts, lrg_mask, region
+from skysift.operators.histogram import Axis
 from skysift.operators.merge import match_report
 from skysift.operators.stats import colour_ranges, panel, panel_points, percentile_ranges, summary
 from skysift.operators.survival import MAG_LIMITS, Z_LIMITS, survival, survival_by_group
@@ -191,16 +192,17 @@ def lrg_cut_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.coalesce(F.when(reg == "north", north).otherwise(south), F.lit(False))
 
     b, c, d = cut("b"), cut("c"), cut("d")
+    counts = ["n_region", "n_b", "n_bc", "n_bcd"]
+    flags = zip(counts, (F.lit(True), b, b & c, b & c & d))
+    rows = merged(spark, data_dir).where(F.col("dec_gal").isNotNull())
+    rows = rows.select(reg.alias("region"), *(f.cast("int").cast("long").alias(n) for n, f in flags))
+    # A region without galaxies still has its row.
+    both = F.explode(F.array(F.lit("north"), F.lit("south"))).alias("region")
+    zeros = spark.range(1).select(both, *(F.lit(0).cast("long").alias(n) for n in counts))
     return (
-        merged(spark, data_dir)
-        .where(F.col("dec_gal").isNotNull())
-        .groupBy(reg.alias("region"))
-        .agg(
-            F.count(F.lit(1)).alias("n_region"),
-            F.count_if(b).alias("n_b"),
-            F.count_if(b & c).alias("n_bc"),
-            F.count_if(b & c & d).alias("n_bcd"),
-        )
+        rows.unionByName(zeros)
+        .groupBy("region")
+        .agg(*(F.sum(n).alias(n) for n in counts))
         .select("region", "n_region", "n_b", "n_bc", "n_bcd", _fraction("n_bcd", "n_region").alias("fraction"))
     )
 
@@ -280,6 +282,39 @@ def colour_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return colour_ranges(lrg_report_rows(spark, data_dir), cols)
 
 
+def panel_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense 200 x 200 histogram of each colour-colour panel over every LRG with
+    z < 1.3: the density behind the sampled panels, in one pass. n_total counts
+    all plottable rows of the panel, those outside the bins too."""
+    magnitude, colour_range_axis = Axis(14.0, 30.0, 200), Axis(-2.0, 6.0, 200)
+    axes = {name: (colour_range_axis, colour_range_axis) for name in panels()}
+    axes["colour_panel_rw1_w1"] = (magnitude, colour_range_axis)
+    points = [
+        F.struct(
+            F.lit(name).alias("panel"),
+            axes[name][0].index(x).alias("bx"),
+            axes[name][1].index(y).alias("by"),
+            F.when(is_finite(x, y, Z()), 1).otherwise(0).cast("long").alias("w"),
+        )
+        for name, (x, y) in ((n, [F.col(c) if isinstance(c, str) else c for c in xy]) for n, xy in panels().items())
+    ]
+    rows = lrg_report_rows(spark, data_dir).select(F.explode(F.array(*points)).alias("p")).select("p.*").where("w = 1")
+    grid = spark.range(200 * 200).select(
+        F.explode(F.array(*map(F.lit, axes))).alias("panel"),
+        (F.col("id") / 200).cast("int").alias("bx"),
+        (F.col("id") % 200).cast("int").alias("by"),
+        F.lit(0).cast("long").alias("w"),
+    )
+    counts = rows.unionByName(grid).groupBy("panel", "bx", "by").agg(F.sum("w").alias("count"))
+    # At most one row per bin and panel reaches this window.
+    counts = counts.withColumn("n_total", F.sum("count").over(Window.partitionBy("panel"))).where("bx is not null and by is not null")
+    first = F.col("panel") == "colour_panel_rw1_w1"
+    x_edges = [F.when(first, m).otherwise(c) for m, c in zip(magnitude.edges(F.col("bx")), colour_range_axis.edges(F.col("bx")))]
+    y_edges = colour_range_axis.edges(F.col("by"))
+    names = ("x_lo", "x_hi", "y_lo", "y_hi")
+    return counts.select("panel", "bx", "by", *(e.alias(n) for e, n in zip([*x_edges, *y_edges], names)), "count", "n_total")
+
+
 def _panel(spark: SparkSession, data_dir: str, name: str, ordered: bool = True) -> DataFrame:
     x, y = panels()[name]
     build = panel if ordered else panel_points

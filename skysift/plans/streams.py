@@ -1,45 +1,49 @@
 """Streaming jobs over the catalogue table of a data folder.
 
-Each call uses a new output and checkpoint folder under the session's
-working folder; a production job passes fixed folders instead, so that a
-restart resumes where the last run stopped."""
+Give `out` and `checkpoint` folders to keep: a later call with the same ones
+resumes where the last stopped and reads only files that are new. Without
+them, every call starts anew under the session's working folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skysift.sinks.storage import fresh_path
-from skysift.sources.catalog import CATALOG, PHOTOMETRY, read_table
+from skysift.sinks.storage import fresh_path, is_folder
+from skysift.sources.catalog import CATALOG, PHOTOMETRY, read_table, table_path
 from skysift.streaming.catalog_streams import incremental_bake as bake_stream
 from skysift.streaming.catalog_streams import running_bucket_counts, running_lrg_hist
 
 
-# Catalogue files in a data folder: the catalogue table and any file added beside it.
-CATALOG_FILES = f"{CATALOG}*.parquet"
+def _run(job, spark: SparkSession, data_dir: str, out: str | None, checkpoint: str | None) -> DataFrame:
+    """Run a stream over the catalogue: the files in its folder, or, when the
+    catalogue is a single file, that file and those added beside it."""
+    if (out is None) != (checkpoint is None):
+        raise ValueError("give both out and checkpoint, or neither")
+    if out is None:
+        base = fresh_path(spark, "streams", job.__name__)
+        out, checkpoint = f"{base}/out", f"{base}/checkpoint"
+    table = table_path(data_dir, CATALOG)
+    source, pattern = (table, "*.parquet") if is_folder(spark, table) else (data_dir, f"{CATALOG}*.parquet")
+    return job(spark, source, read_table(spark, data_dir, PHOTOMETRY), out, checkpoint, pattern=pattern)
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = fresh_path(spark, "streams", name)
-    return f"{base}/out", f"{base}/checkpoint"
-
-
-def incremental_bake(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_bake(
+    spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Restartable merge and magnitude bake of the catalogue files."""
-    out, ckpt = _paths(spark, "incremental_bake")
-    return bake_stream(spark, data_dir, read_table(spark, data_dir, PHOTOMETRY), out, ckpt, pattern=CATALOG_FILES)
+    return _run(bake_stream, spark, data_dir, out, checkpoint)
 
 
-def streaming_lrg_hist(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_lrg_hist(
+    spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Running LRG redshift histogram over the catalogue files."""
-    out, ckpt = _paths(spark, "streaming_lrg_hist")
-    return running_lrg_hist(
-        spark, data_dir, read_table(spark, data_dir, PHOTOMETRY), out, ckpt, pattern=CATALOG_FILES
-    )
+    return _run(running_lrg_hist, spark, data_dir, out, checkpoint)
 
 
-def streaming_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_bucket_counts(
+    spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Running per-bucket row and LRG counts over the catalogue files."""
-    out, ckpt = _paths(spark, "streaming_bucket_counts")
-    return running_bucket_counts(
-        spark, data_dir, read_table(spark, data_dir, PHOTOMETRY), out, ckpt, pattern=CATALOG_FILES
-    )
+    return _run(running_bucket_counts, spark, data_dir, out, checkpoint)

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skysift.sinks.parquet import parquet_writer
 from skysift.sinks.storage import materialize
@@ -85,12 +86,21 @@ def save_histogram(
     _write(meta.coalesce(1), f"{root}/meta")
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """Saved rows, with run ids and names as the text they were saved as (left
+    to itself, Spark would read the folder run_id=007 as the number 7)."""
+    kinds = {"run_id": StringType(), "name": StringType()}
+    found = spark.read.parquet(path).schema
+    schema = StructType([StructField(f.name, kinds.get(f.name, f.dataType)) for f in found])
+    return spark.read.schema(schema).parquet(path)
+
+
 def load_saved(spark: SparkSession, root: str, run_id: str | None = None, name: str | None = None) -> DataFrame:
     """Saved bins with their metadata, optionally for one run and/or name
     (partition filters, so other runs are not read)."""
     root = root.rstrip("/")
-    bins = spark.read.parquet(f"{root}/bins")
-    meta = spark.read.parquet(f"{root}/meta").drop("kind")
+    bins = _read(spark, f"{root}/bins")
+    meta = _read(spark, f"{root}/meta").drop("kind")
     for col, val in (("run_id", run_id), ("name", name)):
         if val is not None:
             bins = bins.where(F.col(col) == val)

@@ -14,7 +14,6 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,19 +53,6 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _location(uri: str) -> tuple[str, str]:
-    u = urlparse(uri)
-    return (u.netloc, u.path.rstrip("/") + "/")
-
-
-def _check_not_reading(spark: SparkSession, df: DataFrame, path: str) -> None:
-    host, target = _location(storage.qualified(spark, path))
-    for f in df.inputFiles():
-        fh, fp = _location(f)
-        if fh == host and fp.startswith(target):
-            raise ValueError(f"refusing to write {path}: the frame reads from it ({f})")
-
-
 def new_version_name() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
@@ -107,11 +93,11 @@ def publish(
 ) -> PublishResult:
     """Write `df` as a new version of the dataset at `root` and publish it.
 
-    The version folder is new; on failure it is removed (it was made by this
+    `df` may read the dataset's current version, which stays as it is. The new
+    version's folder is new; on failure it is removed (it was made by this
     call) and the error re-raised, or returned when `raise_on_error` is false."""
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/versions/{new_version_name()}"
-    _check_not_reading(spark, df, root)
     try:
         if prepare_writer is not None:
             prepare_writer(df, path)

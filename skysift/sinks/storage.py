@@ -63,6 +63,11 @@ def delete_tree(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of `path` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

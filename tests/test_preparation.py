@@ -73,8 +73,8 @@ def test_publish_removes_partial_output_and_keeps_going(spark, scratch):
     assert len(versions(spark, root)) == 1
     assert len([d for d in os.listdir(f"{root}/versions")]) == 1
     assert read_current(spark, root).count() == 10
-    with pytest.raises(ValueError):
-        publish(read_current(spark, root), root)
+    publish(read_current(spark, root).where("id < 5"), root)
+    assert len(versions(spark, root)) == 2 and read_current(spark, root).count() == 5
 
 
 def test_bake_is_idempotent(spark, sf001, scratch):
