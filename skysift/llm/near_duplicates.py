@@ -143,7 +143,7 @@ def allocate(costs: list[list[float]], total: int) -> tuple[float, list[int]]:
 
 def probes(pairs: np.ndarray, distance: int) -> list[int]:
     """Bit masks: fingerprints within `distance` agree on the bits of one at least."""
-    n, plans = pairs[BITS, BITS], []
+    n, plans = max(1.0, pairs[BITS, BITS]), []
     for groups in range(1, distance + 2):
         split = group_bits(pairs, groups)
         costs = []
@@ -260,7 +260,11 @@ def connect(edges: DataFrame, chunk: int = CHUNK) -> DataFrame:
     least one, and its lesser neighbours likewise, and all is repeated until
     nothing changes: about as often as the logarithm of the longest chain.
     """
-    edges, before = _store(edges, "links"), None
+
+    def state(links):
+        return links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+    edges = _store(edges, "links")
     while True:
         chunks = -(-edges.count() // chunk)
         if not chunks:
@@ -269,16 +273,15 @@ def connect(edges: DataFrame, chunk: int = CHUNK) -> DataFrame:
         edges = _store(dealt.mapInArrow(_contract, "a long, b long"), "links")
         if chunks == 1:
             return edges
-        state = edges.distinct().agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.distinct()
+        before = state(edges.distinct())
         both = edges.union(edges.select("b", "a")).distinct()
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         far = both.where("b > a").join(least, "a").selectExpr("b as a", "low as b").distinct()
         low = far.groupBy("a").agg(F.min("b").alias("low"))
         near = far.join(low, "a").selectExpr("b as a", "low as b").union(low.select("a", "low"))
         edges = _store(near.where("a != b").selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct(), "links")
-        before = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state(edges) == before:
+            return edges
 
 
 def _components(stored: DataFrame, distance: int) -> DataFrame:
