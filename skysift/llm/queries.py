@@ -25,18 +25,19 @@ def byte_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _joined(spans, kinds=None):
-    """kind:start:end, comma-joined, of the spans of some kinds."""
-    if kinds:
-        spans = F.filter(spans, lambda s: s.kind.isin(*kinds))
+def _of(*kinds):
+    """The spans of some kinds."""
+    return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+
+def _joined(spans):
+    """kind:start:end of spans, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
 def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in kinds
-    ]
-    base = F.sha2(_joined(F.col("spans"), kinds), 256).alias("base_sha256")
+    counts = [F.size(_of(k)).cast("long").alias(f"n_{k}") for k in kinds]
+    base = F.sha2(_joined(_of(*kinds)), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, _joined(F.col("spans")).alias("spans"))
 
 

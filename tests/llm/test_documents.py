@@ -1,5 +1,6 @@
 """Operators on single documents, on odd rows that the tests make up."""
 
+import hashlib
 import math
 import os
 import re
@@ -7,7 +8,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-from skysift.llm import bpe, contamination, page_text, personal_data, quality, quality_rules, secret_scan
+from skysift.llm import bpe, contamination, page_text, personal_data, quality, quality_rules, queries, secret_scan
 
 SCHEMA = "doc_id long, text string, spans string, _hits int, draw int, text_key int, C0 int"
 ODD = ["", None, " \n\t", "a", "é漢字 👍🏽 'll  x y", "word " * 20_000, "<|endoftext|> a<|endoftext|>"]
@@ -60,6 +61,23 @@ def test_secrets(spark):
     assert not any(got[i] for i in range(3, len(texts)))
 
 
+def test_span_reports(spark, tmp_path):
+    # Addresses, numbers and keys are made up for this test.
+    texts = ["10.0.0.1 a@b.example 10.0.0.2", 'token: "abcdef-0123456789abcdef" AKIA' + "Z9" * 8, None]
+    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def digest(spans):
+        return hashlib.sha256(spans.encode()).hexdigest()
+
+    got = {r.doc_id: r for r in queries.personal_data_spans(spark, str(tmp_path)).collect()}
+    assert (got[0].n_email, got[0].n_ip, got[0].n_card, got[0].n_phone) == (1, 2, 0, 0)
+    assert got[0].spans == "email:9:20,ip:0:8,ip:21:29" and got[0].base_sha256 == digest(got[0].spans)
+    assert got[2].spans == "" and got[2].base_sha256 == digest("")
+    got = {r.doc_id: r for r in queries.secret_spans(spark, str(tmp_path)).collect()}
+    assert (got[1].n_assign, got[1].n_access, got[1].n_hex) == (1, 1, 1)
+    assert got[1].spans == "assign:0:31,hex:15:31,access:33:53" and got[1].base_sha256 == digest(got[1].spans)
+
+
 def test_window_entropy_equals_a_fresh_count():
     text, n = "abcabcabcabcabcabcabcab0123456789xyzuvwABCDEFG", secret_scan.WINDOW
 
