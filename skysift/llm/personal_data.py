@@ -131,8 +131,11 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     map_texts(keyed, text_col, f"spans {span}, near {near}", run, [id_col, "text_key"]).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
 
+    path = fresh_path(docs.sparkSession, "personal-data")
+    _term_counts(docs, text_col).write.parquet(path)  # read twice
+    counts = docs.sparkSession.read.parquet(path)
     near = found.select(F.col(f"`{id_col}`").alias("id"), "text_key", F.inline("near"))
-    revealing = disclosure(near, _term_counts(docs, text_col)).where(F.col("disclosure") >= THRESHOLD)
+    revealing = disclosure(near, counts).where(F.col("disclosure") >= THRESHOLD)
     terms = (
         near.join(revealing, ["entity", "term"])
         .groupBy("id", "text_key")
