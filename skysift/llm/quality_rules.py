@@ -164,8 +164,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Trees that tell labelled good documents (quality 1) from bad ones (0).
 
     Learns from at most SAMPLE labelled documents, those whose ids have the
-    smallest hashes; null labels are left out. Without labels of both kinds
-    the trees keep everything.
+    smallest hashes; null labels are left out. Of rows that share an id, the one
+    with the least statistics counts. Without labels of both kinds the trees
+    keep everything.
     """
     some = (
         labels.where(F.col("quality").isNotNull() & F.col(id_col).isNotNull())
@@ -175,8 +176,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     )
     rows = docs.select(f"`{id_col}`", f"`{text_col}`").join(F.broadcast(some), F.col(f"`{id_col}`") == F.col("_id"))
     measured = map_texts(
-        rows.limit(2 * SAMPLE), text_col, "x array<double>", lambda ts: ((statistics(t or "")[1],) for t in ts), ["_quality"]
-    ).collect()
+        rows, text_col, "x array<double>", lambda ts: ((statistics(t or "")[1],) for t in ts), ["_id", "_quality"]
+    )
+    # One row a label, so at most SAMPLE.
+    measured = measured.groupBy("_id", "_quality").agg(F.min("x").alias("x")).orderBy("_id", "_quality").collect()
     x = np.array([r.x for r in measured], float).reshape(-1, len(FEATURES))
     return fit(x, np.array([r._quality for r in measured], float), list(FEATURES.values()))
 
