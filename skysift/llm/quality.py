@@ -169,7 +169,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     rows, key, text = numbered(docs, id_col, text_col)
     ratios, share = log_ratios(rows, labels.withColumnRenamed(id_col, key), key, text)
     path = fresh_path(docs.sparkSession, "quality")
-    weigh(rows, ratios, [], id_col=key, text_col=text).write.parquet(path)
-    least = threshold(docs.sparkSession.read.parquet(path), share)
-    drawn = weigh(rows, ratios, rows.columns, id_col=key, text_col=text)
-    return drawn.where(F.col("draw") >= least).select(*rows.columns).toDF(*docs.columns)
+    weigh(rows, ratios, rows.columns, id_col=key, text_col=text).write.parquet(path)
+    drawn = docs.sparkSession.read.parquet(path)
+    return drawn.where(F.col("draw") >= threshold(drawn, share)).select(*rows.columns).toDF(*docs.columns)
