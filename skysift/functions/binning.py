@@ -13,7 +13,8 @@ the exact edge values even for values lying on an edge.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,6 +81,24 @@ def bin_index(x: str | Column, lo: float, hi: float, n: int, closed_last: bool =
     )
 
 
+def bin_between(x: str | Column, edges: Sequence[float], closed_last: bool = True) -> Column:
+    """0-based bin of x between explicit increasing edges; null outside, and for
+    null/NaN/inf. A tree of comparisons: a value meets log2(bins) of them."""
+    edges = [float(e) for e in edges]
+    if len(edges) < 2 or any(not a < b for a, b in zip(edges, edges[1:])) or math.isinf(edges[0]) or math.isinf(edges[-1]):
+        raise ValueError("edges must be finite and strictly increasing, at least two")
+    xd = _c(x).cast("double")
+
+    def bin_of(first: int, end: int) -> Column:
+        if end - first == 1:
+            return F.lit(first)
+        middle = (first + end) // 2
+        return F.when(xd < F.lit(edges[middle]), bin_of(first, middle)).otherwise(bin_of(middle, end))
+
+    top = xd <= F.lit(edges[-1]) if closed_last else xd < F.lit(edges[-1])
+    return F.when((xd >= F.lit(edges[0])) & top, bin_of(0, len(edges) - 1))
+
+
 def part_index(key: str | Column, n_parts: int) -> Column:
     """Layout part of a key in [0, 1]: part i holds i/N <= key < (i+1)/N, the
     last part also key = 1. Null for null, NaN or out-of-range keys."""

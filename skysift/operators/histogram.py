@@ -1,4 +1,4 @@
-"""Dense 1-D and 2-D histograms on fixed equal bins.
+"""Dense 1-D and 2-D histograms on fixed bins, equal or not.
 
 One aggregation does the work: every row is mapped to a bin code (its bin,
 -1 when finite but out of range, null when not finite) and counted with
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skysift.functions.binning import bin_edges, bin_index, edge_value
+from skysift.functions.binning import bin_between, bin_edges, bin_index, edge_value
 from skysift.functions.selection import is_finite
 
 
@@ -40,6 +40,26 @@ class Axis:
         return edge_value(i, self.lo, self.hi, self.n), edge_value(i + F.lit(1), self.lo, self.hi, self.n)
 
 
+@dataclass(frozen=True)
+class UnevenAxis:
+    """Bins between explicit increasing edges, for use wherever an Axis is."""
+
+    bounds: tuple[float, ...]
+    closed_last: bool = True
+
+    @property
+    def n(self) -> int:
+        return len(self.bounds) - 1
+
+    def index(self, x: Column) -> Column:
+        return bin_between(x, self.bounds, self.closed_last)
+
+    def edges(self, i: Column) -> tuple[Column, Column]:
+        bounds = F.array(*[F.lit(float(b)) for b in self.bounds])
+        # Rows without a bin carry -1 or null until they are dropped.
+        return F.get(bounds, i), F.get(bounds, i + F.lit(1))
+
+
 def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -12,6 +12,8 @@ by many rows, even a group of copies of one row, still spreads over tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,21 @@ def part_counts(df: DataFrame, n_parts: int, key: str = KEY) -> DataFrame:
     )
 
 
+def in_parts(parts: Iterable[int], n_parts: int, key: str = KEY) -> Column:
+    """Whether the key lies in the range of one of the parts, both ends
+    included: plain comparisons, which the scan can use to skip row groups."""
+    runs: list[list[int]] = []
+    for p in sorted(parts):
+        if runs and runs[-1][1] == p - 1:
+            runs[-1][1] = p
+        else:
+            runs.append([p, p])
+    inside = F.lit(False)
+    for first, last in runs:
+        inside = inside | F.col(key).between(first / n_parts, (last + 1) / n_parts)
+    return inside
+
+
 def key_range_filter(fraction: float, n_parts: int, key: str = KEY) -> Column:
     """`key < fraction` plus the part predicate it implies, so a laid-out
     catalogue prunes whole part directories. The part bound is one part wide of

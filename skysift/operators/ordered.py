@@ -13,7 +13,9 @@ refining a histogram of the key instead:
    driver) and locates the bucket holding the wanted rank;
 2. rows in earlier buckets are in, rows in later buckets are out, and the
    boundary bucket is refined with equal-width buckets over its [min, max]
-   until it is small, after which it is settled exactly.
+   until the rank falls on one value or on the end of a bucket. A double has
+   52 bits below its exponent and a pass settles 12 of them, so a search takes
+   a handful of passes at any table size.
 
 Each step is a filter plus partial aggregation over the input, which Spark
 distributes; the filters on the key reach the Parquet scan, so on a
@@ -31,23 +33,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A candidate set at or below this many rows is settled with an ordinary
-# sort and limit over just those rows.
-EXACT_LIMIT = 1_000_000
 # Buckets per refinement pass.
 BUCKETS = 4096
-# Values fetched to the driver to settle one order statistic.
-FETCH_LIMIT = 50_000
-_MAX_PASSES = 64
 
 
-def _bucket(c: Column, lo: float, hi: float, buckets: int) -> Column:
-    """Monotone bucket of c in [lo, hi] (halved before subtracting, so wide
-    ranges do not overflow)."""
-    cd = c.cast("double")
-    span = hi * 0.5 - lo * 0.5
-    t = (cd * F.lit(0.5) - F.lit(lo * 0.5)) / F.lit(span)
-    return F.least(F.greatest(F.floor(t * F.lit(float(buckets))), F.lit(0)), F.lit(buckets - 1))
+def _bucket(c: Column, lo, hi, buckets: int) -> Column:
+    """Monotone bucket of c in [lo, hi], lo < hi. The first bucket holds lo and
+    the last one hi, so each pass narrows the range. Whole numbers are
+    subtracted as such, because doubles cannot tell large ids apart; a range
+    too wide for its type is halved first."""
+    if isinstance(lo, int) and hi - lo < 2**63:
+        part = (c.cast("long") - F.lit(lo).cast("long")).cast("double") / F.lit(float(hi - lo))
+    else:
+        lo, hi, cd = float(lo), float(hi), c.cast("double")
+        if math.isinf(hi - lo):
+            lo, hi, cd = lo * 0.5, hi * 0.5, cd * F.lit(0.5)
+        part = (cd - F.lit(lo)) / F.lit(hi - lo)
+    return F.least(F.greatest(F.floor(part * F.lit(float(buckets))), F.lit(0)), F.lit(buckets - 1))
 
 
 # Mantissa buckets per binary exponent in the first, range-free pass.
@@ -88,13 +90,58 @@ def _sort_keys(keys: Sequence[str]) -> list[Column]:
     return [F.col(k).asc_nulls_last() for k in keys]
 
 
-def smallest_rows(
-    df: DataFrame,
-    k: int,
-    keys: Sequence[str],
-    exact_limit: int = EXACT_LIMIT,
-    buckets: int = BUCKETS,
-) -> DataFrame:
+def _holding(buckets: Sequence[tuple], rank: int, below: int) -> tuple:
+    """(rows before it, lo, hi, rows) of the bucket with the row of 1-based
+    `rank`, from (bucket, rows, lo, hi) in order and the rows before them all."""
+    for _b, n, lo, hi in buckets:
+        if below + n >= rank:
+            return below, lo, hi, n
+        below += n
+    raise RuntimeError("the table changed during an ordered search")
+
+
+def _split(df: DataFrame, key: str, k: int, buckets: int) -> tuple[Column | None, int, Column | None]:
+    """Where the k-th row in ascending order of one key lies.
+
+    Returns a condition for rows among the first k whatever order ties take
+    (None: every row), their number, and a condition for the rows tied at the
+    border (None: no tie crosses it)."""
+    c = F.col(key)
+    fractional = isinstance(df.schema[key].dataType, (T.DoubleType, T.FloatType))
+    nan = F.isnan(c) if fractional else F.lit(False)
+
+    def counted(rows: DataFrame, bucket: Column) -> list[tuple]:
+        found = rows.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi"))
+        return sorted((tuple(r) for r in found.collect()), key=lambda r: r[0])
+
+    # One range-free pass: rows per coarse bucket (-2 null, -1 NaN).
+    coarse = counted(df, F.when(c.isNull(), F.lit(-2)).when(nan, F.lit(-1)).otherwise(_coarse_code(c)))
+    if sum(r[1] for r in coarse) <= k:
+        return None, sum(r[1] for r in coarse), None
+    numbers = [r for r in coarse if r[0] >= 0]
+    n_numbers = sum(r[1] for r in numbers)
+    n_nan = sum(r[1] for r in coarse if r[0] == -1)
+    if k > n_numbers + n_nan:
+        return c.isNotNull(), n_numbers + n_nan, c.isNull()
+    if k > n_numbers:
+        return c.isNotNull() & ~nan, n_numbers, nan
+    below, lo, hi, size = _holding(numbers, k, 0)
+    while lo != hi and below + size > k:
+        window = df.where((c >= F.lit(lo)) & (c <= F.lit(hi)))
+        below, lo, hi, size = _holding(counted(window, _bucket(c, lo, hi, buckets)), k, below)
+    if below + size == k:
+        return c <= F.lit(hi), k, None
+    return c < F.lit(lo), below, c == F.lit(lo)
+
+
+def key_bound(df: DataFrame, k: int, key: str, buckets: int = BUCKETS) -> Column | None:
+    """A condition on `key` that keeps the k rows of smallest key and every row
+    tied with the last of them; None when that is the whole table."""
+    before, _n, tied = _split(df, key, k, buckets)
+    return before if tied is None else before | tied
+
+
+def smallest_rows(df: DataFrame, k: int, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
     """The k rows of `df` that come first in ascending order of `keys` (numbers,
     then NaN, then null, as Spark sorts), exactly; all rows if fewer. Copies
     of a row count separately. The result is not ordered; sort it if needed.
@@ -103,127 +150,31 @@ def smallest_rows(
     frame made of filters on `df`."""
     if k < 0:
         raise ValueError("k must be >= 0")
-    keys = list(keys)
     types = {f.name: f.dataType for f in df.schema.fields}
     for key in keys:
-        if not isinstance(types.get(key), T.NumericType):
-            raise ValueError(f"ordering key {key!r} must be a numeric column")
+        if not isinstance(types.get(key), T.IntegralType | T.DoubleType | T.FloatType):
+            raise ValueError(f"ordering key {key!r} must be a column of whole numbers or doubles")
     if k == 0:
         return df.limit(0)
 
-    included: list[Column] = []
-    cand: Column | None = None
-    k_rem = k
-    final: DataFrame | None = None
-    settled = False
-
-    for i, key in enumerate(keys):
-        c = F.col(key)
-        fractional = isinstance(types[key], (T.DoubleType, T.FloatType))
-        nan = F.isnan(c) if fractional else F.lit(False)
-        valid = c.isNotNull() & ~nan
-        sub = df if cand is None else df.where(cand)
-        # One range-free pass: rows per coarse bucket (-2 null, -1 NaN).
-        coarse = sorted(
-            (r["b"], r["n"], r["lo"], r["hi"])
-            for r in sub.groupBy(
-                F.when(c.isNull(), F.lit(-2)).when(nan, F.lit(-1)).otherwise(_coarse_code(c)).alias("b")
-            )
-            .agg(F.count(F.lit(1)).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi"))
-            .collect()
-        )
-        numbers = [t for t in coarse if t[0] >= 0]
-        n = sum(t[1] for t in coarse)
-        n_null = sum(t[1] for t in coarse if t[0] == -2)
-        n_nan = sum(t[1] for t in coarse if t[0] == -1)
-        if n <= k_rem:
-            included.append(F.lit(True) if cand is None else cand)
-            k_rem -= n
-            settled = True
-            break
-        if n <= exact_limit:
-            final = sub.orderBy(*_sort_keys(keys[i:])).limit(k_rem)
-            settled = True
-            break
-        n_num = n - n_null - n_nan
-        if k_rem > n_num:
-            if n_num:
-                included.append(_and(cand, valid))
-            k_rem -= n_num
-            if k_rem <= n_nan:
-                cand = _and(cand, nan)
-                continue
-            if n_nan:
-                included.append(_and(cand, nan))
-            k_rem -= n_nan
-            cand = _and(cand, c.isNull())
-            continue
-        # The wanted rank lies among the numbers: start from the coarse
-        # bucket that holds it, then refine its [lo, hi].
-        below = 0
-        for _b, cnt, b_lo, b_hi in numbers:
-            if below + cnt >= k_rem:
-                lo, hi, size = b_lo, b_hi, cnt
-                break
-            below += cnt
-        for _ in range(_MAX_PASSES):
-            if lo == hi:
-                if below:
-                    included.append(_and(cand, valid & (c < F.lit(lo))))
-                k_rem -= below
-                cand = _and(cand, c == F.lit(lo))
-                break
-            if size <= exact_limit:
-                if below:
-                    included.append(_and(cand, valid & (c < F.lit(lo))))
-                window = sub.where(valid & (c >= F.lit(lo)) & (c <= F.lit(hi)))
-                final = window.orderBy(*_sort_keys(keys[i:])).limit(k_rem - below)
-                settled = True
-                break
-            hist = (
-                sub.where(valid & (c >= F.lit(lo)) & (c <= F.lit(hi)))
-                .groupBy(_bucket(c, lo, hi, buckets).alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi"))
-                .collect()
-            )
-            hist.sort(key=lambda r: r["b"])
-            acc = below
-            chosen = None
-            for r in hist:
-                if acc + r["n"] >= k_rem:
-                    chosen = r
-                    break
-                acc += r["n"]
-            if chosen is None or (chosen["lo"] == lo and chosen["hi"] == hi and chosen["n"] == size):
-                # No progress (a range too narrow for doubles): settle exactly.
-                if below:
-                    included.append(_and(cand, valid & (c < F.lit(lo))))
-                window = sub.where(valid & (c >= F.lit(lo)) & (c <= F.lit(hi)))
-                final = window.orderBy(*_sort_keys(keys[i:])).limit(k_rem - below)
-                settled = True
-                break
-            lo, hi, below, size = chosen["lo"], chosen["hi"], acc, chosen["n"]
-        else:
-            raise RuntimeError("ordered selection did not converge")
-        if settled:
+    taken: Column | None = None
+    tied: Column | None = None
+    for key in keys:
+        before, n, at = _split(df if tied is None else df.where(tied), key, k, buckets)
+        k -= n
+        if before is None:
+            before = F.lit(True)
+        if n:
+            before = _and(tied, before)
+            taken = before if taken is None else taken | before
+        tied = None if at is None else _and(tied, at)
+        if tied is None:
             break
-
-    if not settled:
-        # Every key is tied on the remaining candidates: they are interchangeable.
-        final = take_any(df if cand is None else df.where(cand), k_rem)
-
-    parts = []
-    if included:
-        pred = included[0]
-        for p in included[1:]:
-            pred = pred | p
-        parts.append(df.where(pred))
-    if final is not None:
-        parts.append(final)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if tied is None:
+        return df.limit(0) if taken is None else df.where(taken)
+    # Rows tied on every key are interchangeable.
+    rest = take_any(df.where(tied), k)
+    return rest if taken is None else df.where(taken).unionByName(rest)
 
 
 def take_any(rows: DataFrame, k: int) -> DataFrame:
@@ -311,7 +262,6 @@ def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     qs: Sequence[float],
-    fetch_limit: int = FETCH_LIMIT,
     buckets: int = BUCKETS,
     stats=None,
 ) -> dict[str, dict[float, float | None]]:
@@ -344,8 +294,8 @@ def exact_quantiles(
     }
     # Order statistics needed: (group, rank) -> value.
     values: dict[tuple[int, int], float] = {}
-    # Open searches: (group, rank) -> [lo, hi, below, size].
-    open_: dict[tuple[int, int], list] = {}
+    # Open searches: (group, rank) -> (lo, hi, values below lo).
+    open_: dict[tuple[int, int], tuple] = {}
     for g, st in stats.items():
         n = st["n"]
         for q in qs:
@@ -356,65 +306,34 @@ def exact_quantiles(
                 elif r >= n - st["n_pinf"]:
                     values[(g, r)] = inf
                 else:
-                    open_[(g, r)] = [st["lo"], st["hi"], st["n_ninf"], n - st["n_ninf"] - st["n_pinf"]]
+                    open_[(g, r)] = (st["lo"], st["hi"], st["n_ninf"])
 
-    for _ in range(_MAX_PASSES):
-        for key, (lo, hi, _below, _size) in list(open_.items()):
+    while open_:
+        for key, (lo, hi, _below) in list(open_.items()):
             if lo == hi:
                 values[key] = lo
                 del open_[key]
         if not open_:
             break
-        windows = sorted({(g, lo, hi) for (g, _r), (lo, hi, _b, _s) in open_.items()})
-        small = [w for w in windows if _window_size(open_, w) <= fetch_limit]
-        large = [w for w in windows if w not in small]
-        if small:
-            cond = None
-            wid = None
-            for idx, (g, lo, hi) in enumerate(small):
-                m = (F.col("g") == F.lit(g)) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-                cond = m if cond is None else cond | m
-                wid = F.when(m, F.lit(idx)) if wid is None else wid.when(m, F.lit(idx))
-            got: dict[int, list[float]] = {}
-            for r in long.where(cond).select(wid.alias("w"), "v").collect():
-                got.setdefault(r["w"], []).append(r["v"])
-            for idx, w in enumerate(small):
-                vals = sorted(got.get(idx, []))
-                for key, (lo, hi, below, _s) in list(open_.items()):
-                    if (key[0], lo, hi) == w:
-                        values[key] = vals[key[1] - below]
-                        del open_[key]
-        if large:
-            cond = None
-            wid = None
-            bexpr = None
-            for idx, (g, lo, hi) in enumerate(large):
-                m = (F.col("g") == F.lit(g)) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-                cond = m if cond is None else cond | m
-                wid = F.when(m, F.lit(idx)) if wid is None else wid.when(m, F.lit(idx))
-                b = _bucket(F.col("v"), lo, hi, buckets)
-                bexpr = F.when(m, b) if bexpr is None else bexpr.when(m, b)
-            hist: dict[int, list] = {}
-            for r in (
-                long.where(cond)
-                .groupBy(wid.alias("w"), bexpr.alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-                .collect()
-            ):
-                hist.setdefault(r["w"], []).append(r)
-            for idx, w in enumerate(large):
-                rows = sorted(hist.get(idx, []), key=lambda r: r["b"])
-                for key, state in list(open_.items()):
-                    if (key[0], state[0], state[1]) != w:
-                        continue
-                    acc = state[2]
-                    for r in rows:
-                        if acc + r["n"] > key[1]:
-                            open_[key] = [r["lo"], r["hi"], acc, r["n"]]
-                            break
-                        acc += r["n"]
-    if open_:
-        raise RuntimeError("quantile search did not converge")
+        # Ranges searched in this pass: (column, lo, hi) -> number.
+        windows = {w: i for i, w in enumerate(sorted({(g, lo, hi) for (g, _r), (lo, hi, _b) in open_.items()}))}
+        hits = [
+            F.when(
+                (F.col("g") == F.lit(g)) & F.col("v").between(lo, hi),
+                F.struct(F.lit(i).alias("w"), _bucket(F.col("v"), lo, hi, buckets).alias("b")),
+            )
+            for (g, lo, hi), i in windows.items()
+        ]
+        # Two ranges of a column may share their border value.
+        found = long.select("v", F.explode(F.array(*hits)).alias("at")).where(F.col("at").isNotNull())
+        hist: dict[int, list[tuple]] = {}
+        for r in (
+            found.groupBy("at.w", "at.b").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        ).collect():
+            hist.setdefault(r["w"], []).append((r["b"], r["n"], r["lo"], r["hi"]))
+        for (g, rank), (lo, hi, below) in list(open_.items()):
+            below, lo, hi, _n = _holding(sorted(hist[windows[g, lo, hi]]), rank + 1, below)
+            open_[g, rank] = (lo, hi, below)
 
     out: dict[str, dict[float, float | None]] = {}
     for j, name in enumerate(names):
@@ -430,9 +349,3 @@ def exact_quantiles(
         out[name] = res
     return out
 
-
-def _window_size(open_: dict, w: tuple) -> int:
-    for (g, _r), (lo, hi, _b, size) in open_.items():
-        if (g, lo, hi) == w:
-            return size
-    return 0

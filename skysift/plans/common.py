@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysift.functions.photometry import MAG_COLUMNS, with_magnitudes
 from skysift.functions.selection import lrg_mask
 from skysift.sinks.parquet import stage
-from skysift.sinks.storage import fresh_path
-from skysift.sources.catalog import CATALOG, merged_catalog, read_table
+from skysift.sinks.storage import exists, fresh_path
+from skysift.sources.catalog import CATALOG, PREPARED, merged_catalog, read_table, table_path
 
 # Redshift limit of the LRG report and its panels.
 REPORT_Z_MAX = 1.3
@@ -36,13 +37,27 @@ def W1() -> Column:
     return F.col("wise_w1_mag")
 
 
+def _prepared(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The folder's prepared catalogue, if it has one."""
+    if not exists(spark, table_path(data_dir, PREPARED)):
+        return None
+    return read_table(spark, data_dir, PREPARED).drop("part")
+
+
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CATALOG)
+    """The catalogue without photometry from other tables. Rows of a prepared
+    catalogue are merged rows: one for each match in the photometry."""
+    prepared = _prepared(spark, data_dir)
+    if prepared is None:
+        return read_table(spark, data_dir, CATALOG)
+    return prepared.drop("wise_w1", "wise_w2", *MAG_COLUMNS)
 
 
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue with WISE photometry and all 15 AB magnitudes."""
-    return merged_catalog(spark, data_dir)
+    """The catalogue with WISE photometry and all 15 AB magnitudes: as prepared,
+    or else joined from the raw tables."""
+    prepared = _prepared(spark, data_dir)
+    return merged_catalog(spark, data_dir) if prepared is None else with_magnitudes(prepared)
 
 
 def lrg() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysift.functions.photometry import ab_magnitude, missing_magnitudes, with_magnitudes
-from skysift.operators.layout import key_range_filter, laid_out, part_counts
+from skysift.operators.layout import in_parts, key_range_filter, laid_out, part_counts
 from skysift.sinks import storage
 from skysift.sinks.parquet import PublishResult, publish, publish_each, read_current, versions, write_parquet
 from skysift.sinks.storage import fresh_path, list_dirs
@@ -72,21 +72,32 @@ def bake_magnitudes(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def _write_layout(df: DataFrame, out: str, n_parts: int) -> list[int]:
-    """Write the parts of `df` that `out` does not hold yet; returns the parts written."""
+    """Write the parts of `df` that `out` does not hold yet; returns the parts written.
+
+    A part is finished when its marker stands under `out`/_finished, which is
+    written after the part's files are complete. A finished layout reads no
+    data, a partial one only the key ranges of the missing parts."""
     spark = df.sparkSession
-    done = {int(d.split("=", 1)[1]) for d in storage.list_dirs(spark, out) if d.startswith("part=")}
-    rows = laid_out(df, n_parts)
-    if done:
-        rows = rows.where(~F.col("part").isin(sorted(done)))
+    markers = f"{out}/_finished"
+    if set(storage.list_dirs(spark, markers)) - {str(n_parts)}:
+        raise ValueError(f"{out} holds a layout with another number of parts")
+    done = {int(f.rsplit("=", 1)[1]) for f in storage.list_files(spark, f"{markers}/{n_parts}")}
+    missing = sorted(set(range(n_parts)) - done)
+    if not missing:
+        return []
+    rows = laid_out(df.where(in_parts(missing, n_parts)) if done else df, n_parts)
     (
-        rows.write.option("compression", "zstd")
+        rows.where(F.col("part").isin(missing))
+        .write.option("compression", "zstd")
         .option("parquet.block.row.count.limit", "100000")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part")
         .parquet(out)
     )
-    return sorted(set(range(n_parts)) - done)
+    for part in missing:
+        storage.touch(spark, f"{markers}/{n_parts}/part={part}")
+    return missing
 
 
 def partition_by_random_index(
@@ -129,8 +140,9 @@ def partition_sorted(spark: SparkSession, data_dir: str, n_parts: int = N_PARTS,
 
 def sorted_files_report(laid: DataFrame) -> DataFrame:
     """Per written file of a layout: part, rows, min/max key, rows out of order
-    and `sorted`. The check runs inside each file's scan task: a row is out of
-    order when its key is smaller than the previous row's key in the file."""
+    and `sorted`. A row is out of order when its key is smaller than the previous
+    row's key in the file; each file's keys are compared in one task, so its
+    size is bounded by what one task of the layout wrote."""
     files = laid.select(
         F.input_file_name().alias("file"),
         "part",

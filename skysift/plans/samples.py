@@ -13,21 +13,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.functions.photometry import with_magnitudes
-from skysift.functions.selection import apply_lrg_cuts, lrg_mask
-from skysift.operators.merge import merge_extra
-from skysift.operators.ordered import numbered, smallest_rows
+from skysift.functions.selection import all_of, apply_lrg_cuts, lrg_mask
+from skysift.operators.ordered import key_bound, numbered, smallest_rows
 from skysift.plans.common import (
     BASE_Z_MAX,
     PANEL_SAMPLE,
+    REPORT_VALUES,
     REPORT_Z_MAX,
     SAMPLE_ORDER,
     Z,
     catalog,
     merged,
-    staged_report_rows,
 )
-from skysift.sources.catalog import PHOTOMETRY, read_table
+from skysift.sinks.parquet import stage
+from skysift.sinks.storage import fresh_path
 
 # Columns of the survival study's base sample.
 SURVIVAL_COLUMNS = (
@@ -50,24 +49,42 @@ def first_merged_rows(spark: SparkSession, data_dir: str, n: int, condition: Col
     The left join with the photometry drops no catalogue row, so the n rows
     come from catalogue rows whose random key is at most that of the n-th one.
     Only those are joined, ties on the key included."""
-    rows = catalog(spark, data_dir)
+    rows, joined = catalog(spark, data_dir), merged(spark, data_dir)
     if condition is not None:
-        rows = rows.where(condition)
-    found, nulls, last = (
-        smallest_rows(rows, n, ["random_index", "galaxy_id", "halo_id"])
-        .agg(F.count(F.lit(1)), F.count_if(F.col("random_index").isNull()), F.max("random_index"))
-        .first()
-    )
-    if found == n and not nulls and n > 0:
-        rows = rows.where(F.col("random_index") <= F.lit(last))
-    return first_rows(with_magnitudes(merge_extra(rows, read_table(spark, data_dir, PHOTOMETRY))), n)
+        rows, joined = rows.where(condition), joined.where(condition)
+    bound = key_bound(rows, n, "random_index")
+    return first_rows(joined if bound is None else joined.where(bound), n)
+
+
+def first_chosen_rows(
+    spark: SparkSession, data_dir: str, n: int, choose: Callable[[DataFrame], DataFrame], reach: int = 16
+) -> DataFrame:
+    """The n rows first in key order among those that `choose`, which works row
+    by row, keeps of the merged catalogue.
+
+    How many rows pass is only known after the join. So the `reach` * n
+    catalogue rows of smallest random key are joined first, and eight times as
+    many whenever fewer than n of them pass, up to the whole catalogue. The
+    rows that pass are stored for the ordered search."""
+    rows, joined = catalog(spark, data_dir), merged(spark, data_dir)
+    while True:
+        bound = key_bound(rows, reach * n, "random_index")
+        chosen = stage(choose(joined if bound is None else joined.where(bound)), fresh_path(spark, "chosen_rows"))
+        if bound is None or chosen.count() >= n:
+            return first_rows(chosen, n)
+        reach *= 8
 
 
 def panel_sample(spark: SparkSession, data_dir: str, n: int = PANEL_SAMPLE) -> DataFrame:
-    """The n LRGs with z < 1.3 of smallest random key (null keys excluded),
-    searched over the staged selection (several passes, one join)."""
-    rows = staged_report_rows(spark, data_dir).where(F.col("random_index").isNotNull())
-    return first_rows(rows, n)
+    """The n LRGs with z < 1.3 of smallest random key (null keys excluded)."""
+    return first_chosen_rows(
+        spark,
+        data_dir,
+        n,
+        lambda rows: rows.where((Z() < F.lit(REPORT_Z_MAX)) & lrg_mask() & F.col("random_index").isNotNull()).select(
+            *dict.fromkeys(REPORT_VALUES + SAMPLE_ORDER)
+        ),
+    )
 
 
 def topk_random(spark: SparkSession, data_dir: str, k: int = 50_000) -> DataFrame:
@@ -86,12 +103,10 @@ def load_query(
     n: int = 50_000,
 ) -> DataFrame:
     """Composed load over the merged catalogue: filters (on every column), then
-    the selected columns, then `prepare` (which sees only those), then the n
+    the selected columns, then `prepare` (row by row; it sees only those), then the n
     rows of smallest random key (null keys last), returned in that order."""
     filters = list(filters) if filters is not None else [Z() < F.lit(REPORT_Z_MAX)]
     m = merged(spark, data_dir)
-    for f in filters:
-        m = m.where(f)
     missing = [c for c in select if c not in m.columns]
     if missing:
         raise ValueError(f"selected columns {missing} are not in the catalogue")
@@ -102,10 +117,12 @@ def load_query(
         except Exception as exc:
             raise ValueError(f"the prepare step needs columns outside the selection {list(select)}: {exc}") from exc
     carry = [k for k in SAMPLE_ORDER if k not in select]
-    rows = m.select(*select, *carry)
-    if prepare is not None:
-        rows = prepare(rows)
-    top = first_rows(rows, n)
+
+    def choose(rows: DataFrame) -> DataFrame:
+        rows = rows.where(all_of([F.lit(True), *filters])).select(*select, *carry)
+        return rows if prepare is None else prepare(rows)
+
+    top = first_chosen_rows(spark, data_dir, n, choose)
     return top.orderBy(*[F.col(k).asc_nulls_last() for k in SAMPLE_ORDER]).select(*select)
 
 

@@ -56,6 +56,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with the folders above it."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created in the same run."""
     fs, p = _fs(spark, path)

@@ -1,5 +1,5 @@
-"""Readers for the catalogue tables and the composed catalogue load."""
+"""Readers for the catalogue tables."""
 
-from skysift.sources.catalog import load, merged_catalog, preview_columns, read_table, table_path
+from skysift.sources.catalog import merged_catalog, preview_columns, read_table, table_path
 
-__all__ = ["load", "merged_catalog", "preview_columns", "read_table", "table_path"]
+__all__ = ["merged_catalog", "preview_columns", "read_table", "table_path"]

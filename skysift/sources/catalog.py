@@ -7,16 +7,14 @@ scan (PushedFilters, pruned ReadSchema).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.functions.photometry import with_magnitudes
-from skysift.functions.selection import all_of
 
 CATALOG = "galaxy_catalog"
 PHOTOMETRY = "wise_photometry"
+PREPARED = "prepared_catalog"
 HIST_ARCHIVE = "hist_archive"
 HIST_INDEX = "hist_index"
 SWEEP_GRID = "sweep_grid"
@@ -41,47 +39,6 @@ def merged_catalog(spark: SparkSession, data_dir: str, magnitudes: bool = True)
     return with_magnitudes(merged) if magnitudes else merged
 
 
-def load(
-    df: DataFrame,
-    filters: Sequence[Column] | None = None,
-    select: Sequence[str] | None = None,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
-    n_rows: int | None = None,
-    order_by: Sequence[str] | None = None,
-) -> DataFrame:
-    """Composed load: filters (which see every column), then the column
-    selection, then a frame-to-frame `prepare` step (which sees only the
-    selected columns), then the first `n_rows` rows.
-
-    With `order_by` the rows are the first in that order (ascending, nulls
-    last), computed exactly without gathering the frame in one task; without it
-    any `n_rows` rows are returned.
-    """
-    out = df
-    if filters:
-        out = out.where(all_of(filters))
-    if select is not None:
-        missing = [c for c in select if c not in out.columns]
-        if missing:
-            raise ValueError(f"selected columns {missing} are not in the catalogue")
-        out = out.select(*select)
-    if prepare is not None:
-        try:
-            out = prepare(out)
-        except Exception as exc:  # the prepare step may need a column that was not selected
-            raise ValueError(
-                f"the prepare step failed on the selected columns {out.columns}: {exc}"
-            ) from exc
-    if n_rows is not None:
-        if order_by:
-            from skysift.operators.ordered import smallest_rows
-
-            out = smallest_rows(out, n_rows, list(order_by))
-        else:
-            out = out.limit(n_rows)
-    return out
-
-
 def preview_columns(df: DataFrame) -> DataFrame:
     """One row per column in table order: position, name, Spark type and null
     count (NaN is not null), from a single aggregation over the table."""

@@ -5,8 +5,10 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
-from skysift.plans import preparation, statistics, streams
+from skysift.operators.histogram import UnevenAxis, hist1d, hist2d
+from skysift.plans import histograms, preparation, samples, selection, statistics, streams
 from skysift.plans.common import lrg_report_rows
 from skysift.sinks.histstore import load_saved, save_histogram
 from tests.helpers import assert_same_rows, spark_rows
@@ -67,3 +69,73 @@ def test_panel_density(spark, sf0001):
         own = got[got.panel == name].sort_values(["bx", "by"])
         assert (own["count"].to_numpy().reshape(200, 200) == want).all()
         assert set(own.n_total) == {fine.sum()}
+
+
+@pytest.mark.parametrize("closed_last", [True, False])
+def test_histograms_on_uneven_edges_match_numpy(spark, closed_last):
+    xe, ye = (0.0, 0.1, 0.5, 0.7, 3.0), (-1.0, 0.0, 10.0)
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.uniform(-1, 4, 500), xe, [np.nan, np.inf, -np.inf]])
+    y = rng.uniform(-2, 11, len(x)).round()
+    df = spark.createDataFrame([*zip(x.tolist(), y.tolist()), (None, 0.0)], "x double, y double")
+    fine = np.isfinite(x) & (closed_last | ((x != xe[-1]) & (y != ye[-1])))
+    alone = np.isfinite(x) & (closed_last | (x != xe[-1]))
+    one = hist1d(df, "x", UnevenAxis(xe, closed_last)).orderBy("bin").collect()
+    assert [r["count"] for r in one] == np.histogram(x[alone], xe)[0].tolist()
+    assert [(r.lo, r.hi) for r in one] == list(zip(xe, xe[1:])) and one[0].n_total == np.isfinite(x).sum()
+    two = hist2d(df, "x", "y", UnevenAxis(xe, closed_last), UnevenAxis(ye, closed_last)).orderBy("bx", "by").collect()
+    assert [r["count"] for r in two] == np.histogram2d(x[fine], y[fine], (xe, ye))[0].ravel().tolist()
+
+
+def test_analyses_read_a_prepared_catalogue_without_a_join(spark, sf0001, scratch):
+    preparation.prepare_catalog(spark, sf0001, n_parts=8, out=f"{scratch}/prepared_catalog.parquet")
+    for job in (histograms.hist2d_mag_z, statistics.survival_grid, selection.lrg_select):
+        got = job(spark, scratch)
+        assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+        assert_same_rows(spark_rows(got), spark_rows(job(spark, sf0001)))
+    total = statistics.row_count(spark, scratch).where("bucket is null").first().n_rows
+    assert total == preparation.merged_frame(spark, sf0001).count()
+    assert_same_rows(spark_rows(samples.head_ordered(spark, scratch, 100)), spark_rows(samples.head_ordered(spark, sf0001, 100)))
+
+
+def test_layout_rerun_writes_only_unfinished_parts(spark, sf0001, scratch):
+    out = f"{scratch}/layout"
+    rows = preparation.partition_by_random_index(spark, sf0001, 8, out).count()
+
+    def files():
+        return {p: sorted(os.listdir(f"{out}/part={p}")) for p in range(8)}
+
+    before = files()
+    assert preparation._write_layout(spark.read.parquet(f"{sf0001}/galaxy_catalog.parquet"), out, 8) == []
+    for p in (2, 3, 6):  # as if the job had stopped before these were complete
+        os.remove(f"{out}/_finished/8/part={p}")
+    assert preparation.partition_by_random_index(spark, sf0001, 8, out).count() == rows
+    assert {p for p, names in files().items() if names != before[p]} == {2, 3, 6}
+    with pytest.raises(ValueError, match="another number of parts"):
+        preparation.partition_by_random_index(spark, sf0001, 9, out)
+
+
+def near_rank(values, got, q):
+    """Whether `got` is a value whose rank is within a thousandth of q."""
+    values = np.sort(values)
+    first, last = np.searchsorted(values, got, "left") + 1, np.searchsorted(values, got, "right")
+    slack = 0.001 * len(values) + 1
+    return first <= last and first <= q * len(values) + slack and last >= q * len(values) - slack
+
+
+def test_approximate_quartiles_are_near_their_rank(spark, sf001):
+    rows = lrg_report_rows(spark, sf001).select(*statistics.SUMMARY_COLUMNS).toPandas()
+    for r in statistics.approx_summary_stats(spark, sf001).collect():
+        values = rows[r.column].dropna().to_numpy()
+        assert all(near_rank(values, r[f"p{q}"], q / 100) for q in (25, 50, 75))
+
+
+def test_approximate_panel_percentiles_are_near_their_rank(spark, sf001):
+    got = statistics.approx_percentile_range(spark, sf001).collect()
+    assert len({r.panel for r in got}) == 3
+    for panel in {r.panel for r in got}:
+        rows = getattr(statistics, panel)(spark, sf001).toPandas()
+        for r in got:
+            if r.panel == panel:
+                values = rows[r.axis].to_numpy()
+                assert near_rank(values, r.p01, 0.01) and near_rank(values, r.p99, 0.99)

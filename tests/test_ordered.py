@@ -1,5 +1,5 @@
 """Exact ordered selections and quantiles against brute force, including hot
-ties, NaN and null keys, with tiny limits so that every refinement path runs."""
+ties, NaN and null keys, also with few buckets so that searches take many passes."""
 
 import math
 import random
@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skysift.operators.ordered import _coarse_code, exact_quantiles, numbered, smallest_rows, take_any
+from skysift.operators.ordered import _coarse_code, exact_quantiles, key_bound, numbered, smallest_rows, take_any
 
 
 def sort_key(r):
@@ -45,32 +45,47 @@ def make_rows(n, seed):
 
 
 @pytest.mark.parametrize("k", [1, 7, 150, 400, 700, 2000])
-@pytest.mark.parametrize("exact_limit", [5, 40, 10_000])
-def test_smallest_rows_matches_sorting(spark, k, exact_limit):
+@pytest.mark.parametrize("buckets", [8, 4096])
+def test_smallest_rows_matches_sorting(spark, k, buckets):
     rows = make_rows(1000, seed=k)
     df = spark.createDataFrame(rows, "key double, gid long, hid long")
-    got = sorted((tuple(r) for r in smallest_rows(df, k, ["key", "gid", "hid"], exact_limit=exact_limit, buckets=8).collect()), key=sort_key)
+    got = sorted((tuple(r) for r in smallest_rows(df, k, ["key", "gid", "hid"], buckets=buckets).collect()), key=sort_key)
     want = sorted(rows, key=sort_key)[:k]
     assert len(got) == len(want)
     for a, b in zip(got, want):
         assert sort_key(a) == sort_key(b)
 
 
+def test_smallest_rows_tells_large_ids_and_tiny_numbers_apart(spark):
+    ids = [2**62 + i for i in range(50)] + [-(2**63), 2**63 - 1]
+    df = spark.createDataFrame([(i,) for i in ids], "gid long")
+    assert sorted(r.gid for r in smallest_rows(df, 20, ["gid"], buckets=4).collect()) == sorted(ids)[:20]
+    tiny = [i * 5e-324 for i in range(40)] + [-1e308, 1e308]
+    df = spark.createDataFrame([(v,) for v in tiny], "key double")
+    assert sorted(r.key for r in smallest_rows(df, 20, ["key"], buckets=4).collect()) == sorted(tiny)[:20]
+
+
+def test_key_bound_keeps_ties(spark):
+    df = spark.createDataFrame([(0.1,), (0.2,), (0.2,), (0.2,), (0.9,), (None,)], "key double")
+    assert [df.where(key_bound(df, k, "key")).count() for k in (1, 2, 4, 5)] == [1, 4, 4, 5]
+    assert key_bound(df, 6, "key") is None
+
+
 def test_smallest_rows_zero_and_all(spark):
     df = spark.createDataFrame([(1.0, 1), (None, 2)], "key double, gid long")
     assert smallest_rows(df, 0, ["key"]).count() == 0
     assert smallest_rows(df, 10, ["key"]).count() == 2
 
 
-@pytest.mark.parametrize("fetch_limit", [3, 50, 100_000])
-def test_exact_quantiles_match_numpy(spark, fetch_limit):
+@pytest.mark.parametrize("buckets", [4, 4096])
+def test_exact_quantiles_match_numpy(spark, buckets):
     rng = np.random.default_rng(3)
     a = list(rng.normal(size=500)) + [0.5] * 200 + [float("nan")] * 10 + [None] * 5 + [float("-inf"), float("inf")]
     b = [1.0, 2.0, 2.0, 7.0]
     rows = [(x, b[i] if i < len(b) else None) for i, x in enumerate(a)]
     df = spark.createDataFrame([(None if x is None else float(x), y) for x, y in rows], "a double, b double")
     qs = [0.01, 0.25, 0.5, 0.75, 0.99]
-    got = exact_quantiles(df, ["a", "b"], qs, fetch_limit=fetch_limit, buckets=4)
+    got = exact_quantiles(df, ["a", "b"], qs, buckets=buckets)
     va = np.array([x for x in a if x is not None and not math.isnan(x)])
     for q in qs:
         want = np.quantile(va, q)
@@ -97,7 +112,7 @@ def test_smallest_rows_inside_a_large_copy_group(spark, k):
     # Three keys below the group, then 3,000 copies of one row tied on every key.
     rows = [(0.1, 1, 1), (0.2, 2, 1), (0.2, 2, 2)] + [(0.5, 9, 9)] * 3000 + [(0.9, 3, 3)]
     df = spark.createDataFrame(rows, "key double, gid long, hid long").repartition(5)
-    got = sorted((tuple(r) for r in smallest_rows(df, k, ["key", "gid", "hid"], exact_limit=5, buckets=4).collect()), key=sort_key)
+    got = sorted((tuple(r) for r in smallest_rows(df, k, ["key", "gid", "hid"], buckets=4).collect()), key=sort_key)
     assert got == sorted(rows, key=sort_key)[:k]
 
 

@@ -90,3 +90,18 @@ def test_grouped_survival_reads_the_catalogue_once(spark, sf0001):
     # works from it, with no further catalogue scan or join.
     plan = physical(statistics.survival_report_by_bucket(spark, sf0001))
     assert not catalog_scans(plan) and "Left keys [2]: [galaxy_id" not in plan
+
+
+def test_ordered_sample_joins_only_rows_below_its_key(spark, sf0001):
+    scans = catalog_scans(physical(samples.first_merged_rows(spark, sf0001, 50)))
+    assert scans and all("LessThanOrEqual(random_index," in s for s in scans)
+
+
+def test_chosen_rows_are_found_below_a_rising_bound(spark, sf0001):
+    def bright(rows):
+        return rows.where("wise_w1_mag < 19").select("random_index", "galaxy_id", "halo_id", "wise_w1", "wise_w2")
+
+    for n in (3, 10**6):
+        got = samples.first_chosen_rows(spark, sf0001, n, bright, reach=1).collect()
+        want = bright(samples.merged(spark, sf0001)).orderBy("random_index", "galaxy_id", "halo_id").limit(n).collect()
+        assert want and sorted(got) == sorted(want)
