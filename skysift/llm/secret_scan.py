@@ -4,7 +4,8 @@ Known formats are found by pattern. Beyond them, a window slides over every
 long run of key-like characters and its Shannon entropy is kept up to date by
 adding the character that enters and removing the one that leaves. Windows
 above the threshold of their character class are reported, unless an
-allow-list names the string as harmless.
+allow-list names the string as harmless. Strings of letters are harmless if
+their letters follow each other as in words.
 """
 
 from __future__ import annotations
@@ -34,19 +35,35 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Character classes from narrow to wide, with the entropy (bits a character)
 #: that a window of WINDOW characters must reach.
 CLASSES = (
-    (re.compile(r"[0-9]+"), 9.0),
     (re.compile(r"[0-9a-fA-F]+"), 3.0),
     (re.compile(r"[A-Z0-9]+|[a-z0-9]+"), 3.5),
     (re.compile(r".+", re.S), 3.7),
 )
-#: Harmless strings: words (also joined by - or _), UUIDs, paths of words,
-#: words with a number at the end, and rows of one repeated group.
+#: Harmless strings: UUIDs, and rows of one repeated group.
 ALLOWED = re.compile(
-    r"[A-Za-z]+"
-    r"|(?:[A-Z]?[a-z]*[_/+=-]+|[A-Z]+[_/+=-]+)*(?:[A-Z]?[a-z]*|[A-Z]*)[0-9]{0,4}"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     r"|(.{1,6}?)\1{3,}.{0,5}"
 )
+#: Letters, also joined by - or _ or as a path, with a number at the end or
+#: none. They are harmless if they read as words.
+LETTERS = re.compile(r"[A-Za-z_/+=-]*+[0-9]{0,4}")
+#: Bits that a letter costs after another one, doubled, as digits of base 36:
+#: a row for the border of a word and for each of a to z, with a column for
+#: each. From English, German, French and Spanish words, accents removed.
+PAIRS = """
+v79888aab9ea98ab8f979bbcged 6fa98hfadaeb796gbh687adegcf 95ffh5gff6di6eg7gq8bd7kfkdi
+96jbg7ij47mabhi5gl9e8aklnio 56ghd4gge6eidef6fnbbg9hgifi 5bd9accceage9a6fcg579ddgbgf
+77jge68ei4il9hf6dm9ba8miieh 56dhf5idb8kebe98en8ac7lekgj 65hif5ije6lh9dc7im9da8jeqfk
+79b898b9hhgd9957ce978hbhfgc 84ege5kjf6gfkff6dlfdj6gglhj 64fgg6ge97mfcfd6cnba98hbneg
+65ffb5fdi5ig8ef7flhb99fiici 748gf5ggj6mieae77mgce9hhjhk 57g977c6g8gdfgc9hjh96behlee
+5ebaahdbgchc985dah68a9cdigg 85hdf6efb8pg8hi6aj6b98jhjfq 89khiekhkbkkhjhehffge1jdkhk
+66dcb4fcg6jddbc7fjba9aeflef 48g8g6gga7pcdfg9ahf969gfmdh 56ieg4gia6khdgh8gp8ab9jgkdd
+79aab7bbf9fc886faj678hegeef 95gfg3gil5llfge6focdgdjihhm 73hge5ifb6jhega7fnbcianghfk
+48d9d7dge6kgfdhc6ked6cifcdg 35eef8jek9ifc9a88nc9a9igjfh 64eef4iec7ihdgf8igggb7hbjfe
+"""
+_BITS = [[int(c, 36) / 2 for c in row] for row in PAIRS.split()]
+#: Bits by which a stretch of letters may cost more than letters drawn at random.
+UNLIKE_WORDS = 15.0
 _TERM = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -71,6 +88,24 @@ def random_spans(text: str, least: float) -> list[tuple[int, int]]:
     return spans
 
 
+def reads_as_words(text: str) -> bool:
+    """Does no stretch of the letters look drawn at random?
+
+    A running sum, never below 0, adds up what each letter costs beyond a
+    random one, so words around a random part do not hide it. Repeated letters
+    and steps of the alphabet add nothing.
+    """
+    extra, last = 0.0, 0
+    for char in text.lower() + " ":
+        letter = ord(char) - 96 if "a" <= char <= "z" else 0
+        if letter - last not in (0, 1):
+            extra = max(0.0, extra + _BITS[last][letter] - log2(27))
+            if extra >= UNLIKE_WORDS:
+                return False
+        last = letter
+    return True
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) by start, then kind: assign, access, hex, entropy."""
     found = []
@@ -80,7 +115,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
                 found.append((m.start(), order, m.end(), kind))
     known = sorted((s, e) for s, _, e, _ in found)
     for m in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(m[0]):
+        if ALLOWED.fullmatch(m[0]) or LETTERS.fullmatch(m[0]) and reads_as_words(m[0]):
             continue
         least = next(t for pattern, t in CLASSES if pattern.fullmatch(m[0]))
         for start, end in random_spans(m[0], least):

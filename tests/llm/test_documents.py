@@ -61,6 +61,20 @@ def test_secrets(spark):
     assert not any(got[i] for i in range(3, len(texts)))
 
 
+def test_random_letters_are_secrets_and_words_are_not():
+    # Keys made up for this test.
+    for key in ("qWcRkZpBvXmLtNsYdHfJ", "xkqvjzwpfmbtgrhcdlny", "QZXKVJWPFMBTGRHCDLNYSAOU", "home/user/qWcRkZpBvXmLtNsYdHfJ/file"):
+        assert [s[0] for s in secret_scan.find_secrets(f"see {key} here")] == ["entropy"]
+    words = "Donaudampfschifffahrtsgesellschaft getUserAccountNameByIdentifier docs/reference/chapter-one-introduction2024 "
+    assert not secret_scan.find_secrets(words + "abcdefghijklmnopqrstuvwxyz")
+    assert [s[0] for s in secret_scan.find_secrets("no 83749283748291048273")] == ["hex"]
+
+
+def test_rulers_with_a_number_end_at_once():
+    assert not secret_scan.find_secrets("-" * 40 + "12345")
+    secret_scan.find_secrets("-_" * 100_000 + "12345")
+
+
 def test_span_reports(spark, tmp_path):
     # Addresses, numbers and keys are made up for this test.
     texts = ["10.0.0.1 a@b.example 10.0.0.2", 'token: "abcdef-0123456789abcdef" AKIA' + "Z9" * 8, None]
