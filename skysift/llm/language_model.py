@@ -1,21 +1,21 @@
 """Score texts with a backoff n-gram model, as an automaton with failure arcs.
 
-A state stands for the last words read. If the model has an n-gram for the
-next word, the automaton follows its arc; if not, it takes the failure arc to
-the state with one word less, whose weight is the mass left for that case, and
-tries again. One pass over a text adds up its log-probability.
-
-All words of the corpus have a count, so the table of words has no bound: it
-never goes to one place. Documents are dealt into blocks of some megabytes,
-and each block meets the counts of just its own words. Longer n-grams are kept
-if they are frequent; how many can be is bounded by that frequency.
+A state stands for the last words read. The arc for the next word weighs how
+often the corpus has it after them; the failure arc leads to the state with
+one word less, with the mass that the prior leaves for it. A state of n
+occurrences gives the failure arc PRIOR / (n + PRIOR), so the counts of the
+n-grams are all that the model needs, and its probabilities add up to one.
+
+Every n-gram of the corpus is counted, once or a million times, and no table
+of them goes to one place. Documents are dealt into blocks of some megabytes.
+Each block sends the hashes of its n-grams, sorted, to the buckets that add
+them up, and gets back their totals in the same order.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from dataclasses import dataclass
-from math import ceil, log10
+from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skysift.llm.rows import SLICE_ROWS
-from skysift.sinks.storage import fresh_path
-
 ORDER = 3
-#: Least share of all tokens for an n-gram of two or more words, and for words
-#: in it. There are at most 1 / FREQUENT of each length.
-FREQUENT = 1 / 200_000
+#: Occurrences that the shorter state counts for, beside those of a state.
+PRIOR = 30.0
 #: Text that a block holds, in bytes.
 BLOCK_BYTES = 12_000_000
-DISCOUNT = 0.5
+#: Bits of an n-gram's hash.
+BITS = 56
 END = b"\n"  # no word has white space
+COUNTED = {"bucket": pa.int32(), "block": pa.int64(), "size": pa.int64(), "steps": pa.binary(), "counts": pa.binary()}
+TOTALS = {"block": pa.int64(), "bucket": pa.int32(), "size": pa.int64(), "totals": pa.binary()}
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -42,137 +41,135 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def word_key(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) >> 1
-
-
-@dataclass
-class Automaton:
-    """States are tuples of word numbers; () is the start of every backoff."""
-
-    words: dict[int, int]  # key of a frequent word -> its number
-    arcs: dict[tuple[int, ...], float]  # state and next word -> log10 p
-    failure: dict[tuple[int, ...], float]  # state -> log10 of the mass left
-    unseen: float  # log10 of N + V + 1
-
-    @classmethod
-    def build(cls, keys: list[int], counts: list[int], ngrams: dict[tuple[int, ...], int], total: int, distinct: int):
-        """Absolute discounting: what n-grams after a state give up goes to the
-        words that have none, in proportion to the next shorter state."""
-        unseen = log10(total + distinct + 1)
-        p = {(i,): (c + 1) / (total + distinct + 1) for i, c in enumerate(counts)}
-        known = {(i,): c for i, c in enumerate(counts)} | ngrams
-        after = defaultdict(list)
-        for gram in ngrams:
-            after[gram[:-1]].append(gram)
-        failure: dict[tuple[int, ...], float] = {}
-        for state in sorted(after, key=len):
-            if state not in known:
-                continue
-            here = {g: (ngrams[g] - DISCOUNT) / max(known[state], ngrams[g]) for g in after[state]}
-            scale = min(1.0, (1 - 1e-6) / sum(here.values()))
-            shorter = sum(cls._lookup(p, failure, g[1:]) for g in here)
-            left = (1 - scale * sum(here.values())) / max(1e-12, 1 - shorter)
-            failure[state] = log10(left)
-            p |= {g: scale * q for g, q in here.items()}
-        arcs = {g: log10(q) for g, q in p.items() if len(g) > 1}
-        return cls({k: i for i, k in enumerate(keys)}, arcs, failure, unseen)
-
-    @staticmethod
-    def _lookup(p, failure, gram) -> float:
-        weight = 0.0
-        while gram not in p:
-            weight += failure.get(gram[:-1], 0.0)
-            gram = gram[1:]
-        return p[gram] * 10**weight
-
-    def score(self, words: list[tuple[float, int]]) -> float:
-        """log10 p of a text; words: log10 p of each alone, and its number or -1."""
-        total, state = 0.0, ()
-        arcs, failure = self.arcs, self.failure
-        for alone, number in words:
-            while state:
-                step = arcs.get((*state, number))
-                if step is not None:
-                    break
-                total += failure[state]
-                state = state[1:]
-                while state and state not in failure:
-                    state = state[1:]
-            else:
-                step = alone
-            total += step
-            state = (*state, number)[-(ORDER - 1) :] if number >= 0 else ()
-            while state and state not in failure:
-                state = state[1:]
-        return total
-
-
-def _word_rows(counts: dict[int, Counter]) -> pa.RecordBatch:
-    rows = [(b, word_key(w), n) for b, c in counts.items() for w, n in c.items()]
-    block, word, n = zip(*rows) if rows else ((), (), ())
-    columns = [pa.array(block, pa.int64()), pa.array(word, pa.int64()), pa.array(n, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, names=["block", "word", "n"])
-
-
-def _count_words(batches):
-    """Training occurrences of all words of each block, those of other texts with 0."""
-    counts: dict[int, Counter] = defaultdict(Counter)
-    for batch in batches:
-        for start in range(0, batch.num_rows, SLICE_ROWS):
-            part = batch.slice(start, SLICE_ROWS)
-            for block, held_out, text in zip(*(part.column(c).to_pylist() for c in ("block", "held_out", "text"))):
-                if held_out:
-                    counts[block].update(dict.fromkeys(tokens_of(text), 0))
-                else:
-                    counts[block].update(tokens_of(text))
-    yield _word_rows(counts)
-
-
-def _frequent_ngrams(docs: DataFrame, keys: list[int], total: int) -> dict[tuple[int, ...], int]:
-    """Counts of n-grams of frequent words, for those that are frequent.
-
-    Tasks leave out n-grams below a quarter of the threshold among their own
-    tokens, so a count is short by a quarter of it at most.
+class _WordKeys(dict):
+    """Hashes of words, each made once."""
+
+    def __missing__(self, word: bytes) -> int:
+        key = self[word] = xxhash.xxh64_intdigest(word)
+        return key
+
+
+def _mix(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    mixed = before * np.uint64(0x9E3779B97F4A7C15) + word
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(29)
+
+
+def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Tokens of each text, each token's place in its text, and for each length
+    the hashes of the n-grams that end at a token (valid from place length - 1)."""
+    keys, lines = _WordKeys(), [tokens_of(t.as_py()) for t in texts]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    words = np.fromiter(map(keys.__getitem__, chain.from_iterable(lines)), np.uint64, int(sizes.sum()))
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    grams = [words]
+    for _ in range(1, ORDER):
+        grams.append(_mix(np.concatenate([words[:1], grams[-1][:-1]]), words))
+    return sizes, place, [g >> np.uint64(64 - BITS) for g in grams]
+
+
+def _valid(place: np.ndarray, grams: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([g[place >= i] for i, g in enumerate(grams)])
+
+
+def _first(ordered: np.ndarray) -> np.ndarray:
+    """Where a sorted array has a new value."""
+    return np.concatenate([np.ones(min(1, len(ordered)), bool), ordered[1:] != ordered[:-1]])
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed by byte position: high bytes of small numbers are all zero."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.Codec("zstd", 1).compress(planes.tobytes(), asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.Codec("zstd").decompress(packed, size * 8, asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<u8").ravel()
+
+
+def _count(texts: pa.Table, buckets: int) -> pa.Table:
+    """The different n-grams of a block by bucket, in order, with their
+    occurrences in training (0 for those of held-out texts alone)."""
+    sizes, place, grams = _ngrams(texts["text"])
+    held = np.repeat(texts["held_out"].to_numpy().astype(np.uint64), sizes)
+    marked = np.sort(_valid(place, [g << np.uint64(1) | held for g in grams]))
+    ordered = marked >> np.uint64(1)
+    starts = np.flatnonzero(_first(ordered))
+    counts = np.add.reduceat(1 - (marked & np.uint64(1)).astype(np.int64), starts)
+    ordered = ordered[starts]
+    borders = np.array([(i << BITS) // buckets for i in range(buckets)], np.uint64)
+    cuts = [*np.searchsorted(ordered, borders), len(ordered)]
+    block, rows = texts["block"][0].as_py(), []
+    for bucket, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        steps = np.diff(ordered[low:high], prepend=np.uint64(0))
+        rows.append((bucket, block, high - low, _pack(steps), _pack(counts[low:high])))
+    return _table(rows, COUNTED)
+
+
+def _table(rows: list[tuple], fields: dict[str, pa.DataType]) -> pa.Table:
+    columns = zip(*rows) if rows else [()] * len(fields)
+    return pa.table([pa.array(c, t) for c, t in zip(columns, fields.values())], names=list(fields))
+
+
+def _add_up(parts: pa.Table) -> pa.Table:
+    """For each block's n-grams of a bucket, their occurrences in all blocks."""
+    sizes = parts["size"].to_pylist()
+    keys = np.concatenate([np.cumsum(_unpack(s.as_py(), n), dtype=np.uint64) for s, n in zip(parts["steps"], sizes)])
+    counts = np.concatenate([_unpack(c.as_py(), n) for c, n in zip(parts["counts"], sizes)])
+    order = np.argsort(keys)
+    first = _first(keys[order])
+    totals = np.empty_like(counts)
+    if len(keys):
+        totals[order] = np.add.reduceat(counts[order], np.flatnonzero(first))[np.cumsum(first) - 1]
+    ends = np.cumsum(sizes)
+    rows = zip(parts["block"].to_pylist(), parts["bucket"].to_pylist(), sizes, (_pack(totals[e - n : e]) for e, n in zip(ends, sizes)))
+    return _table(list(rows), TOTALS)
+
+
+def probabilities(
+    seen: list[np.ndarray], place: np.ndarray, own: np.ndarray, total: int, distinct: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """p of each token alone, and after the words before it.
+
+    seen: for each length, occurrences of the n-gram that ends at the token.
+    own: how many of them are the token itself, which its state leaves out.
     """
-    base = len(keys) + 1
+    alone = p = (seen[0] + 1) / (total + distinct + 1)
+    for i in range(1, len(seen)):
+        state = np.concatenate([[0], seen[i - 1][:-1]])
+        step = (seen[i] - own + PRIOR * p) / (np.maximum(state - own, 0) + PRIOR)
+        p = np.where(place >= i, step, p)
+    return alone, p
+
+
+def _vocabulary(rows: DataFrame) -> tuple[int, int]:
+    """Tokens and different words of the training texts."""
 
-    def count(batches):
-        known, numbers = {k: i for i, k in enumerate(keys)}, {}
-        streams = []
+    def words(batches):
+        keys, n = _WordKeys(), 0
         for batch in batches:
             for text in batch.column(0):
-                for word in (words := tokens_of(text.as_py())):
-                    if word not in numbers:
-                        if len(numbers) > 500_000:
-                            numbers.clear()
-                        numbers[word] = known.get(word_key(word), -1)
-                streams.append(np.array([numbers.get(w, -1) for w in words] + [-1], np.int64))
-        row = np.concatenate([np.zeros(0, np.int64), *streams])
-        least = max(2, FREQUENT / 4 * len(row))
-        for order in range(2, ORDER + 1):
-            parts = [row[i : len(row) - order + 1 + i] for i in range(order)]
-            whole = np.all([p >= 0 for p in parts], axis=0)
-            code = np.zeros(int(whole.sum()), np.int64)
-            for p in parts:
-                code = code * base + p[whole]
-            code, n = np.unique(code, return_counts=True)
-            code, n = code[n >= least], n[n >= least]
-            columns = [pa.array(np.full(len(n), order)), pa.array(code), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, names=["size", "code", "n"])
-
-    found = (
-        docs.where("not held_out").select("text").mapInArrow(count, "size long, code long, n long")
-        .groupBy("size", "code").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2, FREQUENT * total))
-    )
-    out = {}
-    for r in found.toLocalIterator():
-        gram, code = [], r.code
-        for _ in range(r["size"]):
-            code, last = divmod(code, base)
-            gram.append(last)
-        out[tuple(reversed(gram))] = r.n
-    return out
+                line = tokens_of(text.as_py())
+                n += len(line)
+                for word in line:
+                    keys[word]
+                if len(keys) > 1_000_000:
+                    yield found(keys, n)
+                    keys, n = _WordKeys(), 0
+        yield found(keys, n)
+
+    def found(keys, n):
+        # One row carries the number of tokens.
+        words = np.fromiter(keys.values(), np.uint64, len(keys)).view(np.int64)
+        tokens = np.zeros(len(words), np.int64)
+        tokens[:1] = n
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(tokens)], names=["word", "n"])
+
+    counted = rows.where("not held_out").select("text").mapInArrow(words, "word long, n long")
+    by_word = counted.groupBy("word").agg(F.sum("n").alias("n"))
+    return by_word.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
 
 def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -180,10 +177,12 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
 
     Returns id, held_out, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (log10 p with words alone, one added
-    to each count) and score (log10 p by the automaton). A null or empty text
-    is one end. A null condition counts as false. Every row is scored whole.
+    to each count) and score (log10 p by the automaton). In a training
+    document, a token does not count as its own evidence for what follows the
+    words before it, so its score compares with that of a held-out one. A null
+    or empty text is one end. A null condition counts as false. Every row is
+    scored whole.
     """
-    spark = docs.sparkSession
     rows = docs.select(
         F.col(f"`{id_col}`").alias("id"),
         F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"),
@@ -191,45 +190,46 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
     )
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, ceil(size / BLOCK_BYTES))
+    total, distinct = _vocabulary(rows)
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition(blocks, "block")
 
-    path = fresh_path(spark, "words")
-    dealt.mapInArrow(_count_words, "block long, word long, n long").write.parquet(path)
-    words = spark.read.parquet(path)
-    path = fresh_path(spark, "word-counts")
-    words.groupBy("word").agg(F.sum("n").alias("count")).write.parquet(path)
-    counts = spark.read.parquet(path).where("count > 0")
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = sorted(counts.where(F.col("count") >= max(2, FREQUENT * total)).collect())
-    keys, known = [r.word for r in frequent], [r["count"] for r in frequent]
-    model = spark.sparkContext.broadcast(
-        Automaton.build(keys, known, _frequent_ngrams(rows, keys, total), total, distinct)
-    )
-    own = words.select("block", "word").join(counts, "word")
+    def count(texts: pa.Table) -> pa.Table:
+        return _count(texts, blocks)
 
+    counted = dealt.groupBy("block").applyInArrow(count, "bucket int, block long, size long, steps binary, counts binary")
+    totals = (
+        counted.repartition(blocks, "bucket").groupBy("bucket")
+        .applyInArrow(_add_up, "block long, bucket int, size long, totals binary")
+        .repartition(blocks, "block")
+    )
     fields = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     schema = StructType([docs.schema[id_col], *StructType.fromDDL(fields).fields])
 
-    def run(texts: pa.Table, own: pa.Table) -> pa.Table:
-        automaton = model.value
-        seen = dict(zip(own["word"].to_pylist(), own["count"].to_pylist()))
-        memory: dict[bytes, tuple[float, int]] = {}
-        nothing, out = -automaton.unseen, []
-        for held, text in zip(texts["held_out"].to_pylist(), texts["text"]):
-            line = []
-            for word in tokens_of(text.as_py()):
-                entry = memory.get(word)
-                if entry is None:
-                    key = word_key(word)
-                    alone = log10(seen.get(key, 0) + 1) + nothing
-                    entry = memory[word] = alone, automaton.words.get(key, -1)
-                line.append(entry)
-            base = sum(e[0] for e in line)
-            n_known = sum(e[0] > nothing for e in line)
-            out.append((held, len(line), n_known, total, base, automaton.score(line)))
-        columns = list(zip(*out)) if out else [()] * 6
-        kinds = [pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-        made = [pa.array(c, k) for c, k in zip(columns, kinds)]
+    def run(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        sizes, place, grams = _ngrams(texts["text"])
+        keys = _valid(place, grams)
+        order = np.argsort(keys)
+        parts = totals.sort_by("bucket")
+        known = [_unpack(t.as_py(), n) for t, n in zip(parts["totals"], parts["size"].to_pylist())]
+        found = np.empty(len(keys), np.int64)
+        found[order] = np.concatenate(known)[np.cumsum(_first(keys[order])) - 1]
+        seen, at = [], 0
+        for i in range(ORDER):
+            valid = place >= i
+            seen.append(np.zeros(len(place), np.int64))
+            seen[i][valid] = found[at : at + int(valid.sum())]
+            at += int(valid.sum())
+        held = texts["held_out"].to_numpy()
+        alone, p = probabilities(seen, place, np.repeat(~held.astype(bool), sizes).astype(np.int64), total, distinct)
+        starts = np.cumsum(sizes) - sizes
+        made = [
+            pa.array(held, pa.bool_()),
+            pa.array(sizes),
+            pa.array(np.add.reduceat((seen[0] > 0).astype(np.int64), starts)),
+            pa.array(np.full(len(sizes), total, np.int64)),
+            pa.array(np.add.reduceat(np.log10(alone), starts)),
+            pa.array(np.add.reduceat(np.log10(p), starts)),
+        ]
         return pa.Table.from_arrays([texts["id"].combine_chunks(), *made], names=schema.fieldNames())
 
-    return dealt.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(run, schema)
+    return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(run, schema)

@@ -3,22 +3,54 @@
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skysift.llm import language_model as lm
 
 
+def ngram_counts(lines):
+    return Counter(tuple(line[i - n : i]) for line in lines for n in (1, 2, 3) for i in range(n, len(line) + 1))
+
+
+def direct(counts, line, own, total, distinct):
+    """log10 p of a line of tokens, one n-gram after the other."""
+    score = 0.0
+    for i in range(len(line)):
+        p = (counts[tuple(line[i : i + 1])] + 1) / (total + distinct + 1)
+        for n in range(1, min(i, 2) + 1):
+            state, gram = tuple(line[i - n : i]), tuple(line[i - n : i + 1])
+            p = (counts[gram] - own + lm.PRIOR * p) / (max(counts[state] - own, 0) + lm.PRIOR)
+        score += log10(p)
+    return score
+
+
 def test_probabilities_add_up_to_one():
-    counts, grams = [50, 30, 20], {(0, 1): 20, (1, 2): 12, (0, 1, 2): 9, (2, 0): 3, (0, 0): 5}
-    model = lm.Automaton.build([7, 8, 9], counts, grams, 100, 3)
-    alone = [log10(c + 1) - model.unseen for c in counts]
-    rest = (log10(1) - model.unseen, -1)  # a word that training lacks
-    for history in ([], [0], [1], [2], [0, 1], [0, 0], [2, 0], [1, 2]):
-        before = [(alone[i], i) for i in history]
-        start = model.score(before)
-        words = [(alone[i], i) for i in range(3)] + [rest]
-        assert sum(10 ** (model.score([*before, w]) - start) for w in words) == pytest.approx(1)
+    lines = [lm.tokens_of(t) for t in ("a b c a b", "a b a", "c c b a b c", "b", "")]
+    counts = ngram_counts(lines)
+    words = sorted({w for line in lines for w in line})
+    total = sum(map(len, lines))
+    for history in ([], [b"a"], [b"b"], [b"c"], [b"a", b"b"], [b"c", b"c"], [b"b", b"b"], [b"new", b"a"]):
+        p = 0.0
+        for word in [*words, b"new"]:
+            line = [*history, word]
+            seen = [np.array([counts[tuple(line[max(0, i - n) : i + 1])] if i >= n else 0 for i in range(len(line))]) for n in range(3)]
+            p += lm.probabilities(seen, np.arange(len(line)), np.zeros(len(line), int), total, len(words))[1][-1]
+        assert p == pytest.approx(1)
+
+
+def test_rare_ngrams_count_whole_in_any_number_of_blocks(spark, monkeypatch):
+    texts = [f"w{i % 97} w{i % 89} w{i % 83} w{i % 7} w{i % 5}" for i in range(900)] + ["one rare phrase"] * 2 + ["", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lines = [lm.tokens_of(t) for t in texts]
+    train = [line for i, line in enumerate(lines) if i % 7 != 2]
+    counts, total = ngram_counts(train), sum(map(len, train))
+    distinct = len({w for line in train for w in line})
+    for size in (10**9, 3_000):  # one block, then several
+        monkeypatch.setattr(lm, "BLOCK_BYTES", size)
+        got = {r.doc_id: r.score for r in lm.score(rows, F.col("doc_id") % 7 == 2).collect()}
+        assert got == pytest.approx({i: direct(counts, line, int(i % 7 != 2), total, distinct) for i, line in enumerate(lines)})
 
 
 def test_scores(spark):
