@@ -31,7 +31,7 @@ SUPPORT = 3
 SENT_SLOTS = 200_000
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
-LABELS = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+LABELS = re.compile(r"""(?i)(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
@@ -41,7 +41,9 @@ INLINE = {
 #: Elements that end by themselves when the next block begins.
 OPEN_ENDED = {"p", "li", "dt", "dd"}
 LEFT_OUT = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "svg", "menu"}
-#: Words in class, id or role that name something beside the text.
+#: Elements whose id names their subject when they stand in an article.
+TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
+#: Whole names in class, id or role of something beside the text.
 SIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies disqus footer form login menu modal nav navbar navigation newsletter notice"
@@ -50,22 +52,24 @@ SIDE_WORDS = set(
 
 
 class Block:
-    """A run of text between block borders: its slot, its words, in the article?"""
+    """A run of text between block borders: its slot, its words, and whether it is
+    in an article (2), in one inside a wrapper that seems beside the text (1) or in none (0)."""
 
     __slots__ = ("path", "parts", "main")
 
-    def __init__(self, path: str, main: bool):
+    def __init__(self, path: str, main: int):
         self.path, self.main, self.parts = path, main, []
 
 
 def read_page(html: str) -> tuple[list[Block], Counter]:
     """Blocks of text in page order, and how often each element path occurs."""
-    blocks, paths = [Block("", False)], Counter()
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, left out, in the article
+    blocks, paths = [Block("", 0)], Counter()
+    # Tag, path, left out (2: by an element such as nav, 1: by a mere wrapper), in an article (as in Block).
+    stack: list[tuple[str, str, int, int]] = []
     at, size = 0, len(html)
 
     def state():
-        return stack[-1][1:] if stack else ("", False, False)
+        return stack[-1][1:] if stack else ("", 0, 0)
 
     def add(text):
         if text and not state()[1]:
@@ -104,14 +108,19 @@ def read_page(html: str) -> tuple[list[Block], Counter]:
                 while stack and stack[-1][0] in OPEN_ENDED | INLINE and any(s[0] in OPEN_ENDED for s in stack[-8:]):
                     stack.pop()
             path, out, main = state()
-            labels = re.findall(r"[a-z]+", " ".join("".join(x) for x in LABELS.findall(attributes)).lower())
+            named = [(x[0].lower(), "".join(x[1:]).lower()) for x in LABELS.findall(attributes)] if attributes else []
+            labels = re.findall(r"[a-z]+", " ".join(v for _, v in named)) if named else []
             if len(stack) < 100:
                 path = f"{path}/{tag}.{'.'.join(labels)}" if labels else f"{path}/{tag}"
-            beside = tag in LEFT_OUT or tag == "header" and not main or not SIDE_WORDS.isdisjoint(labels)
-            if tag in ("html", "body", "article", "main"):
-                beside = False
-            main = main or tag in ("article", "main") or "main" in labels and "role" in attributes
-            stack.append((tag, path, out or beside, main))
+            if tag in ("article", "main") or any(n == "role" and "main" in v.split() for n, v in named):
+                out, main = (0, 1) if out == 1 else (out, main or 2)
+            elif tag in LEFT_OUT and tag != "form" or tag == "header" and not main:
+                out = 2
+            elif tag not in ("html", "body"):
+                names = {w for n, v in named if not (n == "id" and main and tag in TITLED) for w in v.split()}
+                if tag == "form" or not SIDE_WORDS.isdisjoint(names):
+                    out = out or 1
+            stack.append((tag, path, out, main))
             paths[path] += 1
         if tag not in INLINE:
             path, _, main = state()
@@ -128,13 +137,14 @@ def _words(block: Block) -> str:
 
 
 def main_text(html: str, template: set[int]) -> str:
-    """Text of the article or, without one, of all slots but the template's."""
-    blocks, _ = read_page(html)
-    if any(b.main for b in blocks):
-        blocks = [b for b in blocks if b.main]
-    else:
-        blocks = [b for b in blocks if _hash(b.path) not in template]
-    return " ".join(filter(None, map(_words, blocks)))
+    """Text of the article or, without one, of all slots but the template's.
+
+    An article inside a wrapper that seems beside the text counts if no other has text.
+    """
+    texts = [(b, words) for b in read_page(html)[0] if (words := _words(b))]
+    if article := max((b.main for b, _ in texts), default=0):
+        return " ".join(words for b, words in texts if b.main == article)
+    return " ".join(words for b, words in texts if _hash(b.path) not in template)
 
 
 def host_of(url):

@@ -183,6 +183,19 @@ def test_importance_resampling(spark):
     assert [quality.kth_greatest(values, "v", k) for k in range(1, 8)] == [1e9, 7, 5, 5, 5, 0.25, -3]
 
 
+def test_names_that_only_contain_a_side_word_keep_their_text():
+    def text(html):
+        return page_text.main_text(html, set())
+
+    article = "<article>a<section id='related-work'>b</section><h2 id=search>c</h2><section id=comments>d</section></article>"
+    assert text(article) == "a b c d"
+    for wrapper in ("div class='has-sidebar'", "div class=modal", "form id=page"):
+        assert text(f"<{wrapper}>{article}</{wrapper.split()[0]}>") == "a b c d"
+    assert text(f"{article}<div class='wide related'><article>teaser</article></div>") == "a b c d"
+    assert text("<article>a<div class=comments><article>reply</article></div></article>") == "a"
+    assert text("<aside><article>teaser</article></aside><p data-id=search>own</p><div id=search>find</div>") == "own"
+
+
 def test_page_text(spark):
     article = "<div class='menu'>Menu</div><article><h1>T&amp;C</h1><p>one <b>t</b>wo<p>three<br>four<!-- x --><form>f</form></article><footer>end"
     plain = "<html><body><div class=top>Site name</div><div class=body><p>text {}</p></div><div class=low>All rights</div></body></html>"
