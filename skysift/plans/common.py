@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skysift.functions.photometry import MAG_COLUMNS, with_magnitudes
 from skysift.functions.selection import lrg_mask
+from skysift.plans.preparation import finished_catalog
 from skysift.sinks.parquet import stage
 from skysift.sinks.storage import exists, fresh_path
 from skysift.sources.catalog import CATALOG, PREPARED, merged_catalog, read_table, table_path
@@ -38,16 +39,15 @@ def W1() -> Column:
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The folder's prepared catalogue, if it has one."""
-    if not exists(spark, table_path(data_dir, PREPARED)):
-        return None
-    return read_table(spark, data_dir, PREPARED).drop("part")
+    """The folder's prepared catalogue, if it has a finished one."""
+    return finished_catalog(spark, table_path(data_dir, PREPARED))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue without photometry from other tables. Rows of a prepared
-    catalogue are merged rows: one for each match in the photometry."""
-    prepared = _prepared(spark, data_dir)
+    """The catalogue without photometry from other tables. Only a folder without
+    the raw table gives the rows of its prepared catalogue, which are merged
+    rows: one for each match in the photometry."""
+    prepared = None if exists(spark, table_path(data_dir, CATALOG)) else _prepared(spark, data_dir)
     if prepared is None:
         return read_table(spark, data_dir, CATALOG)
     return prepared.drop("wise_w1", "wise_w2", *MAG_COLUMNS)

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skysift.functions.binning import part_index
 from skysift.functions.photometry import ab_magnitude, missing_magnitudes, with_magnitudes
-from skysift.operators.layout import in_parts, key_range_filter, laid_out, part_counts
+from skysift.operators.layout import KEY, in_parts, key_range_filter, laid_out, part_counts
 from skysift.sinks import storage
-from skysift.sinks.parquet import PublishResult, publish, publish_each, read_current, versions, write_parquet
+from skysift.sinks.parquet import PublishResult, new_version_name, publish, publish_each, read_current, versions, write_parquet
 from skysift.sinks.storage import fresh_path, list_dirs
 from skysift.sources.catalog import CATALOG, merged_catalog, read_table
 
@@ -164,13 +165,33 @@ def sorted_files_report(laid: DataFrame) -> DataFrame:
 
 def prepare_catalog(spark: SparkSession, data_dir: str, n_parts: int = N_PARTS, out: str | None = None) -> DataFrame:
     """Merge, bake all 15 magnitudes and lay out by random-key ranges, as one
-    job written to a new path; a rerun after a stop writes only missing parts."""
+    job written to a new path; a rerun after a stop writes only missing parts.
+
+    Rows without a key in [0, 1] belong to no part. They are kept beside the
+    parts, for `finished_catalog`."""
     out = out or fresh_path(spark, "prepared")
     baked = with_magnitudes(merged_frame(spark, data_dir))
     _write_layout(baked, out, n_parts)
+    if not storage.list_files(spark, f"{out}/_finished_unkeyed"):
+        name = new_version_name()
+        write_parquet(baked.where(part_index(KEY, n_parts).isNull()), f"{out}/_unkeyed/{name}")
+        storage.touch(spark, f"{out}/_finished_unkeyed/{name}")
     return _read_back(spark, out, baked.columns + ["part"])
 
 
+def finished_catalog(spark: SparkSession, path: str) -> DataFrame | None:
+    """All merged rows of the prepared catalogue at `path`, with or without a
+    usable key; None unless every part of it is finished."""
+    unkeyed = storage.list_files(spark, f"{path}/_finished_unkeyed")
+    layouts = storage.list_dirs(spark, f"{path}/_finished")
+    if not unkeyed or len(layouts) != 1:
+        return None
+    done = {f.rsplit("/", 1)[1] for f in storage.list_files(spark, f"{path}/_finished/{layouts[0]}")}
+    if not done >= {f"part={i}" for i in range(int(layouts[0]))}:
+        return None
+    return spark.read.parquet(path).drop("part").unionByName(spark.read.parquet(f"{path}/_unkeyed/{unkeyed[0].rsplit('/', 1)[1]}"))
+
+
 def write_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the catalogue as zstd Parquet (row groups <= 100,000 rows) to a new
     path and read it back."""

@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skysift.operators.histogram import UnevenAxis, hist1d, hist2d
 from skysift.plans import histograms, preparation, samples, selection, statistics, streams
@@ -98,6 +99,23 @@ def test_analyses_read_a_prepared_catalogue_without_a_join(spark, sf0001, scratc
     assert_same_rows(spark_rows(samples.head_ordered(spark, scratch, 100)), spark_rows(samples.head_ordered(spark, sf0001, 100)))
 
 
+def test_a_prepared_catalogue_changes_no_result(spark, sf0001, scratch):
+    rows, key = spark.read.parquet(f"{sf0001}/galaxy_catalog.parquet"), F.col("random_index")
+    odd = F.when(F.col("galaxy_id") % 5 == 0, None).when(F.col("galaxy_id") % 5 == 1, key + 2).otherwise(key)
+    rows.withColumn("random_index", odd).write.parquet(f"{scratch}/galaxy_catalog.parquet")
+    photometry = spark.read.parquet(f"{sf0001}/wise_photometry.parquet")
+    photometry.union(photometry.limit(50)).write.parquet(f"{scratch}/wise_photometry.parquet")
+    jobs = (statistics.row_count, statistics.panel_density, selection.lrg_select)
+    want = [spark_rows(job(spark, scratch)) for job in jobs]
+    out = f"{scratch}/prepared_catalog.parquet"
+    preparation.prepare_catalog(spark, scratch, n_parts=4, out=out)
+    assert preparation.finished_catalog(spark, out).count() == preparation.merged_frame(spark, scratch).count()
+    for job, rows in zip(jobs, want):
+        assert_same_rows(spark_rows(job(spark, scratch)), rows)
+    os.remove(f"{out}/_finished/4/part=2")  # as if the job had stopped before
+    assert preparation.finished_catalog(spark, out) is None
+
+
 def test_layout_rerun_writes_only_unfinished_parts(spark, sf0001, scratch):
     out = f"{scratch}/layout"
     rows = preparation.partition_by_random_index(spark, sf0001, 8, out).count()
