@@ -1,8 +1,7 @@
 """Bin indices on fixed edges, as Column expressions.
 
-Equal bins on [lo, hi] use the edges e_i = lo + i*(hi - lo)/n, evaluated
-left to right as lo + (i*(hi - lo))/n, for i < n, and e_n = hi; with lo = 0
-and hi = 1 these are exactly i/n. A value x lies in
+Equal bins on [lo, hi] have the width s = (hi - lo)/n and the edges
+e_i = lo + i*s for i < n, and e_n = hi, in double precision. A value x lies in
 bin i when e_i <= x < e_{i+1}; with `closed_last` the last bin also holds
 x = hi (the numpy.histogram rule), without it every bin is half-open.
 
@@ -30,15 +29,16 @@ def bin_edges(lo: float, hi: float, n: int) -> list[float]:
         raise ValueError("need at least one bin")
     if not hi > lo:
         raise ValueError(f"empty range [{lo}, {hi}]")
-    return [lo + i * (hi - lo) / n for i in range(n)] + [float(hi)]
+    width = (hi - lo) / n
+    return [lo + i * width for i in range(n)] + [float(hi)]
 
 
 def edge_value(index: str | Column, lo: float, hi: float, n: int) -> Column:
     """Column with edge e_index of n equal bins on [lo, hi] (index 0..n)."""
     i = _c(index)
-    width = float(hi) - float(lo)
+    width = (float(hi) - float(lo)) / n
     return F.when(i == F.lit(n), F.lit(float(hi))).otherwise(
-        F.lit(float(lo)) + (i.cast("double") * F.lit(width)) / F.lit(float(n))
+        F.lit(float(lo)) + i.cast("double") * F.lit(width)
     )
 
 
@@ -76,7 +76,7 @@ def bin_index(x: str | Column, lo: float, hi: float, n: int, closed_last: bool =
         lo,
         hi,
         estimate=lambda v: F.floor((v - F.lit(lo)) * F.lit(scale)),
-        edge=lambda i: F.lit(lo) + (i.cast("double") * F.lit(hi - lo)) / F.lit(float(n)),
+        edge=lambda i: F.lit(lo) + i.cast("double") * F.lit((hi - lo) / n),
         closed_last=closed_last,
     )
 

@@ -320,8 +320,8 @@ def hist2d_sweep(
     j = counts.join(cfg, "p")
 
     def edge(i, n, lo, hi):
-        # e_i = lo + (i * (hi - lo)) / n, the last edge exactly hi (as bin_index).
-        return F.when(i == n, hi).otherwise(lo + (i.cast("double") * (hi - lo)) / n.cast("double"))
+        # e_i = lo + i * ((hi - lo) / n), the last edge exactly hi (as bin_index).
+        return F.when(i == n, hi).otherwise(lo + i.cast("double") * ((hi - lo) / n.cast("double")))
 
     return j.select(
         F.col("config_id").cast("int").alias("config_id"),

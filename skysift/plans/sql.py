@@ -45,10 +45,10 @@ REGION = "CASE WHEN dec_gal IS NULL THEN NULL WHEN dec_gal > 32.375e0 THEN 'nort
 
 def _edges(name: str, lo: str, hi: str, n: int) -> str:
     """Edge table `name(i, lo, hi)` of n equal bins on [lo, hi]."""
-    width = f"(({hi}) - ({lo}))"
+    width = f"((({hi}) - ({lo})) / {n}e0)"
     return (
-        f"{name} AS (SELECT i::INT AS i, ({lo}) + (i * {width}) / {n}e0 AS lo, "
-        f"CASE WHEN i = {n - 1} THEN ({hi}) ELSE ({lo}) + ((i + 1) * {width}) / {n}e0 END AS hi FROM range({n}) t(i))"
+        f"{name} AS (SELECT i::INT AS i, ({lo}) + i * {width} AS lo, "
+        f"CASE WHEN i = {n - 1} THEN ({hi}) ELSE ({lo}) + (i + 1) * {width} END AS hi FROM range({n}) t(i))"
     )
 
 
@@ -396,11 +396,11 @@ WRITE_ROUNDTRIP_SQL = "SELECT * FROM galaxy_catalog"
 _MAG_CASE = "CASE g.mag_col " + " ".join(f"WHEN '{f}_mag' THEN {f}_mag" for f in FLUX_COLUMNS) + " END"
 MAG_Z_SWEEP_SQL = (
     f"WITH {MERGED_CTE}, "
-    "ex AS (SELECT g.config_id, i::INT AS i, 0e0 + (i * (g.z_max - 0e0)) / g.x_bins AS lo, CASE WHEN i = g.x_bins - 1 "
-    "THEN g.z_max ELSE 0e0 + ((i + 1) * (g.z_max - 0e0)) / g.x_bins END AS hi FROM sweep_grid g CROSS JOIN range(1000) t(i) "
+    "ex AS (SELECT g.config_id, i::INT AS i, i * (g.z_max / g.x_bins) AS lo, CASE WHEN i = g.x_bins - 1 "
+    "THEN g.z_max ELSE (i + 1) * (g.z_max / g.x_bins) END AS hi FROM sweep_grid g CROSS JOIN range(1000) t(i) "
     "WHERE i < g.x_bins), "
-    "ey AS (SELECT g.config_id, i::INT AS i, g.mag_min + (i * (g.mag_max - g.mag_min)) / g.y_bins AS lo, "
-    "CASE WHEN i = g.y_bins - 1 THEN g.mag_max ELSE g.mag_min + ((i + 1) * (g.mag_max - g.mag_min)) / g.y_bins END AS hi "
+    "ey AS (SELECT g.config_id, i::INT AS i, g.mag_min + i * ((g.mag_max - g.mag_min) / g.y_bins) AS lo, "
+    "CASE WHEN i = g.y_bins - 1 THEN g.mag_max ELSE g.mag_min + (i + 1) * ((g.mag_max - g.mag_min) / g.y_bins) END AS hi "
     "FROM sweep_grid g CROSS JOIN range(1000) t(i) WHERE i < g.y_bins), "
     f"pts AS (SELECT g.config_id, g.x_bins, g.y_bins, m.true_redshift_gal AS x, {_MAG_CASE} AS y FROM m CROSS JOIN "
     f"sweep_grid g WHERE NOT g.lrg_cut OR {LRG_RULE}), "

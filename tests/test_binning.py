@@ -42,8 +42,7 @@ def check(spark, lo, hi, n):
 def test_edges_follow_the_formula():
     e = bin_edges(0.0, 1.3, 200)
     assert len(e) == 201 and e[0] == 0.0 and e[-1] == 1.3
-    assert e[112] == (112 * 1.3) / 200
-    assert bin_edges(0.0, 1.0, 100)[3] == 3 / 100
+    assert e[112] == 112 * (1.3 / 200) == 0.7280000000000001
 
 
 def test_bins_on_every_edge(spark):
@@ -51,6 +50,11 @@ def test_bins_on_every_edge(spark):
         check(spark, lo, hi, n)
 
 
+def test_value_just_below_an_edge(spark):
+    # Edge 112 is 0.7280000000000001, the double above 0.728.
+    assert spark.range(1).select(bin_index(F.lit(0.728), 0.0, 1.3, 200)).first()[0] == 111
+
+
 def test_random_values_match_brute_force(spark):
     rng = np.random.default_rng(7)
     xs = list(rng.uniform(-0.2, 1.5, 2000)) + [round(v, 6) for v in rng.uniform(0, 1.3, 2000)]

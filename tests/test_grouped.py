@@ -8,7 +8,7 @@ import math
 import random
 
 from skysift.functions.binning import bin_edges
-from skysift.operators.histogram import Axis, hist2d_grouped
+from skysift.operators.histogram import Axis, SweepConfig, hist2d_grouped, hist2d_sweep
 from skysift.plans.statistics import band_coverage
 
 NAN, INF = float("nan"), float("inf")
@@ -42,6 +42,43 @@ def test_hist2d_grouped_matches_brute_force(spark):
     assert got == want
 
 
+def test_sweep_matches_brute_force(spark):
+    rnd = random.Random(5)
+    configs = [
+        SweepConfig(1, 1.0, 14.0, 20.0, "m1", 3, 4, False),
+        SweepConfig(2, 2.0, 14.0, 20.0, "m1", 3, 4, True),
+        SweepConfig(3, 1.0, 15.0, 16.0, "m2", 5, 2, False),
+        SweepConfig(9, 1.0, 14.0, 20.0, "m1", 3, 4, False),  # repeats the first
+    ]
+    special = [0.0, 1 / 3, 1.0, 2.0, 14.0, 15.5, 20.0, NAN, INF, -INF, None]
+    rows = [
+        (
+            rnd.choice(special + [rnd.uniform(-0.1, 2.2)] * 9),
+            rnd.choice(special + [rnd.uniform(13, 21)] * 9),
+            rnd.choice(special + [rnd.uniform(14.8, 16.2)] * 9),
+            rnd.random() < 0.4,
+        )
+        for _ in range(900)
+    ]
+    df = spark.createDataFrame(rows, "z double, m1 double, m2 double, lrg boolean")
+    got = {
+        (r["config_id"], r["bx"], r["by"]): (r["x_lo"], r["x_hi"], r["y_lo"], r["y_hi"], r["count"])
+        for r in hist2d_sweep(df, configs, z="z", lrg=df["lrg"]).collect()
+    }
+    want = {}
+    for c in configs:
+        ex, ey = bin_edges(0.0, c.z_max, c.x_bins), bin_edges(c.mag_min, c.mag_max, c.y_bins)
+        cells = [
+            (py_bin(z, 0.0, c.z_max, c.x_bins), py_bin(m1 if c.mag_col == "m1" else m2, c.mag_min, c.mag_max, c.y_bins))
+            for z, m1, m2, lrg in rows
+            if lrg or not c.lrg_cut
+        ]
+        for i in range(c.x_bins):
+            for j in range(c.y_bins):
+                want[c.config_id, i, j] = (ex[i], ex[i + 1], ey[j], ey[j + 1], cells.count((i, j)))
+    assert got == want
+
+
 def test_band_coverage_per_key(spark):
     fluxes = [1.0, 0.0, -1.0, NAN, INF, -INF, None, 2.5]
     rows = [(b, f) for b in (1, 2) for f in fluxes] + [(2, 3.0)]
