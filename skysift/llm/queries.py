@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.llm import bpe, contamination, language_model, near_duplicates, page_text, personal_data, quality, quality_rules, secret_scan
+from skysift.llm import (
+    bpe,
+    contamination,
+    language_model,
+    mixing,
+    near_duplicates,
+    page_text,
+    personal_data,
+    quality,
+    quality_rules,
+    secret_scan,
+    whitening,
+)
 
 TOKEN_BUDGET = 1024
 
@@ -103,3 +115,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and how much of it fits the budget."""
     return bpe.count_tokens(_table(spark, data_dir, "documents"), byte_vocabulary(), TOKEN_BUDGET)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes."""
+    return mixing.mix(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight components of largest variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
