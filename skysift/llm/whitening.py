@@ -165,7 +165,7 @@ def components(blocks: DataFrame, centre: Centre, count: int, seed: int = 0) ->
             break
         axes = axes[:, kept] / np.sqrt(weights[kept])
         short, images = np.hstack([short, rest @ axes]), np.hstack([images, image @ axes])
-        left, values, turned = np.linalg.svd(images.T @ right)  # block-bidiagonal, but for rounding
+        left, values, _ = np.linalg.svd(images.T @ right)
         block = _new_directions(images[:, -kept.sum() :], right, PRECISION * largest)
         # What the last block still holds of each component outside the directions so far.
         missing = block.T @ images @ left[:, : min(count, len(values))]
@@ -173,9 +173,10 @@ def components(blocks: DataFrame, centre: Centre, count: int, seed: int = 0) ->
             break
     if not short.shape[1]:
         return np.zeros((size, 0)), np.zeros(0), squares / centre.n
+    _, values, turned = np.linalg.svd(images.T @ right)  # block-bidiagonal, but for rounding
     variances = values**2 / centre.n
     kept = variances[:count] > NEGLIGIBLE * variances[0]
-    return (right[:, : len(turned)] @ turned.T)[:, : len(kept)][:, kept], variances[:count][kept], squares / centre.n
+    return (right @ turned.T)[:, : len(kept)][:, kept], variances[:count][kept], squares / centre.n
 
 
 def whiten(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", count: int = 8) -> DataFrame:
