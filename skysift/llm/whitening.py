@@ -188,7 +188,8 @@ def whiten(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embeddin
     component, from 1 by falling variance: id, component, n, deviation (the sum
     of (n x - S)^2; null beyond 64 bits), whitened, explained (share of all
     variance) and identity_error (largest entry of the whitened vectors'
-    covariance minus the identity). Fewer components vary if the vectors do not
+    covariance minus the identity). Rounding errors of a component grow with the
+    ratio of the first one's variance to its own. Fewer components vary if the vectors do not
     span `count` dimensions; equal vectors give no rows. Repeated rows count each.
     """
     fields = "component int, n long, deviation long, whitened double, explained double, identity_error double"

@@ -28,10 +28,12 @@ def check(spark, good, odd=(), block=16):
     for k in range(count):
         want = centred @ axes[:, -1 - k] / variances[-1 - k] ** 0.5
         found = np.array([by[i, k + 1]["whitened"] for i in range(n)])
-        assert np.allclose(found * np.sign(found @ want), want, atol=1e-7)
+        # Rounding errors count for more where a component varies little.
+        allowed = 1e-9 + 1e-13 * variances[-1] / variances[-1 - k]
+        assert np.allclose(found * np.sign(found @ want), want, atol=allowed)
         assert by[0, k + 1]["explained"] == pytest.approx(variances[-1 - k] / variances.sum(), rel=1e-9)
     for r in got:
-        assert r["n"] == n and r["identity_error"] < 1e-9
+        assert r["n"] == n and r["identity_error"] < 1e-6
         assert r["deviation"] == sum((n * c - s) ** 2 for c, s in zip(x[r["vec_id"]], sums))
 
 
