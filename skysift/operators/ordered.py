@@ -258,6 +258,58 @@ def value_stats(columns: Sequence[str]) -> list[Column]:
     return out
 
 
+def _search(long: DataFrame, open_: dict[tuple[int, int], tuple], buckets: int) -> dict[tuple[int, int], float]:
+    """Values at open (group, rank) searches, each with its (lo, hi, values below
+    lo), over rows (g, v)."""
+    values: dict[tuple[int, int], float] = {}
+    while open_:
+        for key, (lo, hi, _below) in list(open_.items()):
+            if lo == hi:
+                values[key] = lo
+                del open_[key]
+        if not open_:
+            break
+        # Ranges searched in this pass: (column, lo, hi) -> number.
+        windows = {w: i for i, w in enumerate(sorted({(g, lo, hi) for (g, _r), (lo, hi, _b) in open_.items()}))}
+        hits = [
+            F.when(
+                (F.col("g") == F.lit(g)) & F.col("v").between(lo, hi),
+                F.struct(F.lit(i).alias("w"), _bucket(F.col("v"), lo, hi, buckets).alias("b")),
+            )
+            for (g, lo, hi), i in windows.items()
+        ]
+        # Two ranges of a column may share their border value.
+        found = long.select("v", F.explode(F.array(*hits)).alias("at")).where(F.col("at").isNotNull())
+        hist: dict[int, list[tuple]] = {}
+        for r in (
+            found.groupBy("at.w", "at.b").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        ).collect():
+            hist.setdefault(r["w"], []).append((r["b"], r["n"], r["lo"], r["hi"]))
+        for (g, rank), (lo, hi, below) in list(open_.items()):
+            below, lo, hi, _n = _holding(sorted(hist[windows[g, lo, hi]]), rank + 1, below)
+            open_[g, rank] = (lo, hi, below)
+    return values
+
+
+def values_at(df: DataFrame, column: str, positions: Sequence[int], buckets: int = BUCKETS) -> list[float]:
+    """The finite values of a column at 0-based positions of their ascending order."""
+    v = F.col(column).cast("double")
+    rows = df.select(F.lit(0).alias("g"), v.alias("v")).where((v > float("-inf")) & (v < float("inf")))
+    lo, hi = rows.agg(F.min("v"), F.max("v")).first()
+    found = _search(rows, {(0, p): (lo, hi, 0) for p in positions}, buckets)
+    return [found[0, p] for p in positions]
+
+
+def ranked_within(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
+    """`df` with a 1-based column `name`: each row's place in its group, in
+    ascending order, and `name`_of, the size of the group. No group is gathered in
+    one task: the rows are numbered as a whole, then counted from the group's
+    first number. Group keys must not be null."""
+    rows = numbered(df, [*groups, *order], "_row")
+    starts = rows.groupBy(*groups).agg(F.min("_row").alias("_start"), F.count("*").alias(f"{name}_of"))
+    return rows.join(starts, list(groups)).withColumn(name, F.col("_row") - F.col("_start") + 1).drop("_row", "_start")
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
@@ -308,33 +360,7 @@ def exact_quantiles(
                 else:
                     open_[(g, r)] = (st["lo"], st["hi"], st["n_ninf"])
 
-    while open_:
-        for key, (lo, hi, _below) in list(open_.items()):
-            if lo == hi:
-                values[key] = lo
-                del open_[key]
-        if not open_:
-            break
-        # Ranges searched in this pass: (column, lo, hi) -> number.
-        windows = {w: i for i, w in enumerate(sorted({(g, lo, hi) for (g, _r), (lo, hi, _b) in open_.items()}))}
-        hits = [
-            F.when(
-                (F.col("g") == F.lit(g)) & F.col("v").between(lo, hi),
-                F.struct(F.lit(i).alias("w"), _bucket(F.col("v"), lo, hi, buckets).alias("b")),
-            )
-            for (g, lo, hi), i in windows.items()
-        ]
-        # Two ranges of a column may share their border value.
-        found = long.select("v", F.explode(F.array(*hits)).alias("at")).where(F.col("at").isNotNull())
-        hist: dict[int, list[tuple]] = {}
-        for r in (
-            found.groupBy("at.w", "at.b").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-        ).collect():
-            hist.setdefault(r["w"], []).append((r["b"], r["n"], r["lo"], r["hi"]))
-        for (g, rank), (lo, hi, below) in list(open_.items()):
-            below, lo, hi, _n = _holding(sorted(hist[windows[g, lo, hi]]), rank + 1, below)
-            open_[g, rank] = (lo, hi, below)
-
+    values |= _search(long, open_, buckets)
     out: dict[str, dict[float, float | None]] = {}
     for j, name in enumerate(names):
         st = stats.get(j)
