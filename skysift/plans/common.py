@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from skysift.functions.photometry import MAG_COLUMNS, with_magnitudes
 from skysift.functions.selection import lrg_mask
-from skysift.plans.preparation import finished_catalog
+from skysift.plans.preparation import finished_catalog, is_current
 from skysift.sinks.parquet import stage
 from skysift.sinks.storage import exists, fresh_path
-from skysift.sources.catalog import CATALOG, PREPARED, merged_catalog, read_table, table_path
+from skysift.sources.catalog import CATALOG, PHOTOMETRY, PREPARED, merged_catalog, read_table, table_path
 
 # Redshift limit of the LRG report and its panels.
 REPORT_Z_MAX = 1.3
@@ -39,8 +39,13 @@ def W1() -> Column:
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The folder's prepared catalogue, if it has a finished one."""
-    return finished_catalog(spark, table_path(data_dir, PREPARED))
+    """The folder's prepared catalogue, if it has a finished one that was made from
+    the folder's raw tables as they are now, or has no raw tables."""
+    path = table_path(data_dir, PREPARED)
+    if not exists(spark, path):
+        return None
+    raw = all(exists(spark, table_path(data_dir, t)) for t in (CATALOG, PHOTOMETRY))
+    return finished_catalog(spark, path) if not raw or is_current(spark, path, data_dir) else None
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

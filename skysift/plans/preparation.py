@@ -9,6 +9,8 @@ expressions.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ from skysift.functions.binning import part_index
 from skysift.functions.photometry import ab_magnitude, missing_magnitudes, with_magnitudes
 from skysift.operators.layout import KEY, in_parts, key_range_filter, laid_out, part_counts
 from skysift.sinks import storage
-from skysift.sinks.parquet import PublishResult, new_version_name, publish, publish_each, read_current, versions, write_parquet
-from skysift.sinks.storage import fresh_path, list_dirs
-from skysift.sources.catalog import CATALOG, merged_catalog, read_table
+from skysift.sinks.buckets import BucketResult, bucket_versions, current_buckets, publish_buckets, read_buckets
+from skysift.sinks.parquet import PublishResult, new_version_name, publish, read_current, write_parquet
+from skysift.sinks.storage import fresh_path
+from skysift.sources.catalog import CATALOG, files_record, merged_catalog, read_table
+
+log = logging.getLogger(__name__)
 
 N_PARTS = 100
 
@@ -170,6 +175,10 @@ def prepare_catalog(spark: SparkSession, data_dir: str, n_parts: int = N_PARTS,
     Rows without a key in [0, 1] belong to no part. They are kept beside the
     parts, for `finished_catalog`."""
     out = out or fresh_path(spark, "prepared")
+    made_from, now = _made_from(spark, out), files_record(spark, data_dir)
+    if made_from not in (None, now):
+        raise ValueError(f"{out} holds a catalogue prepared from other files")
+    storage.touch(spark, f"{out}/_made_from/{now}")
     baked = with_magnitudes(merged_frame(spark, data_dir))
     _write_layout(baked, out, n_parts)
     if not storage.list_files(spark, f"{out}/_finished_unkeyed"):
@@ -179,6 +188,17 @@ def prepare_catalog(spark: SparkSession, data_dir: str, n_parts: int = N_PARTS,
     return _read_back(spark, out, baked.columns + ["part"])
 
 
+def _made_from(spark: SparkSession, path: str) -> str | None:
+    """The record of the files that a catalogue was prepared from."""
+    records = storage.list_files(spark, f"{path}/_made_from")
+    return records[0].rsplit("/", 1)[1] if records else None
+
+
+def is_current(spark: SparkSession, path: str, data_dir: str) -> bool:
+    """Whether a prepared catalogue was made from the raw tables as they are now."""
+    return _made_from(spark, path) == files_record(spark, data_dir)
+
+
 def finished_catalog(spark: SparkSession, path: str) -> DataFrame | None:
     """All merged rows of the prepared catalogue at `path`, with or without a
     usable key; None unless every part of it is finished."""
@@ -201,32 +221,56 @@ def write_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None)
     return spark.read.parquet(out)
 
 
+def _buckets(df: DataFrame) -> list[int]:
+    """The bucket numbers of a catalogue, one for each of its source files."""
+    return sorted(r[0] for r in df.select("bucket").distinct().collect())
+
+
 def safe_replace(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace each bucket's dataset by its merged and baked version.
 
-    A bucket that is not published yet starts from its raw catalogue rows. The
-    merge runs once, for all buckets; each is then published on its own, so a
-    failing one keeps its old version, leaves no partial output, and the next
-    still runs. Reports one row per bucket."""
+    A bucket that is not published yet starts from its raw catalogue rows. One that
+    fails keeps its old version and leaves no partial output, and the others are
+    replaced all the same. Reports one row per bucket."""
     root = root or fresh_path(spark, "replace")
-    staged = fresh_path(spark, "replace-staged")
-    write_parquet(merged_catalog(spark, data_dir), staged, partition_by=["bucket"])
-    merged = spark.read.parquet(staged)
     raw = read_table(spark, data_dir, CATALOG)
-    buckets = sorted(int(d.split("=")[1]) for d in list_dirs(spark, staged) if d.startswith("bucket="))
-
-    def of(frame, b):
-        return lambda: frame.where(F.col("bucket") == F.lit(b))
-
-    def place(name):
-        return f"{root}/bucket={name}"
-
-    publish_each([(str(b), of(raw, b)) for b in buckets if not versions(spark, place(b))], place)
-    results = publish_each([(str(b), of(merged, b)) for b in buckets], place)
-    rows = []
-    for b, res in zip(buckets, results):
-        n = spark.read.parquet(res.path).count() if res.ok else None
-        rows.append((int(b), res.ok, res.path, len(versions(spark, res.root)), n, res.error))
-    return spark.createDataFrame(
-        rows, "bucket int, published boolean, version string, n_versions int, n_rows bigint, error string"
-    )
+    buckets = _buckets(raw)
+    publish_buckets(raw, root, [b for b in buckets if b not in current_buckets(spark, root)])
+    results = publish_buckets(merged_catalog(spark, data_dir), root, buckets)
+    rows = [(r.bucket, r.version is not None, r.version, len(bucket_versions(spark, root, r.bucket)), r.error) for r in results]
+    report = spark.createDataFrame(rows, "bucket int, published boolean, version string, n_versions int, error string")
+    counts = read_buckets(spark, root).groupBy("bucket").agg(F.count("*").alias("n_rows"))
+    return report.join(counts, "bucket", "left").select("bucket", "published", "version", "n_versions", "n_rows", "error")
+
+
+def upgrade_buckets(spark: SparkSession, root: str) -> list[BucketResult]:
+    """Publish the next version of every bucket that lacks magnitudes, made from its
+    current one. Buckets that have them all are left as they are."""
+    versions: dict[str, dict[int, str]] = {}
+    for bucket, version in current_buckets(spark, root).items():
+        versions.setdefault(version, {})[bucket] = version
+    results = []
+    for held in versions.values():
+        now = read_buckets(spark, root, held)
+        if missing_magnitudes(now.columns):
+            results += publish_buckets(with_magnitudes(now), root, sorted(held))
+    return results
+
+
+def catalog_upgrade(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the merged catalogue with its WISE magnitudes by bucket, then upgrade
+    it from that version; reports the values of each magnitude in each bucket."""
+    root = root or fresh_path(spark, "upgrade")
+    wise = ("wise_w1", "wise_w2")
+    first = with_magnitudes(merged_frame(spark, data_dir), wise)
+    publish_buckets(first, root, _buckets(read_table(spark, data_dir, CATALOG)))
+    for r in upgrade_buckets(spark, root):
+        if r.error:
+            log.warning("bucket %s keeps its old version: %s", r.bucket, r.error)
+    now = read_buckets(spark, root)
+    values = [
+        F.struct(F.lit(m).alias("mag_col"), F.lit(m not in first.columns).alias("added"), F.count("*").alias("n_rows"), F.count(m).alias("n_values"))
+        for m in now.columns
+        if m.endswith("_mag")
+    ]
+    return now.groupBy("bucket").agg(F.array(*values).alias("values")).select("bucket", F.inline("values"))

@@ -3,7 +3,18 @@
 from __future__ import annotations
 
 from skysift.functions.photometry import FLUX_COLUMNS
-from skysift.plans.sql import LRG_RULE, MERGED_CTE, _edges, _inside, _mag
+from skysift.plans.sql import (
+    _IN_PART,
+    _PARTS,
+    HIST1D_REDSHIFT_SQL,
+    HIST2D_MAG_Z_SQL,
+    LRG_RULE,
+    MERGED_CTE,
+    SURVIVAL_GRID_SQL,
+    _edges,
+    _inside,
+    _mag,
+)
 
 _MEAN = "avg({0}) FILTER (WHERE isfinite({0})) AS {0}"
 _CLEAN = (
@@ -107,6 +118,33 @@ PHOTOMETRY_OFFSETS_SQL = (
     "SELECT band, mag, count(*) AS n, o AS offset, m AS scatter, count(*) FILTER (WHERE a > 7.5e0 * m) AS n_outliers FROM a GROUP BY ALL"
 )
 
+_STORED = MERGED_CTE.replace("FROM m0)", "FROM m0 WHERE random_index BETWEEN 0 AND 1)")
+
+
+def _on_stored(sql: str) -> str:
+    """A query of the merged catalogue, on the rows that a layout stores."""
+    return sql.replace(MERGED_CTE, _STORED)
+
+
+PREPARED_STUDY_SQL = (
+    f"SELECT 'lrg_redshift' AS result, bin AS ix, NULL AS iy, count FROM ({_on_stored(HIST1D_REDSHIFT_SQL)}) UNION ALL "
+    f"SELECT 'lrg_mag_redshift', bx, \"by\", count FROM ({_on_stored(HIST2D_MAG_Z_SQL)}) UNION ALL "
+    f"SELECT 'survival_' || sample, (2 * z_max - 1)::INT, (mag_max - 14)::INT, n FROM ({_on_stored(SURVIVAL_GRID_SQL)})"
+)
+CATALOG_INGEST_SQL = (
+    f"WITH {_PARTS}, g AS (SELECT galaxy_id, halo_id, count(*) AS n_copies, first(random_index) AS random_index FROM galaxy_catalog GROUP BY ALL) "
+    f"SELECT galaxy_id, halo_id, n_copies, random_index, p.i AS part FROM g t LEFT JOIN p ON {_IN_PART}"
+)
+PHOTOMETRY_STORE_SQL = (
+    "SELECT galaxy_id, halo_id, sum(n)::BIGINT AS n_rows, count(*) AS n_measurements FROM (SELECT *, count(*) AS n FROM wise_photometry "
+    "WHERE galaxy_id IS NOT NULL AND halo_id IS NOT NULL GROUP BY ALL) GROUP BY ALL"
+)
+LIVE_LRG_LIST_SQL = f"WITH {_CLEAN} SELECT galaxy_id, halo_id, wise_w1_mag, n_measurements FROM c WHERE {LRG_RULE}"
+CATALOG_UPGRADE_SQL = f"WITH {MERGED_CTE} " + " UNION ALL ".join(
+    f"SELECT bucket, '{f}_mag' AS mag_col, {not f.startswith('wise')} AS added, count(*) AS n_rows, count({f}_mag) AS n_values FROM m GROUP BY ALL"
+    for f in FLUX_COLUMNS
+)
+
 
 def galaxy_queries() -> dict[str, str]:
     """Job name -> SQL twin."""
@@ -120,4 +158,9 @@ def galaxy_queries() -> dict[str, str]:
         "redshift_covariance": REDSHIFT_COVARIANCE_SQL,
         "calibration_sensitivity": CALIBRATION_SENSITIVITY_SQL,
         "photometry_offsets": PHOTOMETRY_OFFSETS_SQL,
+        "prepared_study": PREPARED_STUDY_SQL,
+        "catalog_ingest": CATALOG_INGEST_SQL,
+        "photometry_store": PHOTOMETRY_STORE_SQL,
+        "live_lrg_list": LIVE_LRG_LIST_SQL,
+        "catalog_upgrade": CATALOG_UPGRADE_SQL,
     }

@@ -109,21 +109,3 @@ def publish(
             raise
         return PublishResult(root, None, False, f"{type(exc).__name__}: {exc}")
     return PublishResult(root, path, True)
-
-
-def publish_each(
-    items: Sequence[tuple[str, Callable[[], DataFrame]]],
-    root_of: Callable[[str], str],
-    partition_by: Sequence[str] = (),
-) -> list[PublishResult]:
-    """Publish several inputs one after another; a failing input leaves no
-    partial output and the others still run."""
-    results = []
-    for name, make in items:
-        try:
-            df = make()
-        except Exception as exc:
-            results.append(PublishResult(root_of(name), None, False, f"{type(exc).__name__}: {exc}"))
-            continue
-        results.append(publish(df, root_of(name), partition_by=partition_by, raise_on_error=False))
-    return results

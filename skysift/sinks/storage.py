@@ -90,6 +90,16 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isFile())
 
 
+def list_tree(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of change of every file at or below `path`."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return found
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     return fs.makeQualified(p).toString()

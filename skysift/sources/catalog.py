@@ -7,10 +7,13 @@ scan (PushedFilters, pruned ReadSchema).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.functions.photometry import with_magnitudes
+from skysift.sinks.storage import list_tree
 
 CATALOG = "galaxy_catalog"
 PHOTOMETRY = "wise_photometry"
@@ -66,3 +69,12 @@ def bucket_range(df: DataFrame, lo: int, hi: int) -> DataFrame:
     """Rows of buckets lo..hi; the predicate reaches the scan, so other buckets'
     row groups (or partition directories) are not read."""
     return df.where(F.col("bucket").between(F.lit(lo), F.lit(hi)))
+
+
+def files_record(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the raw tables' files: names, sizes and times of change. Another
+    digest means that the tables have changed."""
+    files = []
+    for name in (CATALOG, PHOTOMETRY):
+        files += [f"{name}/{line}" for line in list_tree(spark, table_path(data_dir, name))]
+    return hashlib.md5("\n".join(sorted(files)).encode()).hexdigest()

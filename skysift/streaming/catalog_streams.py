@@ -9,8 +9,8 @@ stream-static join) and then:
 * `incremental_bake` appends the baked rows to a Parquet file sink, whose
   own log makes every committed file appear exactly once to readers;
 * `running_lrg_hist` and `running_bucket_counts` keep a streaming
-  aggregation whose state lives in the checkpoint, and write the complete
-  current result at the end of each micro-batch (an idempotent overwrite).
+  aggregation whose state lives in the checkpoint, and publish the complete
+  current result as a new version at the end of each micro-batch.
 
 `trigger(availableNow=True)` processes whatever has arrived and stops, which
 is how a scheduled batch job runs; a long-running job uses a processing-time
@@ -28,6 +28,7 @@ from skysift.functions.photometry import with_magnitudes
 from skysift.functions.selection import lrg_mask
 from skysift.operators.histogram import Axis, bin_codes, dense1d_from_counts
 from skysift.operators.merge import merge_extra
+from skysift.sinks.parquet import publish, read_current
 
 REPORT_Z_MAX = 1.3
 
@@ -44,12 +45,12 @@ def catalog_stream(
     return reader.parquet(source)
 
 
-def _run(writer, available_now: bool = True):
-    q = writer.trigger(availableNow=True).start() if available_now else writer.start()
+def run_available(writer) -> None:
+    """Run a stream over all that has arrived, then stop."""
+    q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"streaming job failed: {q.exception()}")
-    return q
 
 
 def incremental_bake(
@@ -72,25 +73,19 @@ def incremental_bake(
         .option("parquet.block.row.count.limit", "100000")
         .outputMode("append")
     )
-    _run(writer)
+    run_available(writer)
     return spark.read.parquet(out).select(*baked.columns)
 
 
-def _complete_to(out: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+def _aggregate(stream: DataFrame, keys: Sequence[str], aggs, out: str, checkpoint: str) -> DataFrame:
+    """Publish the running totals under `out` after each micro-batch; returns the newest."""
 
-    return write
+    def write(batch: DataFrame, number: int) -> None:
+        publish(batch, out)
 
-
-def _aggregate(stream: DataFrame, keys: Sequence[str], aggs, out: str, checkpoint: str) -> None:
-    agg = stream.groupBy(*keys).agg(*aggs)
-    writer = (
-        agg.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_complete_to(out))
-    )
-    _run(writer)
+    totals = stream.groupBy(*keys).agg(*aggs)
+    run_available(totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write))
+    return read_current(stream.sparkSession, out)
 
 
 def running_lrg_hist(
@@ -107,8 +102,8 @@ def running_lrg_hist(
     axis = Axis(0.0, REPORT_Z_MAX, 200)
     m = with_magnitudes(merge_extra(catalog_stream(spark, source, pattern, max_files_per_trigger), photometry))
     rows = m.where(F.col("true_redshift_gal") < F.lit(REPORT_Z_MAX)).where(lrg_mask())
-    _aggregate(bin_codes(rows, "true_redshift_gal", axis), ["bin"], [F.count(F.lit(1)).alias("count")], out, checkpoint)
-    return dense1d_from_counts(spark.read.parquet(out), axis)
+    counts = _aggregate(bin_codes(rows, "true_redshift_gal", axis), ["bin"], [F.count(F.lit(1)).alias("count")], out, checkpoint)
+    return dense1d_from_counts(counts, axis)
 
 
 def running_bucket_counts(
@@ -122,10 +117,9 @@ def running_bucket_counts(
 ) -> DataFrame:
     """Running rows, LRGs and LRG fraction per bucket over the files that have arrived."""
     m = with_magnitudes(merge_extra(catalog_stream(spark, source, pattern, max_files_per_trigger), photometry))
-    _aggregate(
+    res = _aggregate(
         m, ["bucket"], [F.count(F.lit(1)).alias("n_rows"), F.count_if(lrg_mask()).alias("n_lrg")], out, checkpoint
     )
-    res = spark.read.parquet(out)
     return res.select(
         F.col("bucket").cast("int").alias("bucket"),
         F.col("n_rows").cast("long").alias("n_rows"),

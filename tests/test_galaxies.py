@@ -1,17 +1,21 @@
 """Studies of galaxies: equal to their SQL twins, and to brute force on made-up rows."""
 
+import glob
 import math
 import os
 import random
+import shutil
 import statistics as st
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from skysift.operators import sky
 from skysift.operators.galaxies import clean, mean_measurements, stray_photometry
 from skysift.operators.ordered import ranked_within, values_at
-from skysift.plans import galaxies
+from skysift.plans import galaxies, preparation, streams, study
+from skysift.plans.common import merged
 from skysift.plans.sql_galaxies import galaxy_queries
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, spark_rows, sql_rows
@@ -26,7 +30,25 @@ def _dirs():
 @pytest.mark.parametrize("data_dir", _dirs(), ids=os.path.basename)
 @pytest.mark.parametrize("name", sorted(galaxy_queries()))
 def test_study_matches_sql(spark, data_dir, name):
-    assert_same_rows(spark_rows(getattr(galaxies, name)(spark, data_dir)), sql_rows(data_dir, galaxy_queries()[name]))
+    job = next(getattr(m, name) for m in (galaxies, preparation, streams, study) if hasattr(m, name))
+    assert_same_rows(spark_rows(job(spark, data_dir)), sql_rows(data_dir, galaxy_queries()[name]))
+
+
+def test_study_of_a_catalogue_stored_earlier(spark, sf0001, scratch):
+    for table in ("galaxy_catalog", "wise_photometry"):
+        shutil.copy(f"{sf0001}/{table}.parquet", f"{scratch}/{table}.parquet")
+    out = f"{scratch}/prepared_catalog.parquet"
+    first = spark_rows(study.prepared_study(spark, scratch, out, n_parts=3))
+    files = sorted(glob.glob(f"{out}/**/*.parquet", recursive=True))
+    assert_same_rows(spark_rows(study.prepared_study(spark, scratch, out, n_parts=3)), first)
+    assert sorted(glob.glob(f"{out}/**/*.parquet", recursive=True)) == files
+    assert_same_rows(first, spark_rows(study.prepared_study(spark, scratch, n_parts=2)))
+    # Once the raw tables change, the stored catalogue no longer stands for them.
+    rows = spark.read.parquet(f"{sf0001}/galaxy_catalog.parquet").limit(100).toArrow()
+    pq.write_table(rows, f"{scratch}/galaxy_catalog.parquet")
+    with pytest.raises(ValueError, match="other files"):
+        study.prepared_study(spark, scratch, out, n_parts=3)
+    assert merged(spark, scratch).select("galaxy_id").distinct().count() <= 100
 
 
 def test_mean_measurements(spark):
