@@ -17,8 +17,10 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from itertools import accumulate
+from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -36,7 +38,7 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: the border of two words, and words are much quicker to find than pieces.
 WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Words and token pairs that a worker remembers, and the length of such words.
-REMEMBERED, SHORT = 300_000, 64
+REMEMBERED, SHORT = 250_000, 64
 
 
 def _byte_names() -> dict[str, str]:
@@ -49,12 +51,23 @@ def _byte_names() -> dict[str, str]:
     return {chr(b): chr(b) for b in plain} | {chr(256 + i): chr(b) for i, b in enumerate(others)}
 
 
-def _remember(store: dict, word: str, value):
-    if len(word) <= SHORT:
-        if len(store) >= REMEMBERED:
-            store.clear()
-        store[word] = value
-    return value
+class Memory(dict):
+    """Results by word. When it is full, those of the generation before last go,
+    so words that keep coming back stay."""
+
+    def __init__(self, make: Callable[[str], Any]):
+        self._make, self._older = make, {}
+
+    def __missing__(self, word: str):
+        value = self._older.get(word)
+        if value is None:
+            value = self._make(word)
+        if len(word) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self._older = dict(self)
+                self.clear()
+            self[word] = value
+        return value
 
 
 class Vocabulary:
@@ -92,8 +105,8 @@ class Vocabulary:
         self._width = max(self.sizes)
         self._numbers = numbers
         self._compatible: dict[int, bool] = {}
-        self._encoded: dict[str, bytes] = {}
-        self._counted: dict[str, int] = {}
+        self._encoded, self._pieces = Memory(self._encode_word), Memory(self._encode_bytes)
+        self._counted, self._prefixes = Memory(self._count_word), Memory(self.count_piece)
 
         added = {a["content"]: a["id"] for a in spec["added_tokens"]}
         if any(a[k] for a in spec["added_tokens"] for k in ("single_word", "lstrip", "rstrip")):
@@ -167,9 +180,10 @@ class Vocabulary:
 
     def count_piece(self, piece: str) -> list[int]:
         """Token count of each beginning of a piece, by characters from 0."""
-        data, sizes, known = piece.encode(), self.sizes, self._compatible
+        data = piece if piece.isascii() else piece.encode().decode("latin-1")
+        sizes, known = self.sizes, self._compatible
         last, counts = [0] * (len(data) + 1), [0] * (len(data) + 1)
-        for end, token in self.matches.iter(data.decode("latin-1")):
+        for end, token in self.matches.iter(data):
             end += 1
             if counts[end]:
                 continue
@@ -178,15 +192,17 @@ class Vocabulary:
                 last[end], counts[end] = token, counts[start] + 1
         if len(data) == len(piece):
             return counts
-        return [c for c, b in zip(counts, [*data, 0]) if b & 0xC0 != 0x80]
+        return [c for c, b in zip(counts, [*piece.encode(), 0]) if b & 0xC0 != 0x80]
+
+    def _encode_bytes(self, piece: str) -> bytes:
+        return self.ids[self.encode_piece(piece)].tobytes()
 
     def _encode_word(self, word: str) -> bytes:
-        numbers = [n for piece in PIECES.findall(word) for n in self.encode_piece(piece)]
-        return _remember(self._encoded, word, self.ids[numbers].tobytes())
+        pieces = PIECES.findall(word)
+        return self._encode_bytes(word) if len(pieces) == 1 else b"".join(map(self._pieces.__getitem__, pieces))
 
     def _count_word(self, word: str) -> int:
-        total = sum(self.count_piece(piece)[-1] for piece in PIECES.findall(word))
-        return _remember(self._counted, word, total)
+        return sum(self._prefixes[piece][-1] for piece in PIECES.findall(word))
 
     def _sections(self, text: str) -> list[str]:
         """Ordinary text and added tokens by turns, beginning with text."""
@@ -194,12 +210,12 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text, as unsigned 32-bit integers."""
-        known, make, out = self._encoded.get, self._encode_word, []
+        known, out = self._encoded.__getitem__, []
         for i, section in enumerate(self._sections(text)):
             if i % 2:
                 out.append(self.added[section].to_bytes(4, "little"))
             else:
-                out += [known(w) or make(w) for w in WORDS.findall(section)]
+                out += map(known, WORDS.findall(section))
         return np.frombuffer(b"".join(out), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
@@ -217,18 +233,19 @@ class PrefixCounts:
     """Exact token counts of the prefixes of one text.
 
     Holds the running count at every word; the count inside a word comes from
-    the table of its piece. No question encodes the text before it again.
+    the stored prefix counts of its pieces. No question encodes text again that
+    the vocabulary still remembers.
     """
 
     def __init__(self, vocabulary: Vocabulary, text: str):
         self._vocabulary, self._text = vocabulary, text
-        known, make = vocabulary._counted.get, vocabulary._count_word
+        known = vocabulary._counted.__getitem__
         self._words: list[str] = []
         totals: list[int] = []
         for i, section in enumerate(vocabulary._sections(text)):
             words = [section] if i % 2 else WORDS.findall(section)
             self._words += words
-            totals += [1] if i % 2 else [known(w) or make(w) for w in words]
+            totals += [1] if i % 2 else map(known, words)
         self._before = [0, *accumulate(totals)]
 
     @property
@@ -261,9 +278,9 @@ class PrefixCounts:
         counts = [0]
         for piece in PIECES.findall(word):
             # A cut contraction is an apostrophe and letters, no piece.
-            whole = self._vocabulary.count_piece(piece)
+            whole = self._vocabulary._prefixes[piece]
             if piece in ("'re", "'ve", "'ll"):
-                whole[2] = 2
+                whole = [*whole[:2], 2, *whole[3:]]
             before = counts[-1]
             counts += [before + c for c in whole[1:]]
         return counts
