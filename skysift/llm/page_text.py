@@ -43,33 +43,46 @@ OPEN_ENDED = {"p", "li", "dt", "dd"}
 LEFT_OUT = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "svg", "menu"}
 #: Elements whose id names their subject when they stand in an article.
 TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
-#: Whole names in class, id or role of something beside the text.
+#: Names in class, id or role of something beside the text.
 SIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies disqus footer form login menu modal nav navbar navigation newsletter notice"
     " popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Parts of a name that say nothing of its subject: comment-list, ad-slot.
+HOLDERS = set(
+    "area bar block body box container content entry form footer header heading holder inner item items link links list"
+    " main outer panel post posts reader readers section site slot strip thread top bottom left right user users wrap wrapper".split()
+)
+#: What readers wrote, even where an article holds it as a section.
+READERS = {"comment", "comments", "disqus"}
+
+
+def is_beside(name: str, words: set[str] = SIDE_WORDS) -> bool:
+    """Whether a name speaks of something beside the text, and of nothing else."""
+    parts = set(re.split(r"[-_]+", name)) - {""}
+    return not parts.isdisjoint(words) and parts <= words | SIDE_WORDS | HOLDERS
 
 
 class Block:
-    """A run of text between block borders: its slot, its words, and whether it is
+    """A run of text between block borders: its slot (a hash of the path), its words, and whether it is
     in an article (2), in one inside a wrapper that seems beside the text (1) or in none (0)."""
 
     __slots__ = ("path", "parts", "main")
 
-    def __init__(self, path: str, main: int):
+    def __init__(self, path: int, main: int):
         self.path, self.main, self.parts = path, main, []
 
 
 def read_page(html: str) -> tuple[list[Block], Counter]:
     """Blocks of text in page order, and how often each element path occurs."""
-    blocks, paths = [Block("", 0)], Counter()
+    blocks, paths, unclosed = [Block(0, 0)], Counter(), Counter()
     # Tag, path, left out (2: by an element such as nav, 1: by a mere wrapper), in an article (as in Block).
-    stack: list[tuple[str, str, int, int]] = []
+    stack: list[tuple[str, int, int, int]] = []
     at, size = 0, len(html)
 
     def state():
-        return stack[-1][1:] if stack else ("", 0, 0)
+        return stack[-1][1:] if stack else (0, 0, 0)
 
     def add(text):
         if text and not state()[1]:
@@ -96,9 +109,11 @@ def read_page(html: str) -> tuple[list[Block], Counter]:
             continue
         at, closing, tag, attributes = m.end(), m[1], m[2].lower(), m[3]
         if closing:
-            depth = next((i for i in range(len(stack) - 1, max(-1, len(stack) - 200), -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
+            while unclosed[tag]:
+                last = stack.pop()[0]
+                unclosed[last] -= 1
+                if last == tag:
+                    break
         elif tag in RAW:
             end = re.compile(f"(?i)</{re.escape(tag)}[^>]*>").search(html, at)
             at = end.end() if end else size
@@ -106,21 +121,23 @@ def read_page(html: str) -> tuple[list[Block], Counter]:
         elif tag not in VOID:
             if tag not in INLINE:
                 while stack and stack[-1][0] in OPEN_ENDED | INLINE and any(s[0] in OPEN_ENDED for s in stack[-8:]):
-                    stack.pop()
+                    unclosed[stack.pop()[0]] -= 1
             path, out, main = state()
             named = [(x[0].lower(), "".join(x[1:]).lower()) for x in LABELS.findall(attributes)] if attributes else []
             labels = re.findall(r"[a-z]+", " ".join(v for _, v in named)) if named else []
-            if len(stack) < 100:
-                path = f"{path}/{tag}.{'.'.join(labels)}" if labels else f"{path}/{tag}"
+            path = _hash(f"{path}/{tag}.{'.'.join(labels)}")
             if tag in ("article", "main") or any(n == "role" and "main" in v.split() for n, v in named):
                 out, main = (0, 1) if out == 1 else (out, main or 2)
             elif tag in LEFT_OUT and tag != "form" or tag == "header" and not main:
                 out = 2
             elif tag not in ("html", "body"):
-                names = {w for n, v in named if not (n == "id" and main and tag in TITLED) for w in v.split()}
-                if tag == "form" or not SIDE_WORDS.isdisjoint(names):
+                beside = any(
+                    is_beside(w, READERS if n == "id" and main and tag in TITLED else SIDE_WORDS) for n, v in named for w in v.split()
+                )
+                if tag == "form" or beside:
                     out = out or 1
             stack.append((tag, path, out, main))
+            unclosed[tag] += 1
             paths[path] += 1
         if tag not in INLINE:
             path, _, main = state()
@@ -144,7 +161,7 @@ def main_text(html: str, template: set[int]) -> str:
     texts = [(b, words) for b in read_page(html)[0] if (words := _words(b))]
     if article := max((b.main for b, _ in texts), default=0):
         return " ".join(words for b, words in texts if b.main == article)
-    return " ".join(words for b, words in texts if _hash(b.path) not in template)
+    return " ".join(words for b, words in texts if b.path not in template)
 
 
 def host_of(url):
@@ -158,13 +175,13 @@ def template_slots(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     def run(ids, texts):
         for i, html in zip(ids, texts):
             blocks, paths = read_page(html or "")
-            words: dict[str, list[str]] = {}
+            words: dict[int, list[str]] = {}
             for b in blocks:
                 if not b.main and b.parts:
                     words.setdefault(b.path, []).append(_words(b))
             yield (
                 [
-                    {"slot": _hash(p), "vector": _hash(f"{i} {n}"), "words": _hash(" ".join(words[p])) if p in words else None}
+                    {"slot": p, "vector": _hash(f"{i} {n}"), "words": _hash(" ".join(words[p])) if p in words else None}
                     for p, n in paths.items()
                 ],
             )

@@ -1,11 +1,11 @@
 """Find and remove personal data, and the words that give it away.
 
-Addresses and numbers are found by pattern. A name that always stands beside
-one e-mail address reveals it even when the address is gone. Over the whole
-corpus, `disclosure` compares how often a term occurs near an entity with how
-often it occurs at all: pointwise mutual information as a share of the
-information that the entity itself carries. Terms at or above a threshold are
-removed with the entity.
+Addresses and numbers are found by pattern. A name that only occurs in documents
+with one e-mail address reveals it even when the address is gone. Over the whole
+corpus, `disclosure` compares how many documents hold a term and an entity with
+how many hold either: pointwise mutual information as a share of the information
+that the entity itself carries. Terms at or above a threshold are removed wherever
+they stand in documents with the entity.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysift.llm.rows import map_texts, numbered
+from skysift.sinks.parquet import stage
 from skysift.sinks.storage import fresh_path
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -30,11 +31,12 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
 TERM = re.compile(r"[^\W\d_]{2,}")
-#: Terms looked at on either side of an entity, within so many characters.
+#: What tells passages with an entity apart: terms on either side of it, within
+#: so many characters.
 NEAR, REACH = 4, 80
-#: Share of an entity's information that a term may reveal, and the least
-#: number of different passages that must show them together.
-THRESHOLD, SUPPORT = 0.8, 3
+#: Share of an entity's information that a term may reveal. The share counts for
+#: e / (e + SMOOTHING) if e different passages show the entity with the term.
+THRESHOLD, SMOOTHING = 0.8, 0.4
 
 
 def _luhn(digits: str) -> bool:
@@ -67,31 +69,35 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _nearby(text: str, entities) -> list[dict]:
-    """Terms beside each entity: its hash, the term, its place, the passage's hash."""
-    out = []
+def _evidence(text: str, entities) -> tuple[list[dict], list[dict]]:
+    """Each entity with its passage (hashes), and each term of the text with its places."""
+    if not entities:
+        return [], []
+    held, places = [], {}
+    taken = sorted((start, end) for _, start, end in entities)
     for kind, start, end in entities:
-        low = max(0, start - REACH)
-        before = list(TERM.finditer(text, low, start))[-NEAR:]
-        after = list(TERM.finditer(text, end, end + REACH))[:NEAR]
-        terms = [m for m in before + after if not any(s < m.end() and m.start() < e for _, s, e in entities)]
+        before = [m[0].lower() for m in TERM.finditer(text, max(0, start - REACH), start)][-NEAR:]
+        after = [m[0].lower() for m in TERM.finditer(text, end, end + REACH)][:NEAR]
         entity = xxhash.xxh64_intdigest(text[start:end].lower(), 1) >> 1
-        passage = xxhash.xxh64_intdigest(" ".join(m[0].lower() for m in terms), 2) >> 1
-        out += [
-            {"entity": entity, "term": m[0].lower(), "start": m.start(), "end": m.end(), "passage": passage}
-            for m in terms
-        ]
-    return out
+        held.append({"entity": entity, "passage": xxhash.xxh64_intdigest(" ".join(before + after), 2) >> 1})
+    next_taken = 0
+    for m in TERM.finditer(text):
+        while next_taken < len(taken) and taken[next_taken][1] <= m.start():
+            next_taken += 1
+        if next_taken == len(taken) or m.end() <= taken[next_taken][0]:
+            places.setdefault(m[0].lower(), []).append({"start": m.start(), "end": m.end()})
+    return held, [{"term": t, "places": p} for t, p in places.items()]
 
 
 def _term_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """Occurrences of every term of the corpus."""
+    """How many documents hold each term; the null term stands for all of them."""
 
     def count(batches):
         counts: Counter = Counter()
         for batch in batches:
             for text in batch.column(0):
-                counts.update(TERM.findall((text.as_py() or "").lower()))
+                counts.update(set(TERM.findall((text.as_py() or "").lower())))
+            counts[None] += batch.num_rows
             if len(counts) > 200_000:
                 yield _counted(counts)
                 counts.clear()
@@ -111,62 +117,59 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 
     Returns one row per input row: id, text_key (hash of the text) and spans
     (array of kind, start, end in code points, end exclusive) by kind: email,
-    ip, card, phone, then term. A null or empty text has an empty array. A
-    term counts as revealing near the entity it reveals, nowhere else; copies
-    of one passage count as one piece of evidence. Null and repeated ids are
-    kept apart by their texts.
+    ip, card, phone, then term. A null or empty text has an empty array. A term
+    counts as revealing in documents with the entity it reveals, nowhere else;
+    copying all documents changes nothing. Null and repeated ids are kept apart
+    by their texts.
     """
 
     def run(texts):
         for text in texts:
             text = text or ""
             entities = find_entities(text)
-            spans = [dict(zip(("kind", "start", "end"), s)) for s in entities]
-            yield spans, _nearby(text, entities)
+            yield [dict(zip(("kind", "start", "end"), s)) for s in entities], *_evidence(text, entities)
 
-    near = "array<struct<entity:long,term:string,start:int,end:int,passage:long>>"
     span = "array<struct<kind:string,start:int,end:int>>"
-    path = fresh_path(docs.sparkSession, "personal-data")
-    keyed = docs.select(f"`{id_col}`", f"`{text_col}`", F.xxhash64(f"`{text_col}`").alias("text_key"))
-    map_texts(keyed, text_col, f"spans {span}, near {near}", run, [id_col, "text_key"]).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
-
-    path = fresh_path(docs.sparkSession, "personal-data")
-    _term_counts(docs, text_col).write.parquet(path)  # read twice
-    counts = docs.sparkSession.read.parquet(path)
-    near = found.select(F.col(f"`{id_col}`").alias("id"), "text_key", F.inline("near"))
-    revealing = disclosure(near, counts).where(F.col("disclosure") >= THRESHOLD)
-    terms = (
-        near.join(revealing, ["entity", "term"])
-        .groupBy("id", "text_key")
-        .agg(F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms"))
-        .withColumnRenamed("text_key", "key")
-    )
-    same = F.col(f"`{id_col}`").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    spans = F.concat("spans", F.coalesce("terms", F.array().cast(span))).alias("spans")
-    return found.drop("near").join(terms, same, "left").select(f"`{id_col}`", "text_key", spans)
+    held, terms = "array<struct<entity:long,passage:long>>", "array<struct<term:string,places:array<struct<start:int,end:int>>>>"
+    keyed = docs.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").alias("_text"), F.xxhash64(f"`{text_col}`").alias("text_key"))
+    found = map_texts(keyed, "_text", f"spans {span}, held {held}, terms {terms}", run, ["_id", "text_key"])
+    found = stage(found.withColumn("doc", F.xxhash64("_id")), fresh_path(docs.sparkSession, "personal-data"))
+    counts = stage(_term_counts(keyed, "_text"), fresh_path(docs.sparkSession, "personal-data"))  # read twice
 
+    revealing = disclosure(found, counts).groupBy("doc", "text_key").agg(F.array_sort(F.flatten(F.collect_set("places"))).alias("places"))
+    of_kind = F.transform("places", lambda p: F.struct(F.lit("term").alias("kind"), p.start.alias("start"), p.end.alias("end")))
+    spans = F.concat("spans", F.coalesce(of_kind, F.array().cast(span))).alias("spans")
+    return found.drop("held", "terms").join(revealing, ["doc", "text_key"], "left").select(F.col("_id").alias(id_col), "text_key", spans)
 
-def disclosure(near: DataFrame, term_counts: DataFrame) -> DataFrame:
-    """How strongly a term reveals an entity, for pairs with enough support.
 
-    With c passages of the entity, t occurrences of the term, b passages with
-    both and n occurrences of all terms: log(b * n / (c * t)) / log(n / c).
-    1 means that the term occurs nowhere but beside the entity.
+def disclosure(found: DataFrame, term_counts: DataFrame) -> DataFrame:
+    """The places of terms that reveal an entity of their document.
+
+    With c documents that hold the entity, t the term, b both, and n documents in
+    all, the share is log(b * n / (c * t)) / log(n / c): 1 if the term occurs in no
+    other document. Only terms rare enough to reach the threshold are paired.
     """
-    seen = near.select("entity", "term", "passage").distinct()
-    pairs = seen.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= SUPPORT)
-    entities = seen.groupBy("entity").agg(F.count_distinct("passage").alias("n_entity"))
-    n = term_counts.agg(F.sum("n_term").cast("double").alias("n"))
-    share = F.log(F.col("both") * F.col("n") / (F.col("n_entity") * F.col("n_term"))) / F.log(
-        F.col("n") / F.col("n_entity")
-    )
-    return (
-        pairs.join(entities, "entity")
-        .join(term_counts, "term")
-        .join(F.broadcast(n))  # one row
-        .select("entity", "term", share.alias("disclosure"))
+    doc = ["doc", "text_key"]
+    n = float(term_counts.where("term is null").agg(F.sum("n_term")).first()[0] or 1)
+    held = found.select(*doc, F.inline("held")).distinct()
+    often = held.groupBy("entity").agg(F.count_distinct(*doc).alias("c"), F.count_distinct("passage").alias("passages"))
+    # One passage never reaches the threshold.
+    enough = F.col("passages") / (F.col("passages") + SMOOTHING) >= THRESHOLD
+    held = held.join(often.where(enough), "entity").drop("passages")
+    # Since b <= c, a share of THRESHOLD needs t <= n^(1 - THRESHOLD) * c^THRESHOLD.
+    bound = (n ** (1 - THRESHOLD) * F.max("c") ** THRESHOLD + 1).alias("bound")
+    terms = found.where(F.size("held") > 0).join(held.groupBy(*doc).agg(bound), doc).select(*doc, "bound", F.inline("terms"))
+    rare = terms.join(term_counts, "term").where(F.col("n_term") <= F.col("bound")).drop("bound").dropDuplicates([*doc, "term"])
+    rare = stage(rare, fresh_path(found.sparkSession, "personal-data"))
+    pairs = rare.drop("places").join(held, doc)
+    share = F.log(F.col("b") * n / (F.col("c") * F.col("n_term"))) / F.log(n / F.col("c"))
+    revealing = (
+        pairs.groupBy("entity", "term", "c", "n_term")
+        .agg(F.count_distinct(*doc).alias("b"), F.count_distinct("passage").alias("e"))
+        .where(share * F.col("e") / (F.col("e") + SMOOTHING) >= THRESHOLD)
     )
+    told = held.select(*doc, "entity").distinct().join(revealing.select("entity", "term"), "entity").select(*doc, "term").distinct()
+    return rare.join(told, [*doc, "term"]).select(*doc, "places")
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

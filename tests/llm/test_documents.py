@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 
 import numpy as np
@@ -117,6 +118,48 @@ def test_terms_that_reveal_an_entity(spark):
     assert personal_data.sanitise(docs.where("false")).count() == 0
 
 
+def test_disclosure_equals_a_count_of_all_pairs(spark):
+    # Invented texts and addresses.
+    rnd = random.Random(3)
+    common = [f"{a}{b}" for a in ("lo", "ma", "ti", "se") for b in ("ren", "vik", "tol", "dan")]
+    texts = []
+    for i in range(120):
+        words = rnd.choices(common, k=30)
+        who = rnd.choice([None, None, ("ann@x.example", "Ostrava"), ("bob@y.example", "Quimper"), ("eve@z.example", rnd.choice(common))])
+        if who:
+            words.insert(rnd.randrange(30), who[0])
+            words.insert(rnd.randrange(30), who[1])  # anywhere in the document
+            words.append(who[1])
+        texts.append(" ".join(words))
+    texts += ["", None, "Quimper alone", "once@only.example Zanzibar"]
+    for copies in (1, 7):
+        rows = [(i, t, "x") for i, t in enumerate(texts * copies)]
+        got = personal_data.find(spark.createDataFrame(rows, "id long, text string, term string").repartition(5), "id").collect()
+        found = {r["id"]: {(s.start, s.end) for s in r.spans if s.kind == "term"} for r in got}
+        want = plain_disclosure([t or "" for t in texts])
+        assert found == {i: want[i % len(texts)] for i in range(len(rows))}
+    revealed = {texts[i][a:b] for i, spans in want.items() for a, b in spans}
+    assert revealed == {"Ostrava", "Quimper"}
+
+
+def plain_disclosure(texts):
+    """Places of revealing terms in each text, from all pairs of terms and entities."""
+    terms = [{m[0].lower() for m in personal_data.TERM.finditer(re.sub(r"\S+@\S+", "@", t))} for t in texts]
+    entities = [{w for w in t.split() if "@" in w} for t in texts]
+    out = {i: set() for i in range(len(texts))}
+    for entity in set().union(*entities):
+        with_entity = [i for i, e in enumerate(entities) if entity in e]
+        for term in set().union(*(terms[i] for i in with_entity)):
+            both = [i for i in with_entity if term in terms[i]]
+            n, t = len(texts), sum(term in x for x in terms)
+            share = math.log(len(both) * n / (len(with_entity) * t)) / math.log(n / len(with_entity))
+            seen = len({texts[i] for i in both})
+            if share * seen / (seen + personal_data.SMOOTHING) >= personal_data.THRESHOLD:
+                for i in both:
+                    out[i] |= {m.span() for m in personal_data.TERM.finditer(texts[i]) if m[0].lower() == term}
+    return out
+
+
 def test_long_runs_take_linear_time():
     for text in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "@" * 300_000, "+1 (" * 50_000, "a@b" * 80_000):
         personal_data.find_entities(text)
@@ -187,7 +230,7 @@ def test_names_that_only_contain_a_side_word_keep_their_text():
     def text(html):
         return page_text.main_text(html, set())
 
-    article = "<article>a<section id='related-work'>b</section><h2 id=search>c</h2><section id=comments>d</section></article>"
+    article = "<article>a<section id='related-work'>b</section><h2 id=search>c</h2><section id=notice>d</section></article>"
     assert text(article) == "a b c d"
     for wrapper in ("div class='has-sidebar'", "div class=modal", "form id=page"):
         assert text(f"<{wrapper}>{article}</{wrapper.split()[0]}>") == "a b c d"
@@ -196,6 +239,21 @@ def test_names_that_only_contain_a_side_word_keep_their_text():
     assert text("<aside><article>teaser</article></aside><p data-id=search>own</p><div id=search>find</div>") == "own"
 
 
+def test_reader_comments_and_other_side_text_in_an_article():
+    names = ("class=comment-list", "class='user-comments'", "class=cookie-notice", "class=ad-slot", "class=related-posts", "id=comments")
+    for name in names:
+        assert page_text.main_text(f"<article><p>a</p><section {name}><p>b</p></section><p>c</p></article>", set()) == "a c"
+    for name in ("has-sidebar", "related-work", "commentary", "ad-hoc"):
+        assert page_text.main_text(f"<article><p>a</p><div class={name}>b</div></article>", set()) == "a b"
+
+
+def test_deep_pages_are_read_as_any_other():
+    deep = "<article>" + "<div>" * 5000 + "<nav>menu" + "<i>" * 300 + "</nav>" + "text" + "</div>" * 5000 + "</article><p>x"
+    assert page_text.main_text(deep, set()) == "text"
+    blocks, paths = page_text.read_page("<div>" * 300 + "a")
+    assert len(paths) == 300 and blocks[-1].path in paths
+
+
 def test_page_text(spark):
     article = "<div class='menu'>Menu</div><article><h1>T&amp;C</h1><p>one <b>t</b>wo<p>three<br>four<!-- x --><form>f</form></article><footer>end"
     plain = "<html><body><div class=top>Site name</div><div class=body><p>text {}</p></div><div class=low>All rights</div></body></html>"
