@@ -1,19 +1,21 @@
 """Score texts with a backoff n-gram model, as an automaton with failure arcs.
 
-A state stands for the last words read. The arc for the next word weighs how
-often the corpus has it after them; the failure arc leads to the state with
-one word less, with the mass that the prior leaves for it. A state of n
-occurrences gives the failure arc PRIOR / (n + PRIOR), so the counts of the
-n-grams are all that the model needs, and its probabilities add up to one.
+A state stands for the last words read. Its arcs weigh the words that the
+corpus has after them; for any other word, the failure arc leads to the state
+with one word less, at the price of the mass that the prior leaves for it. A
+state of n occurrences pays PRIOR / (n + PRIOR), so the counts of the n-grams
+are all that the model needs, and its probabilities add up to one.
 
 Every n-gram of the corpus is counted, once or a million times, and no table
 of them goes to one place. Documents are dealt into blocks of some megabytes.
 Each block sends the hashes of its n-grams, sorted, to the buckets that add
-them up, and gets back their totals in the same order.
+them up, and gets back their totals in the same order. From these it builds
+the part of the automaton that its texts can reach, and reads them with it.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import chain
 from math import ceil
 
@@ -32,8 +34,8 @@ BLOCK_BYTES = 12_000_000
 #: Bits of an n-gram's hash.
 BITS = 56
 END = b"\n"  # no word has white space
-COUNTED = {"bucket": pa.int32(), "block": pa.int64(), "size": pa.int64(), "steps": pa.binary(), "counts": pa.binary()}
-TOTALS = {"block": pa.int64(), "bucket": pa.int32(), "size": pa.int64(), "totals": pa.binary()}
+COUNTED = {"bucket": pa.int32(), "block": pa.int32(), "size": pa.int64(), "steps": pa.binary(), "counts": pa.binary()}
+TOTALS = {"block": pa.int32(), "bucket": pa.int32(), "size": pa.int64(), "totals": pa.binary()}
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -91,7 +93,9 @@ def _unpack(packed: bytes, size: int) -> np.ndarray:
 
 def _count(texts: pa.Table, buckets: int) -> pa.Table:
     """The different n-grams of a block by bucket, in order, with their
-    occurrences in training (0 for those of held-out texts alone)."""
+    occurrences in training (0 for those of held-out texts alone).
+
+    A bucket without any gets no row, so rows never outnumber n-grams."""
     sizes, place, grams = _ngrams(texts["text"])
     held = np.repeat(texts["held_out"].to_numpy().astype(np.uint64), sizes)
     marked = np.sort(_valid(place, [g << np.uint64(1) | held for g in grams]))
@@ -103,6 +107,8 @@ def _count(texts: pa.Table, buckets: int) -> pa.Table:
     cuts = [*np.searchsorted(ordered, borders), len(ordered)]
     block, rows = texts["block"][0].as_py(), []
     for bucket, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        if low == high:
+            continue
         steps = np.diff(ordered[low:high], prepend=np.uint64(0))
         rows.append((bucket, block, high - low, _pack(steps), _pack(counts[low:high])))
     return _table(rows, COUNTED)
@@ -128,20 +134,52 @@ def _add_up(parts: pa.Table) -> pa.Table:
     return _table(list(rows), TOTALS)
 
 
-def probabilities(
-    seen: list[np.ndarray], place: np.ndarray, own: np.ndarray, total: int, distinct: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """p of each token alone, and after the words before it.
+@dataclass
+class Automaton:
+    """States and arcs, each named by the number of its n-gram.
 
-    seen: for each length, occurrences of the n-gram that ends at the token.
-    own: how many of them are the token itself, which its state leaves out.
+    The arc of an n-gram reads its last word in the state of the words before.
     """
-    alone = p = (seen[0] + 1) / (total + distinct + 1)
-    for i in range(1, len(seen)):
-        state = np.concatenate([[0], seen[i - 1][:-1]])
-        step = (seen[i] - own + PRIOR * p) / (np.maximum(state - own, 0) + PRIOR)
-        p = np.where(place >= i, step, p)
-    return alone, p
+
+    #: Occurrences in training; an n-gram without any is no state and no arc.
+    seen: np.ndarray
+    #: Probability of the arc.
+    arc: np.ndarray
+    #: Price of the state's failure arc, as a probability.
+    fail: np.ndarray
+
+    @classmethod
+    def build(cls, seen: np.ndarray, grams: list[np.ndarray], place: np.ndarray, total: int, distinct: int) -> Automaton:
+        """seen: occurrences of each n-gram. grams: for each length, the number
+        of the n-gram that ends at a token (valid from place length - 1)."""
+        arc = np.empty(len(seen))
+        arc[grams[0]] = (seen[grams[0]] + 1) / (total + distinct + 1)
+        fail = PRIOR / (seen + PRIOR)
+        for i in range(1, len(grams)):
+            at = np.flatnonzero(place >= i)
+            gram, state, shorter = grams[i][at], grams[i - 1][at - 1], grams[i - 1][at]
+            arc[gram] = seen[gram] / (seen[state] + PRIOR) + fail[state] * arc[shorter]
+        return cls(seen, arc, fail)
+
+    def read(self, grams: list[np.ndarray], place: np.ndarray) -> np.ndarray:
+        """log10 p of each token in the state that the tokens before it lead to.
+
+        That state depends on the last words alone, so all tokens take their
+        step at once: first those with an arc in the longest state, then those
+        that its failure arc sends to the next shorter one.
+        """
+        p = np.ones(len(place))
+        waiting = np.arange(len(place))
+        for i in range(len(grams) - 1, 0, -1):
+            long = place[waiting] >= i
+            found = np.zeros(len(waiting), bool)
+            found[long] = self.seen[grams[i][waiting[long]]] > 0
+            p[waiting[found]] *= self.arc[grams[i][waiting[found]]]
+            failed = waiting[long & ~found]
+            p[failed] *= self.fail[grams[i - 1][failed - 1]]
+            waiting = waiting[~found]
+        p[waiting] *= self.arc[grams[0][waiting]]  # the empty state has an arc for every word
+        return np.log10(p)
 
 
 def _vocabulary(rows: DataFrame) -> tuple[int, int]:
@@ -177,10 +215,8 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
 
     Returns id, held_out, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (log10 p with words alone, one added
-    to each count) and score (log10 p by the automaton). In a training
-    document, a token does not count as its own evidence for what follows the
-    words before it, so its score compares with that of a held-out one. A null
-    or empty text is one end. A null condition counts as false. Every row is
+    to each count) and score (log10 p by the automaton, the same for equal
+    texts). A null or empty text is one end. A null condition counts as false. Every row is
     scored whole.
     """
     rows = docs.select(
@@ -191,16 +227,17 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, ceil(size / BLOCK_BYTES))
     total, distinct = _vocabulary(rows)
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition(blocks, "block")
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
+    dealt = dealt.repartitionById(blocks, "block")
 
     def count(texts: pa.Table) -> pa.Table:
         return _count(texts, blocks)
 
-    counted = dealt.groupBy("block").applyInArrow(count, "bucket int, block long, size long, steps binary, counts binary")
+    counted = dealt.groupBy("block").applyInArrow(count, "bucket int, block int, size long, steps binary, counts binary")
     totals = (
-        counted.repartition(blocks, "bucket").groupBy("bucket")
-        .applyInArrow(_add_up, "block long, bucket int, size long, totals binary")
-        .repartition(blocks, "block")
+        counted.repartitionById(blocks, "bucket").groupBy("bucket")
+        .applyInArrow(_add_up, "block int, bucket int, size long, totals binary")
+        .repartitionById(blocks, "block")
     )
     fields = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     schema = StructType([docs.schema[id_col], *StructType.fromDDL(fields).fields])
@@ -209,26 +246,26 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
         sizes, place, grams = _ngrams(texts["text"])
         keys = _valid(place, grams)
         order = np.argsort(keys)
+        number = np.empty(len(keys), np.int64)
+        number[order] = np.cumsum(_first(keys[order])) - 1
+        del keys, order
         parts = totals.sort_by("bucket")
-        known = [_unpack(t.as_py(), n) for t, n in zip(parts["totals"], parts["size"].to_pylist())]
-        found = np.empty(len(keys), np.int64)
-        found[order] = np.concatenate(known)[np.cumsum(_first(keys[order])) - 1]
-        seen, at = [], 0
-        for i in range(ORDER):
+        seen = np.concatenate([_unpack(t.as_py(), n) for t, n in zip(parts["totals"], parts["size"].to_pylist())])
+        for i, end in enumerate(np.cumsum([np.count_nonzero(place >= i) for i in range(ORDER)])):
             valid = place >= i
-            seen.append(np.zeros(len(place), np.int64))
-            seen[i][valid] = found[at : at + int(valid.sum())]
-            at += int(valid.sum())
-        held = texts["held_out"].to_numpy()
-        alone, p = probabilities(seen, place, np.repeat(~held.astype(bool), sizes).astype(np.int64), total, distinct)
-        starts = np.cumsum(sizes) - sizes
+            grams[i] = np.zeros(len(place), np.int64)
+            grams[i][valid] = number[end - np.count_nonzero(valid) : end]
+        automaton = Automaton.build(seen.astype(np.int64), grams, place, total, distinct)
+        known = seen[grams[0]] > 0
+        alone = np.log10(automaton.arc[grams[0]])
+        held, starts = texts["held_out"].to_numpy(), np.cumsum(sizes) - sizes
         made = [
             pa.array(held, pa.bool_()),
             pa.array(sizes),
-            pa.array(np.add.reduceat((seen[0] > 0).astype(np.int64), starts)),
+            pa.array(np.add.reduceat(known.astype(np.int64), starts)),
             pa.array(np.full(len(sizes), total, np.int64)),
-            pa.array(np.add.reduceat(np.log10(alone), starts)),
-            pa.array(np.add.reduceat(np.log10(p), starts)),
+            pa.array(np.add.reduceat(alone, starts)),
+            pa.array(np.add.reduceat(automaton.read(grams, place), starts)),
         ]
         return pa.Table.from_arrays([texts["id"].combine_chunks(), *made], names=schema.fieldNames())
 

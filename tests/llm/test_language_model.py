@@ -14,14 +14,14 @@ def ngram_counts(lines):
     return Counter(tuple(line[i - n : i]) for line in lines for n in (1, 2, 3) for i in range(n, len(line) + 1))
 
 
-def direct(counts, line, own, total, distinct):
+def direct(counts, line, total, distinct):
     """log10 p of a line of tokens, one n-gram after the other."""
     score = 0.0
     for i in range(len(line)):
         p = (counts[tuple(line[i : i + 1])] + 1) / (total + distinct + 1)
         for n in range(1, min(i, 2) + 1):
             state, gram = tuple(line[i - n : i]), tuple(line[i - n : i + 1])
-            p = (counts[gram] - own + lm.PRIOR * p) / (max(counts[state] - own, 0) + lm.PRIOR)
+            p = (counts[gram] + lm.PRIOR * p) / (counts[state] + lm.PRIOR)
         score += log10(p)
     return score
 
@@ -35,11 +35,22 @@ def test_probabilities_add_up_to_one():
         p = 0.0
         for word in [*words, b"new"]:
             line = [*history, word]
-            seen = [np.array([counts[tuple(line[max(0, i - n) : i + 1])] if i >= n else 0 for i in range(len(line))]) for n in range(3)]
-            p += lm.probabilities(seen, np.arange(len(line)), np.zeros(len(line), int), total, len(words))[1][-1]
+            names = {g: i for i, g in enumerate(ngram_counts([line]))}
+            place = np.arange(len(line))
+            grams = [np.array([names.get(tuple(line[max(0, i - n) : i + 1]), 0) for i in place]) for n in range(3)]
+            automaton = lm.Automaton.build(np.array([counts[g] for g in names]), grams, place, total, len(words))
+            p += 10 ** automaton.read(grams, place)[-1]
         assert p == pytest.approx(1)
 
 
+def test_equal_texts_have_equal_scores_in_training_or_not(spark, monkeypatch):
+    monkeypatch.setattr(lm, "BLOCK_BYTES", 500)
+    texts = [f"some words {i} about the weather and the sea" for i in range(40)] * 2
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm.score(rows, F.col("doc_id") >= 40).collect()}
+    assert [got[i] for i in range(40)] == [got[i + 40] for i in range(40)]
+
+
 def test_rare_ngrams_count_whole_in_any_number_of_blocks(spark, monkeypatch):
     texts = [f"w{i % 97} w{i % 89} w{i % 83} w{i % 7} w{i % 5}" for i in range(900)] + ["one rare phrase"] * 2 + ["", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -50,7 +61,7 @@ def test_rare_ngrams_count_whole_in_any_number_of_blocks(spark, monkeypatch):
     for size in (10**9, 3_000):  # one block, then several
         monkeypatch.setattr(lm, "BLOCK_BYTES", size)
         got = {r.doc_id: r.score for r in lm.score(rows, F.col("doc_id") % 7 == 2).collect()}
-        assert got == pytest.approx({i: direct(counts, line, int(i % 7 != 2), total, distinct) for i, line in enumerate(lines)})
+        assert got == pytest.approx({i: direct(counts, line, total, distinct) for i, line in enumerate(lines)})
 
 
 def test_scores(spark):
