@@ -5,6 +5,11 @@ the raw corpus. The log-ratio of a document's probability under the two models
 is its importance weight. Adding Gumbel noise to the log-weights and keeping
 the k greatest draws k documents without replacement, in proportion to their
 weights.
+
+A second pair of models, of documents labelled toxic and of the others, rejects
+toxic documents before the draw, however well they are written. It is built on
+the n-grams that plainly more toxic documents have, each counted once a
+document, since a few words decide.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysift.llm.rows import SLICE_ROWS, map_texts, numbered
@@ -29,12 +34,15 @@ SAMPLE = 20_000
 PRIOR = 30
 #: Chance of coming from the target below which a document is not counted.
 DOUBT = 0.05
+#: Standard errors by which an n-gram must lean towards toxic documents, and
+#: the sum of what is left of its log-ratios from which a document is rejected.
+MARGIN, TOXIC = 3.5, 2.0
 #: Marks that stand before a token: written in capitals; the same as the last.
 CAPITALS, AGAIN = 1, 2
 
 
-def ngram_buckets(text: str, known: dict[str, int]) -> np.ndarray:
-    """Hash buckets of the single tokens and pairs of a text.
+def ngram_hashes(text: str, known: dict[str, int]) -> np.ndarray:
+    """Hashes of the single tokens and pairs of a text, good in their high bits.
 
     Capitals and immediate repetition are tokens of their own, so that they
     count alike for every word.
@@ -59,7 +67,11 @@ def ngram_buckets(text: str, known: dict[str, int]) -> np.ndarray:
         ids.append(found)
     one = np.array(ids, np.uint64)
     two = (one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (np.concatenate([one * np.uint64(0x9E3779B97F4A7C15), two]) >> np.uint64(48)).astype(np.int64)
+    return np.concatenate([one * np.uint64(0x9E3779B97F4A7C15), two])
+
+
+def ngram_buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(48)).astype(np.int64)
 
 
 def ngram_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -70,7 +82,7 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 texts = batch.column(0).slice(start, SLICE_ROWS).to_pylist()
-                found = np.concatenate([ngram_buckets(t or "", known) for t in texts])
+                found = ngram_buckets(np.concatenate([ngram_hashes(t or "", known) for t in texts]))
                 total += np.bincount(found, minlength=BUCKETS)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["bucket", "n"])
@@ -82,18 +94,63 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return out
 
 
+def labelled(labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """_id, quality and toxic of at most SAMPLE labelled documents."""
+    return (
+        labels.where(F.col("quality").isNotNull() & F.col(id_col).isNotNull())
+        .select(F.col(id_col).alias("_id"), "quality", F.coalesce("toxic", F.lit(0)).alias("toxic"))
+        .orderBy(F.xxhash64("_id"), "_id", "quality", "toxic")
+        .limit(SAMPLE)
+    )
+
+
+def toxic_ngrams(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that lean towards toxic documents, in order, and
+    by how much: the log-ratio of the shares of toxic and of other documents
+    that have them, less MARGIN standard errors. Learnt from at most SAMPLE
+    documents; without a toxic one, there are none."""
+    marks = labelled(labels, id_col).groupBy("_id").agg(F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    n, toxic = marks.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not toxic:
+        return np.zeros(0, np.uint64), np.zeros(0)
+
+    def count(batches):
+        known: dict[str, int] = {}
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                found = [np.unique(ngram_hashes(t or "", known)) for t in part.column(0).to_pylist()]
+                marked = np.repeat(part.column(1).to_numpy(), [len(f) for f in found])
+                ngrams, at = np.unique(np.concatenate(found), return_inverse=True)
+                both = [np.bincount(at, marked == m, len(ngrams)).astype(np.int64) for m in (1, 0)]
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in (ngrams.view(np.int64), *both)], names=["ngram", "t", "c"])
+
+    texts = docs.select(F.col(f"`{id_col}`").alias("_doc"), F.col(f"`{text_col}`").alias("_text"))
+    texts = texts.join(F.broadcast(marks), F.col("_doc") == F.col("_id")).select("_text", "toxic")
+    counts = texts.mapInArrow(count, "ngram long, t long, c long").groupBy("ngram").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
+    t, c = F.col("t") + 1, F.col("c") + 1
+    lean = F.log(t / (toxic + 2)) - F.log(c / (n - toxic + 2)) - MARGIN * F.sqrt(1 / t + 1 / c)
+    rows = counts.where("t > 0").select("ngram", lean.alias("lean")).where("lean > 0").collect()
+    ngrams = np.array([r.ngram for r in rows], np.int64).view(np.uint64)
+    order = np.argsort(ngrams)
+    return ngrams[order], np.array([r.lean for r in rows])[order]
+
+
+def toxicity(hashes: np.ndarray, ngrams: np.ndarray, leans: np.ndarray) -> float:
+    """Sum of the leans of the n-grams that a text has, each once."""
+    if not len(ngrams):
+        return 0.0
+    at = np.searchsorted(ngrams, hashes).clip(max=len(ngrams) - 1)
+    return float(leans[np.unique(at[ngrams[at] == hashes])].sum())
+
+
 def log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text"):
     """log p(bucket | target) - log p(bucket | raw), and the share of good labels.
 
     The target is made of at most SAMPLE documents labelled quality 1 and not
     toxic. Without any, all ratios are 0.
     """
-    some = (
-        labels.where(F.col("quality").isNotNull() & F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("_id"), "quality", F.coalesce("toxic", F.lit(0)).alias("toxic"))
-        .orderBy(F.xxhash64("_id"), "_id", "quality", "toxic")
-        .limit(SAMPLE)
-    )
+    some = labelled(labels, id_col)
     good = some.where("quality = 1 and toxic = 0").select("_id").distinct()
     share = some.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
     target = ngram_counts(
@@ -109,8 +166,16 @@ def log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     return np.log(ratio / (ratio * raw).sum() * raw.sum()), share
 
 
-def weigh(docs: DataFrame, ratios: np.ndarray, keep: list[str], seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The `keep` columns, log_weight, and draw: log_weight plus Gumbel noise.
+def weigh(
+    docs: DataFrame,
+    ratios: np.ndarray,
+    toxic: tuple[np.ndarray, np.ndarray],
+    keep: list[str],
+    seed: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The `keep` columns, log_weight, toxicity, and draw: log_weight plus Gumbel noise.
 
     The noise follows from the id, the text and the seed, so it is the same
     whenever a lost task runs again. A null or empty text weighs 0.
@@ -119,11 +184,12 @@ def weigh(docs: DataFrame, ratios: np.ndarray, keep: list[str], seed: int = 0, i
     def run(ids, texts):
         known: dict[str, int] = {}
         for i, text in zip(ids, texts):
-            weight = float(ratios[ngram_buckets(text or "", known)].sum())
+            hashes = ngram_hashes(text or "", known)
+            weight = float(ratios[ngram_buckets(hashes)].sum())
             u = (xxhash.xxh64_intdigest(f"{i}\n{text}".encode(), seed) + 0.5) / 2**64
-            yield weight, weight - log(-log(min(u, 1 - 1e-16)))
+            yield weight, toxicity(hashes, *toxic), weight - log(-log(min(u, 1 - 1e-16)))
 
-    return map_texts(docs, [id_col, text_col], "log_weight double, draw double", run, keep)
+    return map_texts(docs, [id_col, text_col], "log_weight double, toxicity double, draw double", run, keep)
 
 
 def kth_greatest(frame: DataFrame, column: str, k: int) -> float:
@@ -145,30 +211,34 @@ def kth_greatest(frame: DataFrame, column: str, k: int) -> float:
 
 
 def select(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """id, log_weight, draw and kept for each document.
+    """id, log_weight, toxicity, draw and kept for each document.
 
-    k is the number of documents that are not plainly unlike the target:
-    those for which the share of good labels times the weight is at least
-    DOUBT. Equal draws (repeated rows) are kept or rejected together.
+    Documents of a toxicity of TOXIC or more are rejected. k is the number of
+    the others that are not plainly unlike the target: those for which the
+    share of good labels times the weight is at least DOUBT. Equal draws (repeated rows) are kept or rejected together.
     """
     ratios, share = log_ratios(docs, labels, id_col, text_col)
     path = fresh_path(docs.sparkSession, "quality")
-    weigh(docs, ratios, [id_col], id_col=id_col, text_col=text_col).write.parquet(path)
+    toxic = toxic_ngrams(docs, labels, id_col, text_col)
+    weigh(docs, ratios, toxic, [id_col], id_col=id_col, text_col=text_col).write.parquet(path)
     scored = docs.sparkSession.read.parquet(path)
-    return scored.withColumn("kept", F.col("draw") >= threshold(scored, share))
+    return scored.withColumn("kept", chosen(scored, share))
 
 
-def threshold(scored: DataFrame, share: float) -> float:
-    """The draw of the k-th document, with k as in `select`."""
-    k = scored.where(F.col("log_weight") >= log(DOUBT / max(share, DOUBT))).count()
-    return kth_greatest(scored, "draw", k) if k else float("inf")
+def chosen(scored: DataFrame, share: float) -> Column:
+    """Is a document not toxic, and among the k greatest draws of those?"""
+    clean = F.col("toxicity") < TOXIC
+    others = scored.where(clean)
+    k = others.where(F.col("log_weight") >= log(DOUBT / max(share, DOUBT))).count()
+    return clean & (F.col("draw") >= (kth_greatest(others, "draw", k) if k else float("inf")))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that `select` keeps, with their columns."""
     rows, key, text = numbered(docs, id_col, text_col)
-    ratios, share = log_ratios(rows, labels.withColumnRenamed(id_col, key), key, text)
+    marks = labels.withColumnRenamed(id_col, key)
+    ratios, share = log_ratios(rows, marks, key, text)
     path = fresh_path(docs.sparkSession, "quality")
-    weigh(rows, ratios, rows.columns, id_col=key, text_col=text).write.parquet(path)
+    weigh(rows, ratios, toxic_ngrams(rows, marks, key, text), rows.columns, id_col=key, text_col=text).write.parquet(path)
     drawn = docs.sparkSession.read.parquet(path)
-    return drawn.where(F.col("draw") >= threshold(drawn, share)).select(*rows.columns).toDF(*docs.columns)
+    return drawn.where(chosen(drawn, share)).select(*rows.columns).toDF(*docs.columns)

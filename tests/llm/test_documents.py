@@ -226,6 +226,18 @@ def test_importance_resampling(spark):
     assert [quality.kth_greatest(values, "v", k) for k in range(1, 8)] == [1e9, 7, 5, 5, 5, 0.25, -3]
 
 
+def test_toxic_documents_go_however_well_written(spark):
+    # Made up for this test: well-written texts, some with an insult.
+    texts = [f"the cat sat on mat number {i} and saw the {'stupid' if i % 4 == 0 else 'other'} dog" for i in range(400)]
+    docs = frame(spark, texts + ODD[:5])
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.select(docs, labels).where("kept").collect()}
+    held_out = range(200, 400)
+    assert not [i for i in held_out if i % 4 == 0 and i in kept]
+    assert len([i for i in held_out if i % 4 and i in kept]) > 145
+    assert {r.doc_id for r in quality.keep_good(docs, labels).collect()} == kept
+
+
 def test_names_that_only_contain_a_side_word_keep_their_text():
     def text(html):
         return page_text.main_text(html, set())
