@@ -71,6 +71,21 @@ def test_random_letters_are_secrets_and_words_are_not():
     assert [s[0] for s in secret_scan.find_secrets("no 83749283748291048273")] == ["hex"]
 
 
+def test_links_and_file_names_are_no_secrets(spark):
+    names = ["https://example.com/2024/01/some-article-title-here", "img_20240131_holiday_photo_large", "home/user/project_v2/src/module3/test_files"]
+    keys = ["q7RkZ2vB9xLm4TnW8sYd3HfJ", "see img_2024/q7RkZ2vB9xLm4TnW8sYd3HfJ"]  # made up for this test
+    got = {r.doc_id: [s.kind for s in r.spans] for r in secret_scan.scan(frame(spark, names + keys)).collect()}
+    assert got == {0: [], 1: [], 2: [], 3: ["entropy"], 4: ["entropy"]}
+    assert secret_scan.scan(frame(spark, names).where("false")).count() == 0
+
+
+def test_words_of_the_corpus_are_learnt(spark):
+    word = "xqzvkwjfphdgbcmxrtnl"  # made up: no language has such words
+    assert secret_scan.find_secrets(word)
+    docs = frame(spark, [f"{word} and {word.upper()}"] * 30)
+    assert not secret_scan.find_secrets(word, secret_scan.learn_pairs(docs))
+
+
 def test_rulers_with_a_number_end_at_once():
     assert not secret_scan.find_secrets("-" * 40 + "12345")
     secret_scan.find_secrets("-_" * 100_000 + "12345")
