@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skysift.operators import sky
 from skysift.operators.galaxies import clean, mean_measurements, stray_photometry
+from skysift.operators.graph import connected
 from skysift.operators.ordered import ranked_within, values_at
 from skysift.plans import galaxies, preparation, streams, study
 from skysift.plans.common import merged
@@ -105,6 +106,52 @@ def test_close_pairs(spark, monkeypatch, block, degrees):
     assert all(found[k] == pytest.approx(want[k], abs=1e-9) for k in want)
 
 
+def groups_of(nodes, links):
+    """The least member of each node's group, by merging sets."""
+    root = {n: n for n in nodes}
+
+    def top(n):
+        while root[n] != n:
+            n = root[n]
+        return n
+
+    for a, b in links:
+        a, b = sorted((top(a), top(b)))
+        root[b] = a
+    return {n: top(n) for n in nodes}
+
+
+def test_connected(spark):
+    rnd = random.Random(4)
+    chain = list(range(100, 160))
+    rnd.shuffle(chain)
+    links = list(zip(chain, chain[1:])) + [(200, i) for i in range(201, 260)] + [(7, 7), (3, 5), (5, 3), (5, 3)]
+    links += [(rnd.randrange(300, 400), rnd.randrange(300, 400)) for _ in range(50)]
+    want = groups_of({n for link in links for n in link}, links)
+    frame = spark.createDataFrame(links, "a long, b long")
+    assert {r.node: r.root for r in connected(frame).collect()} == {n: r for n, r in want.items() if n != r}
+    assert connected(frame.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("odd", [False, True])
+def test_galaxy_groups(spark, sf0001, scratch, odd):
+    rows = spark.read.parquet(f"{sf0001}/galaxy_catalog.parquet").select("galaxy_id", "halo_id", "ra_gal", "dec_gal", "true_redshift_gal")
+    if odd:  # the pole, 360 degrees, equal galaxy ids, repeated rows, and no place
+        made = [(1, 2, 359.99, 10.0, 0.5), (1, 1, 0.01, 10.0, 0.505), (9, 9, 0.0, 89.9, 1.0), (8, 9, 180.0, 89.9, 1.0), (5, 5, 1.0, None, 1.0), (6, 6, 1.0, 10.0, NAN)]
+        rows = spark.createDataFrame(made * 2 + [(20 + i, 0, 36.0 * i, -40.0, 2.0) for i in range(10)] * 100, rows.schema)
+    rows.repartition(3).write.parquet(f"{scratch}/galaxy_catalog.parquet")
+    known = {tuple(r)[:2]: tuple(r)[2:] for r in rows.collect() if r.dec_gal is not None and not any(map(math.isnan, r[2:]))}
+    keys, most = sorted(known), 200 / math.sqrt(len(known))
+    near = [
+        (a, b) for i, a in enumerate(keys) for b in keys[:i]
+        if abs(known[a][2] - known[b][2]) <= 0.01 and angle(known[a][:2], known[b][:2]) <= most
+    ]
+    want = groups_of(keys, near)
+    size = {r: list(want.values()).count(r) for r in set(want.values())}
+    got = [tuple(r) for r in galaxies.galaxy_groups(spark, scratch).collect()]
+    assert sorted(got) == [(*k, *want[k], size[want[k]]) for k in keys]
+
+
 def test_values_and_ranks(spark):
     rnd = random.Random(2)
     values = [rnd.choice([0.5, 1.5, rnd.uniform(-9, 9)]) for _ in range(500)]
