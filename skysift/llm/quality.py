@@ -37,6 +37,9 @@ DOUBT = 0.05
 #: Standard errors by which an n-gram must lean towards toxic documents, and
 #: the sum of what is left of its log-ratios from which a document is rejected.
 MARGIN, TOXIC = 3.5, 2.0
+#: Least log-ratio left that counts: toxic documents may be longer, and then have
+#: somewhat more of every n-gram.
+CLEAR = 1.0
 #: Marks that stand before a token: written in capitals; the same as the last.
 CAPITALS, AGAIN = 1, 2
 
@@ -130,7 +133,7 @@ def toxic_ngrams(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     counts = texts.mapInArrow(count, "ngram long, t long, c long").groupBy("ngram").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
     t, c = F.col("t") + 1, F.col("c") + 1
     lean = F.log(t / (toxic + 2)) - F.log(c / (n - toxic + 2)) - MARGIN * F.sqrt(1 / t + 1 / c)
-    rows = counts.where("t > 0").select("ngram", lean.alias("lean")).where("lean > 0").collect()
+    rows = counts.where("t > 0").select("ngram", lean.alias("lean")).where(F.col("lean") > CLEAR).collect()
     ngrams = np.array([r.ngram for r in rows], np.int64).view(np.uint64)
     order = np.argsort(ngrams)
     return ngrams[order], np.array([r.lean for r in rows])[order]
