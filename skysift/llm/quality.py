@@ -39,7 +39,7 @@ DOUBT = 0.05
 MARGIN, TOXIC = 3.5, 2.0
 #: Least log-ratio left that counts: toxic documents may be longer, and then have
 #: somewhat more of every n-gram.
-CLEAR = 1.5
+CLEAR = 1.4
 #: Marks that stand before a token: written in capitals; the same as the last.
 CAPITALS, AGAIN = 1, 2
 
