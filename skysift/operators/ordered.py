photometry_offsets: rank only the values near each median

Symptom: photometry_offsets read 11,287,859 rows to study 601,730 catalogue rows, and shuffled 545 MB for 0.10 GB of input.
Evidence: Both medians sorted every galaxy once per band with all its columns and stored the result; each join with the small table of medians shuffled all of these rows again.
Fix: Galaxies are stored once instead of once per band, a count by value range finds where each median lies, only values there are ranked, and the medians are broadcast (a row for each band and magnitude).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 751 -> 567 s, shuffle 5.49 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.00 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 201 -> 117 MB; at 6 GB of input CPU 2884 -> 1504 s, shuffle 33.10 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 20.91 -> 17.97 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB; with hot keys, at 1 GB of input CPU 624 -> 498 s, shuffle 5.49 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.00 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -29,7 +29,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -310,6 +310,25 @@ def ranked_within(df: DataFrame, groups: Sequence[str], order: Sequence[str], na
     return rows.join(starts, list(groups)).withColumn(name, F.col("_row") - F.col("_start") + 1).drop("_row", "_start")
 
 
+def around_median(df: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
+    """The values of `column` near its median in each group: rank these instead of
+    the whole group.
+
+    One aggregation counts rows per coarse bucket of the number. The rows between
+    the ends of the buckets with the middle of the group are returned, with the
+    number of the group's rows `below` them and in all (`n`). A row for each group
+    is broadcast, so groups must be few. `column` must not be null or NaN."""
+    c = F.col(column)
+    counts = df.groupBy(*groups, _coarse_code(c).alias("bucket")).agg(F.count("*").alias("size"), F.min(c).alias("low"), F.max(c).alias("high"))
+    group = Window.partitionBy(*groups)
+    below = F.sum("size").over(group.orderBy("bucket")) - F.col("size")
+    counts = counts.select("*", below.alias("below"), F.sum("size").over(group).alias("n"))
+    middle = (F.col("below") < F.floor((F.col("n") + 2) / 2)) & (F.col("below") + F.col("size") >= F.floor((F.col("n") + 1) / 2))
+    ranges = counts.where(middle).groupBy(*groups).agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min("below").alias("below"), F.first("n").alias("n"))
+    near = df.select(*groups, column).join(F.broadcast(ranges), list(groups)).where(c.between(F.col("low"), F.col("high")))
+    return near.drop("low", "high")
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],

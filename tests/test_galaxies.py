@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skysift.operators import sky
 from skysift.operators.galaxies import clean, mean_measurements, stray_photometry
 from skysift.operators.graph import connected
-from skysift.operators.ordered import ranked_within, values_at
+from skysift.operators.ordered import around_median, ranked_within, values_at
 from skysift.plans import galaxies, preparation, streams, study
 from skysift.plans.common import merged
 from skysift.plans.sql_galaxies import galaxy_queries
@@ -163,6 +163,54 @@ def test_values_and_ranks(spark):
         assert [r[0] for r in rows] == list(range(1, len(rows) + 1)) and [r[1] for r in rows] == sorted(r[1] for r in rows)
 
 
+def test_rows_around_the_median(spark):
+    rnd = random.Random(3)
+    groups = {"wide": [rnd.gauss(0, 9) for _ in range(401)], "even": [rnd.uniform(-1, 1) for _ in range(400)], "one": [-2.5], "two": [-7.0, 1e300]}
+    groups |= {"tied": [0.25] * 90 + [8.0] * 30, "split": [-4.0] * 50 + [0.5] * 50, "zero": [0.0, -0.0, 0.0, 5.0], None: [1.0, 2.0, 3.0]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double").repartition(5)
+    got = around_median(df, ["g"], "v").collect()
+    for g, values in groups.items():
+        near, n = sorted(r["v"] for r in got if r["g"] == g), len(values)
+        if g is None:  # as in `ranked_within`, a null key is in no group
+            assert not near
+            continue
+        below = {(r["below"], r["n"]) for r in got if r["g"] == g}
+        assert below == {(sum(v < near[0] for v in values), n)}
+        assert st.median(values) == (near[(n - 1) // 2 - min(below)[0]] + near[n // 2 - min(below)[0]]) / 2
+    assert sum(r["g"] in ("wide", "even") for r in got) < 200
+
+
+def _offsets_match(spark, rows, folder):
+    rows.repartition(1).write.parquet(f"{folder}/galaxy_catalog")
+    os.rename(glob.glob(f"{folder}/galaxy_catalog/*.parquet")[0], f"{folder}/galaxy_catalog.parquet")
+    assert_same_rows(spark_rows(galaxies.photometry_offsets(spark, folder)), sql_rows(folder, galaxy_queries()["photometry_offsets"]))
+
+
+def test_photometry_offsets_of_odd_galaxies(spark, sf0001, scratch):
+    # Fluxes made up for the test: missing, zero, negative, NaN, infinite, and equal in both surveys.
+    odd = [None, 0.0, -1e-30, NAN, float("inf"), 1e-30, 1e-30, 2e-30]
+    rows = spark.read.parquet(f"{sf0001}/galaxy_catalog.parquet")
+    i = F.col("galaxy_id") % len(odd) + 1
+    made = rows.withColumns({"sdss_r": F.element_at(F.array(*map(F.lit, odd)), i.cast("int")), "lsst_r": F.lit(1e-30), "lsst_u": F.lit(None).cast("double")})
+    _offsets_match(spark, made.union(made.limit(50)), scratch)
+
+
+def test_photometry_offsets_without_galaxies(spark, sf0001, scratch):
+    _offsets_match(spark, spark.read.parquet(f"{sf0001}/galaxy_catalog.parquet").where("false"), scratch)
+
+
+def test_photometry_offsets_rank_few_values(spark, sf001, monkeypatch):
+    ranked = []
+
+    def counted(df, *args):
+        ranked.append(df.count())
+        return ranked_within(df, *args)
+
+    monkeypatch.setattr(galaxies, "ranked_within", counted)
+    n = galaxies.photometry_offsets(spark, sf001).agg(F.sum("n")).first()[0]
+    assert len(ranked) == 2 and max(ranked) < n / 4
+
+
 def test_photo_z(spark, sf001):
     got = galaxies.photo_z(spark, sf001).collect()
     known = spark.read.parquet(f"{sf001}/galaxy_catalog.parquet").dropDuplicates(["galaxy_id", "halo_id"])
