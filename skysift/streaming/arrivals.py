@@ -29,13 +29,17 @@ KEYS = list(JOIN_KEYS)
 N_BUCKETS = 32
 
 
-def _take_in(stream: DataFrame, out: str, checkpoint: str, write: Callable[[DataFrame, str], None]) -> None:
-    """Call `write` with each micro-batch and the name of its folders, once."""
+def _take_in(stream: DataFrame, out: str, checkpoint: str, write: Callable[[DataFrame, str], None], persist: bool = True) -> None:
+    """Call `write` with each micro-batch and the name of its folders, once.
+
+    `persist` is for a `write` that reads its micro-batch several times."""
 
     def add(batch: DataFrame, number: int) -> None:
-        batch.persist()
+        if persist:
+            batch.persist()
         add_batch(batch.sparkSession, out, number, lambda name: write(batch, name))
-        batch.unpersist()
+        if persist:
+            batch.unpersist()
 
     run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add))
 
@@ -51,18 +55,20 @@ def ingest_catalog(
 
     def write(batch: DataFrame, name: str) -> None:
         others = [F.first(c).alias(c) for c in batch.columns if c not in KEYS]
-        galaxies = batch.groupBy(*KEYS).agg(*others, F.count("*").alias("n_copies"))
-        new, known = galaxies.drop("n_copies"), read_batches(batch.sparkSession, out, "arrivals")
+        # Read by all three tables; the micro-batch itself is read only for this.
+        galaxies = batch.groupBy(*KEYS).agg(*others, F.count("*").alias("n_copies")).persist()
+        new, known = galaxies, read_batches(batch.sparkSession, out, "arrivals")
         if known is not None:
-            new = new.join(known.select(*KEYS), KEYS, "left_anti")
-        new = new.select(*batch.columns).persist()
-        placed = parquet_writer(laid_out(new, n_parts)).partitionBy("part")
+            new = galaxies.join(known.select(*KEYS), KEYS, "left_anti").persist()
+        rows = new.select(*batch.columns)
+        placed = parquet_writer(laid_out(rows, n_parts)).partitionBy("part")
         placed.parquet(folder(out, "catalog", name))
-        write_parquet(new.where(part_index(KEY, n_parts).isNull()), folder(out, "unplaced", name))
-        new.unpersist()
+        write_parquet(rows.where(part_index(KEY, n_parts).isNull()), folder(out, "unplaced", name))
         write_parquet(galaxies.select(*KEYS, "n_copies", KEY, part_index(KEY, n_parts).alias("part")), folder(out, "arrivals", name))
+        new.unpersist()
+        galaxies.unpersist()
 
-    _take_in(catalog_stream(spark, source, pattern, max_files_per_trigger), out, checkpoint, write)
+    _take_in(catalog_stream(spark, source, pattern, max_files_per_trigger), out, checkpoint, write, persist=False)
     return read_batches(spark, out, "arrivals").groupBy(*KEYS).agg(
         F.sum("n_copies").alias("n_copies"), F.first(KEY).alias(KEY), F.first("part").alias("part")
     )

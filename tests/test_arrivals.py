@@ -4,6 +4,7 @@ not depend on how files arrive, on stops, or on buckets that fail."""
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from skysift.operators.merge import merge_extra
 from skysift.functions.selection import lrg_mask
 from skysift.plans import preparation, streams
 from skysift.sinks import batches, buckets
+from skysift.sinks.parquet import write_parquet
 from skysift.streaming import arrivals
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -71,6 +73,37 @@ def test_each_galaxy_once(spark, sf0001, scratch, stop_once):
     assert_same_rows(spark_rows(job()), spark_rows(got))  # nothing new
 
 
+def test_galaxies_are_found_once_a_batch(spark, sf0001, scratch, monkeypatch):
+    """All tables of a batch are written from the galaxies as grouped once."""
+    plans, kept = {}, len(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def planned(df, path):
+        plans[path.split("/")[-2]] = df._jdf.queryExecution().withCachedData().toString()
+        write_parquet(df, path)
+
+    monkeypatch.setattr(arrivals, "write_parquet", planned)
+    for _ in drop_files(sf0001, "galaxy_catalog", f"{scratch}/in", (0.5,), extra=[(100, 200)]):
+        run(spark, arrivals.ingest_catalog, f"{scratch}/in", scratch, "out", n_parts=10)
+        assert plans.keys() == {"unplaced", "arrivals"}
+        assert all("InMemoryRelation" in p and " Aggregate [" not in p and " Join " not in p for p in plans.values())
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+
+
+def test_galaxies_with_odd_keys(spark, sf0001, scratch):
+    """Null ids are a galaxy of their own in each batch; an empty file adds nothing."""
+    rows = spark.read.parquet(f"{sf0001}/galaxy_catalog.parquet").limit(40).toArrow()
+    table = rows.set_column(rows.schema.get_field_index("halo_id"), "halo_id", pa.array([None] * 10 + [7] * 30, "int64"))
+    table = table.set_column(table.schema.get_field_index("galaxy_id"), "galaxy_id", pa.array([1] * 20 + [*range(20)], "int64"))
+    table = table.set_column(table.schema.get_field_index("random_index"), "random_index", pa.array([0.5] * 20 + [None, float("nan"), -0.1, 1.1, 1.0, 0.0] + [0.25] * 14))
+    os.makedirs(f"{scratch}/in")
+    for i, part in enumerate((table, table.slice(0, 0), table.slice(0, 25))):
+        pq.write_table(part, f"{scratch}/in/{i}.parquet")
+        got = run(spark, arrivals.ingest_catalog, f"{scratch}/in", scratch, "out", n_parts=4)
+    found = {(r["galaxy_id"], r["halo_id"]): (r["n_copies"], r["part"]) for r in got.collect()}
+    assert len(found) == 21 and found[1, None] == (20, 2)
+    assert found[1, 7][0] == 10 + 1 + 10 + 1 and found[0, 7] == (2, None) and found[4, 7] == (2, 3) and found[19, 7] == (1, 1)
+
+
 def test_photometry_by_key(spark, sf0001, scratch, stop_once):
     for i in drop_files(sf0001, "wise_photometry", f"{scratch}/in", (0.5,), extra=[(0, 50)]):
         if i == 1:
