@@ -10,7 +10,9 @@ expressions.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,8 +79,9 @@ def bake_magnitudes(spark: SparkSession, data_dir: str, root: str | None = None)
     return current
 
 
-def _write_layout(df: DataFrame, out: str, n_parts: int) -> list[int]:
+def _write_layout(df: DataFrame, out: str, n_parts: int, add_columns: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list[int]:
     """Write the parts of `df` that `out` does not hold yet; returns the parts written.
+    Columns that `add_columns` derives from a row are not shuffled with it.
 
     A part is finished when its marker stands under `out`/_finished, which is
     written after the part's files are complete. A finished layout reads no
@@ -93,7 +96,7 @@ def _write_layout(df: DataFrame, out: str, n_parts: int) -> list[int]:
         return []
     rows = laid_out(df.where(in_parts(missing, n_parts)) if done else df, n_parts)
     (
-        rows.where(F.col("part").isin(missing))
+        add_columns(rows.where(F.col("part").isin(missing)))
         .write.option("compression", "zstd")
         .option("parquet.block.row.count.limit", "100000")
         .mode("overwrite")
@@ -173,19 +176,27 @@ def prepare_catalog(spark: SparkSession, data_dir: str, n_parts: int = N_PARTS,
     job written to a new path; a rerun after a stop writes only missing parts.
 
     Rows without a key in [0, 1] belong to no part. They are kept beside the
-    parts, for `finished_catalog`."""
+    parts, for `finished_catalog`. The merged rows stay on the executors' disks
+    until both are written, so the tables are read and joined once; a rerun that
+    has only some parts to write reads just their key ranges instead."""
     out = out or fresh_path(spark, "prepared")
     made_from, now = _made_from(spark, out), files_record(spark, data_dir)
     if made_from not in (None, now):
         raise ValueError(f"{out} holds a catalogue prepared from other files")
     storage.touch(spark, f"{out}/_made_from/{now}")
-    baked = with_magnitudes(merged_frame(spark, data_dir))
-    _write_layout(baked, out, n_parts)
-    if not storage.list_files(spark, f"{out}/_finished_unkeyed"):
-        name = new_version_name()
-        write_parquet(baked.where(part_index(KEY, n_parts).isNull()), f"{out}/_unkeyed/{name}")
-        storage.touch(spark, f"{out}/_finished_unkeyed/{name}")
-    return _read_back(spark, out, baked.columns + ["part"])
+    rows = merged_frame(spark, data_dir)
+    if first := not storage.exists(spark, f"{out}/_finished"):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        _write_layout(rows, out, n_parts, with_magnitudes)
+        if not storage.list_files(spark, f"{out}/_finished_unkeyed"):
+            name = new_version_name()
+            write_parquet(with_magnitudes(rows.where(part_index(KEY, n_parts).isNull())), f"{out}/_unkeyed/{name}")
+            storage.touch(spark, f"{out}/_finished_unkeyed/{name}")
+    finally:
+        if first:
+            rows.unpersist()
+    return _read_back(spark, out, with_magnitudes(rows).columns + ["part"])
 
 
 def _made_from(spark: SparkSession, path: str) -> str | None:

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skysift.operators.histogram import UnevenAxis, hist1d, hist2d
+from skysift.operators.layout import laid_out
 from skysift.plans import histograms, preparation, samples, selection, statistics, streams
 from skysift.plans.common import lrg_report_rows
 from skysift.sinks.histstore import load_saved, save_histogram
+from skysift.sinks.parquet import write_parquet
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -116,6 +118,31 @@ def test_a_prepared_catalogue_changes_no_result(spark, sf0001, scratch):
     assert preparation.finished_catalog(spark, out) is None
 
 
+def test_preparation_merges_once_and_shuffles_no_magnitudes(spark, sf0001, scratch, monkeypatch):
+    plans, laid, kept = [], [], len(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().withCachedData().toString())
+        return df
+
+    def seen(df, n_parts):
+        laid.append(planned(df).columns)
+        return laid_out(df, n_parts)
+
+    monkeypatch.setattr(preparation, "laid_out", seen)
+    monkeypatch.setattr(preparation, "write_parquet", lambda df, path: write_parquet(planned(df), path))
+    out = f"{scratch}/prepared"
+    rows = preparation.prepare_catalog(spark, sf0001, n_parts=4, out=out)
+    assert len(plans) == 2 and all("InMemoryRelation" in p and " Join " not in p for p in plans)
+    assert not any(c.endswith("_mag") for c in laid[0])
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+    assert all(r["sorted"] for r in preparation.sorted_files_report(rows).collect())
+    want = spark_rows(rows)
+    os.remove(f"{out}/_finished/4/part=2")  # as if the job had stopped before
+    assert_same_rows(spark_rows(preparation.prepare_catalog(spark, sf0001, n_parts=4, out=out)), want)
+    assert len(plans) == 3 and "InMemoryRelation" not in plans[2]
+
+
 def test_layout_rerun_writes_only_unfinished_parts(spark, sf0001, scratch):
     out = f"{scratch}/layout"
     rows = preparation.partition_by_random_index(spark, sf0001, 8, out).count()
